@@ -17,12 +17,14 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 # A cast alone also accepts padding, exponents, "Infinity" and partial dates.
 _WHOLE_NUMBER = r"[+-]?\d+"
+_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _SPELLINGS = {
     T.IntegerType(): _WHOLE_NUMBER,
     T.LongType(): _WHOLE_NUMBER,
-    T.DoubleType(): r"[+-]?(\d+(\.\d*)?|\.\d+)",
-    T.DateType(): r"\d{4}-\d{2}-\d{2}",
-    T.TimestampNTZType(): r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}",
+    # With more than 308 digits before the point, a double may overflow.
+    T.DoubleType(): r"[+-]?(\d{1,308}(\.\d*)?|\.\d+)",
+    T.DateType(): _DAY,
+    T.TimestampNTZType(): _DAY + r" \d{2}:\d{2}:\d{2}",
 }
 
 

@@ -39,7 +39,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how:
     hot = checkpointed(frequent.orderBy(F.desc("count")).limit(HOT_KEYS).select(key))
     hot = F.broadcast(hot.withColumn("_salts", F.lit(SALTS)))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    # Null matches nothing, so its rows are spread without any copies to meet.
+    row_salts = F.when(F.col(key).isNull(), SALTS).otherwise(salts)
+    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(row_id), row_salts))
     repeated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 

@@ -1,7 +1,9 @@
 """Building small inputs, and comparing results."""
 
+import io
 import json
 import math
+from contextlib import contextmanager, redirect_stdout
 from importlib import resources
 from pathlib import Path
 
@@ -40,6 +42,27 @@ def report_of(out_dir, job):
     return json.loads(Path(out_dir, "reports", f"{job}.json").read_text())
 
 
+def plan_of(df):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def statements():
     """The library's SQL statements by name."""
     folders = (resources.files(f"swipewatch.{package}") / "sql" for package in ("plans", "streaming"))
