@@ -26,6 +26,13 @@ def look_up(key: Column, mapping: Mapping[Any, Any], otherwise: Any = None) -> C
     return first_match([(key == listed, value) for listed, value in mapping.items()], otherwise)
 
 
+def place_in(column: str, values: Sequence[str]) -> Column:
+    """The place from 0 of a text column's value among `values`; -1 if it is null or not listed."""
+    # Spelled as bytes, so that no value from the data needs quoting.
+    cases = " ".join(f"when string(x'{value.encode().hex()}') then {place}" for place, value in enumerate(values))
+    return F.expr(f"case `{column}` {cases} else -1 end") if values else F.lit(-1)
+
+
 def group_of(member: Column, groups: Mapping[Any, Sequence[Any]], otherwise: Any = None) -> Column:
     """The name of the group that lists `member`, or `otherwise` for a null or unlisted one."""
     return first_match([(member.isin(*members), name) for name, members in groups.items()], otherwise)

@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch import rules, schemas
-from swipewatch.functions.literals import array_literal
+from swipewatch.functions.literals import place_in
 from swipewatch.operators.lookups import lookup_join
 from swipewatch.operators.ordering import number_rows
 from swipewatch.sources.tables import small_table, write_table
@@ -39,7 +39,10 @@ CONTINUOUS_FEATURES = tuple(name for name in FEATURES if _TYPES[name] == schemas
 CODES = schemas.schema_of(feature=schemas.TEXT, value=schemas.TEXT, code=schemas.INT)
 
 # A feature with more values than this is encoded by a join instead of a constant in the plan.
-MAX_INLINE_VALUES = 256
+MAX_INLINE_VALUES = 64
+
+# Summing a constant leaves a deviation of at most this share of its value.
+_ROUNDING_NOISE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -77,12 +80,8 @@ class Encoders:
     def encode(self, transactions: DataFrame) -> DataFrame:
         """Replace each text feature by its code. A value that was never seen gets -1."""
         schemas.require_columns(transactions, FEATURES, "the model input")
-        encoded = transactions.fillna(rules.MISSING_TEXT, TEXT_FEATURES).withColumns(
-            {
-                name: (F.array_position(array_literal(values, "string"), F.col(name)) - 1).cast("int")
-                for name, values in self.inline.items()
-            }
-        )
+        inline_codes = {name: place_in(name, values) for name, values in self.inline.items()}
+        encoded = transactions.fillna(rules.MISSING_TEXT, TEXT_FEATURES).withColumns(inline_codes)
         for name in TEXT_FEATURES:
             if name not in self.inline:
                 codes = self.codes.where(F.col("feature") == name).select(F.col("value").alias(name), "code")
@@ -92,7 +91,7 @@ class Encoders:
 
     def to_matrix(self, transactions: DataFrame) -> DataFrame:
         """`encode`, then make every feature a double with 0 for null, as the learners need."""
-        numbers = {name: F.zeroifnull(name).cast("double") for name in FEATURES}
+        numbers = {name: F.expr(f"double(coalesce({name}, 0))") for name in FEATURES}
         return self.encode(transactions).withColumns(numbers)
 
 
@@ -107,12 +106,12 @@ def _short_vocabularies(values: DataFrame) -> dict[str, list[str]]:
 
 def fit_scaling(training_matrix: DataFrame) -> dict[str, list[float]]:
     """Each feature's mean and population deviation. A constant gets deviation 1, so it is only centred."""
-
-    def statistics(name: str) -> Column:
-        varying, constant = f"array(avg({name}), stddev_pop({name}))", f"array(zeroifnull(min({name})), 1D)"
-        return F.expr(f"if(min({name}) < max({name}), {varying}, {constant})").alias(name)
-
-    return training_matrix.agg(*map(statistics, FEATURES)).first().asDict()
+    statistics = training_matrix.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
+    scaling = {}
+    for name, (mean, deviation) in zip(FEATURES, statistics, strict=True):
+        varies = mean is not None and deviation > _ROUNDING_NOISE * abs(mean)
+        scaling[name] = [mean or 0.0, deviation if varies else 1.0]
+    return scaling
 
 
 def standardised(matrix: DataFrame, scaling: Mapping[str, Sequence[float]]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Most pairs that one distance matrix may hold.
-PAIRS_PER_BLOCK = 2**16
+PAIRS_PER_BLOCK = 2**17
 
 
 class Leaf(NamedTuple):
@@ -114,16 +114,26 @@ def shapley_values(trees: Sequence[Split | Leaf], batch: np.ndarray) -> np.ndarr
     return result
 
 
-def nearest(points: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the places of its `count` nearest candidates and their squared distances.
+def nearest(
+    points: np.ndarray, candidates: np.ndarray, count: int, limits: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of (point, candidate, squared distance) for each point's `count` nearest within its limit.
 
-    The earlier candidate wins a tie.
+    A matrix product rules out most pairs, with room for its rounding error. Only the rest are measured
+    exactly, so that ties are real and go to the earlier candidate.
     """
-    places, squares = [], []
+    centre = np.median(candidates, axis=1, keepdims=True)
+    theirs = candidates - centre
     block = max(1, PAIRS_PER_BLOCK // candidates.shape[1])
-    for start in range(0, max(1, points.shape[1]), block):
-        pairs = zip(points[:, start : start + block], candidates, strict=True)
-        distances = sum(np.square(mine[:, None] - theirs) for mine, theirs in pairs)
-        places.append(np.argsort(distances, axis=1, kind="stable")[:, :count])
-        squares.append(np.take_along_axis(distances, places[-1], axis=1))
-    return np.concatenate(places), np.concatenate(squares)
+    for start in range(0, points.shape[1], block):
+        mine, limit = points[:, start : start + block] - centre, limits[start : start + block]
+        norms = np.square(mine).sum(axis=0)[:, None] + np.square(theirs).sum(axis=0)
+        rough, error = norms - (2 * mine.T) @ theirs, 1e-12 * norms
+        if np.isinf(limit).any() and count <= candidates.shape[1]:
+            limit = np.minimum(limit, np.partition(rough + error, count - 1, axis=1)[:, count - 1])
+        point, candidate = np.nonzero(rough - error <= limit[:, None])
+        point += start
+        square = sum(np.square(points[:, point] - candidates[:, candidate]))
+        ranked = np.lexsort((candidate, square, point))
+        kept = ranked[np.arange(len(point)) - np.searchsorted(point, point) < count]
+        yield point[kept], candidate[kept], square[kept]

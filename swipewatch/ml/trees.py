@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch import schemas
-from swipewatch.functions.literals import array_literal
+from swipewatch.functions.literals import array_literal, place_in
 from swipewatch.functions.risk import probability
 from swipewatch.ml import kernels
 from swipewatch.sources.tables import small_table, write_table
@@ -110,12 +110,7 @@ class TreeEnsemble:
             for name in features
             if df.schema[name].dataType == schemas.TEXT
         }
-        inputs = [
-            F.zeroifnull(F.array_position(array_literal(vocabularies[name], "string"), F.col(name)))
-            if name in vocabularies
-            else F.col(name)
-            for name in features
-        ]
+        inputs = [place_in(name, vocabularies[name]) if name in vocabularies else F.col(name) for name in features]
         trees, width = self._linked(features, vocabularies), len(features)
 
         @F.arrow_udf("array<double>")
@@ -133,8 +128,8 @@ class TreeEnsemble:
                 return kernels.Leaf(node.cover, node.leaf_value)
             left_codes = None
             if node.feature in vocabularies:
-                # Code 0 stands for null and for text that no split lists.
-                left_codes = np.array([False, *(value in node.left_values for value in vocabularies[node.feature])])
+                # Null, and text that no split lists, has code -1 and so finds the last entry.
+                left_codes = np.array([*(value in node.left_values for value in vocabularies[node.feature]), False])
             left, right = (link(by_id[node.tree_no, child]) for child in (node.left_id, node.right_id))
             return kernels.Split(node.cover, features.index(node.feature), node.threshold, left_codes, left, right)
 

@@ -19,11 +19,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """`df`, marked for broadcast if it `fits_broadcast`; a join otherwise shuffles it."""
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
     """Join `rows` to a stored `lookup` that has one row per `key`, or at most a handful.
 
@@ -44,12 +39,3 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how:
     spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(row_id), row_salts))
     repeated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
-
-
-def keys_present(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The distinct values of `key` that are in both tables.
-
-    `table` is usually a whole warehouse table and `wanted` one delivery, so `table` is only scanned,
-    not shuffled, as long as the delivery's keys can be broadcast.
-    """
-    return table.select(key).join(broadcast_if_small(wanted.select(key)), key, "left_semi").distinct()

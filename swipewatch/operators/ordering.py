@@ -63,16 +63,15 @@ class Slices:
         Rows equal to a bound get an odd slice of their own, and rows between bounds an even one.
         A key that fills more than a slice is all but certain to be a bound, and so is set apart.
         """
-        key = F.struct(*self.order)
-        steps = [2**power for power in reversed(range(self.bound_count.bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(self.bounds, passed + step - 1) <= key, step).otherwise(0)
-
-        def slice_number(passed: Column) -> Column:
-            return 2 * passed - F.get(self.bounds, passed - 1).eqNullSafe(key).cast("int")
-
-        return df.withColumn(SLICE, F.aggregate(array_literal(steps, "int"), F.lit(0), advance, slice_number))
+        key, passed, number = F.struct(*self.order), F.lit(0), F.lit(0)
+        # A binary search with one projection per step, which Spark compiles however many bounds there are.
+        for step in (2**power for power in reversed(range(self.bound_count.bit_length()))):
+            reached = F.get(self.bounds, passed + (step - 1)) <= key
+            df, passed = df.withColumn(SLICE, passed + F.when(reached, step).otherwise(0)), F.col(SLICE)
+        if self.bound_count:
+            number = 2 * passed - F.get(self.bounds, passed - 1).eqNullSafe(key).cast("int")
+        # Behind a generator, a filter on the slice is not pushed down into an inlined copy of every step.
+        return df.withColumn(SLICE, F.explode_outer(F.array(number)))
 
 
 def _as_json(columns: Sequence[str]) -> Column:

@@ -1,4 +1,4 @@
-"""Profiles and audits of transaction tables. Each reads its table once and returns a few rows."""
+"""Profiles and audits of transaction tables. Each returns a few rows, however large its table."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swipewatch import rules
 from swipewatch.functions.dates import age
-from swipewatch.functions.literals import labelled_rows
+from swipewatch.functions.literals import labelled_rows, place_in
 from swipewatch.functions.measures import is_fraud, total
 from swipewatch.functions.numeric import bin_label, flag, percent, whole_ratio
 from swipewatch.functions.risk import is_mapped_category
@@ -20,30 +20,58 @@ from swipewatch.operators.quantiles import describe
 SKETCH_SIZE_LOG2 = 14
 
 
+def null_counts(df: DataFrame) -> DataFrame:
+    """Each column's name, type and number of nulls."""
+    lines = (
+        f"struct('{name}' as column_name, '{kind}' as data_type, count(*) - count(`{name}`) as null_count)"
+        for name, kind in df.dtypes
+    )
+    return df.selectExpr(f"inline(array({', '.join(lines)}))")
+
+
 def null_cells(columns: Sequence[str]) -> Column:
     """Aggregate: the nulls in all of `columns` together."""
-    return F.count("*") * len(columns) - reduce(add, map(F.count, columns))
+    return F.expr(" + ".join(f"count_if(`{name}` is null)" for name in columns))
+
+
+def first_rows(df: DataFrame, order: str, rows: int) -> DataFrame:
+    """The `rows` rows with the lowest `order`, in that order.
+
+    The cut-off is found from that column alone, which lets the scan skip the others in most files.
+    """
+    cutoff = df.select(order).orderBy(order).limit(rows).agg(F.max(order)).scalar()
+    return df.where(F.col(order) <= cutoff).orderBy(order).limit(rows)
+
 
+def overview(raw: DataFrame, nulls: DataFrame) -> DataFrame:
+    """One row: the size, gaps, class balance, period and distinct cards and merchants of raw records.
 
-def overview(raw: DataFrame) -> DataFrame:
-    """One row: the size, gaps, class balance, period and distinct cards and merchants of raw records."""
-    # A subquery, so that only three columns pass through the shuffle of the distinct counts.
-    counted = (F.count_distinct(name).alias(name) for name in ("trans_num", "cc_num", "merchant"))
-    distinct = raw.agg(F.struct(*counted)).scalar()
-    rows, fraud, legit = F.count("*"), F.count_if(is_fraud()), F.count_if(F.col("is_fraud") == 0)
-    return raw.agg(
+    `nulls` is their `null_counts`, passed in because it takes a scan of every column.
+    """
+    # Subqueries, so that the shuffle of each distinct count carries nothing but its column.
+    transactions = raw.agg(F.count_distinct("trans_num")).scalar()
+    merchants = raw.agg(F.count_distinct("merchant")).scalar()
+    cards = raw.groupBy("cc_num").agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_fraud()).alias("fraud"),
+        F.count_if(F.col("is_fraud") == 0).alias("legit"),
+        F.min("trans_date_trans_time").alias("first_time"),
+        F.max("trans_date_trans_time").alias("last_time"),
+    )
+    rows, fraud, legit = (total(name, "bigint") for name in ("rows", "fraud", "legit"))
+    return cards.agg(
         rows.alias("row_count"),
         F.lit(len(raw.columns)).alias("column_count"),
-        (rows - distinct["trans_num"]).alias("duplicate_rows"),
-        null_cells(raw.columns).alias("null_cells"),
+        (rows - transactions).alias("duplicate_rows"),
+        nulls.agg(F.sum("null_count")).scalar().alias("null_cells"),
         fraud.alias("fraud_count"),
         legit.alias("legit_count"),
         percent(fraud, rows).alias("fraud_rate_pct"),
         whole_ratio(legit, fraud).alias("imbalance_ratio"),
-        F.min("trans_date_trans_time").alias("first_time"),
-        F.max("trans_date_trans_time").alias("last_time"),
-        distinct["cc_num"].alias("distinct_cards"),
-        distinct["merchant"].alias("distinct_merchants"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.count("cc_num").alias("distinct_cards"),
+        merchants.alias("distinct_merchants"),
     )
 
 
@@ -75,14 +103,10 @@ def monthly_distinct_estimates(transactions: DataFrame, counted: Mapping[str, st
 
 def column_audit(df: DataFrame, order: str) -> DataFrame:
     """Each column's type, null count and, as text, its value in the row with the lowest `order`."""
-    as_text = F.struct(*(F.col(name).cast("string").alias(name) for name in df.columns))
-    first_row = df.orderBy(order).limit(1).select(as_text).scalar()
-    nulls = df.agg(*((F.count("*") - F.count(name)).alias(name) for name in df.columns))
-    rows = {
-        name: {"data_type": F.lit(kind), "null_count": F.col(name), "first_value": F.col("_first")[name]}
-        for name, kind in df.dtypes
-    }
-    return nulls.withColumn("_first", first_row).select(labelled_rows("column_name", rows))
+    as_text = F.expr(f"array({', '.join(f'string(`{name}`)' for name in df.columns)})")
+    first_row = first_rows(df, order, 1).select(as_text).scalar()
+    value = F.get(first_row, place_in("column_name", df.columns))
+    return null_counts(df).withColumn("first_value", value)
 
 
 def _cells(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:

@@ -11,7 +11,7 @@ from swipewatch.functions.risk import to_cad
 from swipewatch.operators import localisation, profiling, quantiles, risk_features
 from swipewatch.operators.cleaning import first_per_key
 from swipewatch.session import run_together
-from swipewatch.sources.csv_files import write_csv
+from swipewatch.sources.csv_files import export_report
 from swipewatch.sources.tables import read_table, read_tables
 from swipewatch.sources.workspace import checkpointed, output_dir
 
@@ -35,17 +35,17 @@ def explore_raw_transactions(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = output_dir(spark, out_dir, "explore")
     raw = read_table(spark, data_dir, "raw_transactions")
     details = {
-        "preview": lambda: raw.orderBy("src_row").limit(5),
-        "columns": lambda: profiling.column_audit(raw, "src_row").drop("first_value"),
+        "columns": lambda: profiling.null_counts(raw),
+        "preview": lambda: profiling.first_rows(raw, "src_row", 5),
         "categories": lambda: profiling.value_counts(raw, ["category"]),
         "amounts": lambda: quantiles.describe(raw, [], "amt"),
     }
 
-    def export(name: str) -> None:
-        write_csv(details[name](), f"{out_dir}/exploration/{name}.csv")
+    def export(name: str) -> DataFrame:
+        return export_report(details[name](), f"{out_dir}/exploration/{name}.csv")
 
-    run_together(spark, *(partial(export, name) for name in details))
-    return profiling.overview(raw)
+    nulls, *_ = run_together(spark, *(partial(export, name) for name in details))
+    return profiling.overview(raw, nulls)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

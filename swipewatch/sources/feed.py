@@ -1,7 +1,6 @@
 """The transaction feed: CSV records, one per line, that are accepted or quarantined one by one."""
 
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,9 @@ from swipewatch.sources.tables import replacing
 
 RECORD = schemas.RAW_TRANSACTIONS
 REQUIRED = ("src_row", "trans_date_trans_time", "cc_num", "trans_num", "is_fraud")
-NULL_MARKS = ("", "NA", "N/A", "NULL", "NaN")
+
+# Besides an empty field, these stand for no value.
+NULL_MARKS = ("NA", "N/A", "NULL", "NaN")
 
 # Why a record is refused. The first that applies is the one recorded.
 REASONS = ("wrong_width", "missing_required", "bad_value")
@@ -55,25 +56,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.from_csv(safe_line, as_text, {"escape": '"', "columnNameOfCorruptRecord": "_misshapen"})
     # Behind a generator the line is split once, not again for every filter on its fields.
     split = lines.select(*schemas.FEED_LINES.names, F.inline_outer(F.array(fields)))
+    marks = ", ".join(f"'{mark}'" for mark in NULL_MARKS)
+    text = split.withColumns({name: F.expr(f"if(`{name}` in ({marks}), null, `{name}`)") for name in RECORD.names})
 
-    text = {name: F.when(~F.col(name).isin(*NULL_MARKS), F.col(name)) for name in RECORD.names}
-    converted = [field.name for field in RECORD if field.dataType != schemas.TEXT]
-    typed = split.select(
-        *schemas.FEED_LINES.names,
-        *(parse_strictly(text[field.name], field.dataType).alias(field.name) for field in RECORD),
-        *(text[name].isNotNull().alias(f"_has_{name}") for name in dict.fromkeys((*REQUIRED, *converted))),
-        "_misshapen",
+    converted = [field for field in RECORD if field.dataType != schemas.TEXT]
+    typed = text.withColumns(
+        {
+            "_required": _non_null_count(REQUIRED),
+            "_given": _non_null_count(field.name for field in converted),
+            **{field.name: parse_strictly(F.col(field.name), field.dataType) for field in converted},
+        }
     )
-    unreadable = reduce(or_, (F.col(f"_has_{name}") & F.col(name).isNull() for name in converted))
     faults = (
         F.col("_misshapen").isNotNull(),
-        reduce(or_, (~F.col(f"_has_{name}") for name in REQUIRED)),
-        unreadable | ~F.col("is_fraud").isin(0, 1),
+        F.col("_required") < len(REQUIRED),
+        (_non_null_count(field.name for field in converted) < F.col("_given")) | ~F.col("is_fraud").isin(0, 1),
     )
     reason = first_match(list(zip(faults, REASONS, strict=True)))
     return typed.select(*schemas.FEED_LINES.names, *RECORD.names, reason.alias("reason"))
 
 
+def _non_null_count(columns: Iterable[str]) -> Column:
+    return F.expr(" + ".join(f"int(`{name}` is not null)" for name in columns))
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """For each file, its records and how many are accepted or refused for each reason."""
     reason = F.col("reason")
