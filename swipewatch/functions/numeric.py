@@ -10,7 +10,8 @@ from swipewatch.rules import Bins
 def round_half_even(value: Column, places: int) -> Column:
     """Scale, round half to even and scale back, all in doubles, as NumPy and pandas round."""
     scale = float(10**places)
-    return F.rint(value * scale) / scale
+    # Adding zero turns the -0.0 that a tiny negative rounds to into 0.0.
+    return F.rint(value * scale) / scale + 0.0
 
 
 def clip(value: Column, low: float, high: float) -> Column:

@@ -1,4 +1,4 @@
-"""Judging classifiers from a table of labels and scores, for any number of models at once.
+"""Evaluating classifiers from a table of labels and scores, for any number of models at once.
 
 Every operator takes rows with ``is_fraud`` and ``score``, and the columns `by` that tell the models
 apart. Rows are first counted per score or per step of a grid, so none is sorted by itself.

@@ -1,4 +1,4 @@
-"""Cutting transactions by time, so that a model is always judged on rows later than those it saw."""
+"""Cutting transactions by time, so that a model is always tested on rows later than those it saw."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass

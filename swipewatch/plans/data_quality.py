@@ -12,7 +12,8 @@ from swipewatch.operators import localisation, profiling, quantiles, risk_featur
 from swipewatch.operators.cleaning import first_per_key
 from swipewatch.session import run_together
 from swipewatch.sources.csv_files import export_report
-from swipewatch.sources.tables import read_table, read_tables
+from swipewatch.sources.feed import read_raw_transactions
+from swipewatch.sources.tables import read_table
 from swipewatch.sources.workspace import checkpointed, output_dir
 
 ZSCORE_BINS = rules.Bins((-3.01, -1, 0, 1, 2, 3.01), ("< -1", "-1 to 0", "0 to 1", "1 to 2", "2 to 3"), True)
@@ -33,7 +34,7 @@ def explore_raw_transactions(spark: SparkSession, data_dir: str, out_dir: str |
     A preview, the columns, the categories and the spread of amounts go to CSV files in `out_dir`.
     """
     out_dir = output_dir(spark, out_dir, "explore")
-    raw = read_table(spark, data_dir, "raw_transactions")
+    raw = read_raw_transactions(spark, data_dir)
     details = {
         "columns": lambda: profiling.null_counts(raw),
         "preview": lambda: profiling.first_rows(raw, "src_row", 5),
@@ -51,7 +52,7 @@ def explore_raw_transactions(spark: SparkSession, data_dir: str, out_dir: str |
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the feed's distinct cards, merchants and transactions, per month and overall."""
     counted = {"cards": "cc_num", "merchants": "merchant", "transactions": "trans_num"}
-    return profiling.monthly_distinct_estimates(read_table(spark, data_dir, "raw_transactions"), counted)
+    return profiling.monthly_distinct_estimates(read_raw_transactions(spark, data_dir), counted)
 
 
 def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_outlier_summary(spark: SparkSession, data_dir: str, rate: float = rules.USD_TO_CAD) -> DataFrame:
     """Find the bounds of ordinary amounts, and how much of the fraud lies outside them."""
-    raw = read_table(spark, data_dir, "raw_transactions")
+    raw = read_raw_transactions(spark, data_dir)
     amounts = raw.select("trans_num", "src_row", "is_fraud", to_cad(raw.amt, rate).alias("amount_cad"))
     kept = first_per_key(amounts, "trans_num", "src_row").select("is_fraud", "amount_cad")
     return localisation.outlier_summary(checkpointed(kept))
@@ -85,7 +86,7 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of source amounts, converted amounts and distances."""
-    raw, features = read_tables(spark, data_dir, "raw_transactions", "feature_transactions")
+    raw, features = read_raw_transactions(spark, data_dir), _features(spark, data_dir)
     return quantiles.describe_columns((raw, ["amt"]), (features, ["amount_cad", "dist_km"]))
 
 

@@ -7,7 +7,8 @@ from swipewatch import rules
 from swipewatch.functions.substitutes import card_hash
 from swipewatch.operators import cleaning, masking
 from swipewatch.sources import feed
-from swipewatch.sources.tables import read_table, read_tables
+from swipewatch.sources.merchant_pool import read_merchant_pool
+from swipewatch.sources.tables import read_table
 from swipewatch.sources.workspace import output_dir
 
 
@@ -19,7 +20,7 @@ def ingest_transaction_files(
     Records come from the table ``feed_lines``, or from the files in `data_dir` that match the
     pattern `csv_files`. A rerun replaces the stored records, so it adds none.
     """
-    path = f"{output_dir(spark, out_dir, 'ingest')}/intake"
+    path = feed.intake_path(output_dir(spark, out_dir, "ingest"))
     feed.write_intake(_feed_lines(spark, data_dir, csv_files), path)
     return feed.read_accepted(spark, path)
 
@@ -37,14 +38,14 @@ def _feed_lines(spark: SparkSession, data_dir: str, csv_files: str | None) -> Da
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first copy of each transaction, with tidy text and a province in place of its address."""
-    return cleaning.clean(read_table(spark, data_dir, "raw_transactions"))
+    return cleaning.clean(feed.read_raw_transactions(spark, data_dir))
 
 
 def mask_names_and_addresses(
     spark: SparkSession, data_dir: str, seed: int = rules.SEED, card_secret: str = ""
 ) -> DataFrame:
     """Give every record a hashed card and a substitute merchant, city and postal code, for sharing."""
-    raw, pool = read_tables(spark, data_dir, "raw_transactions", "merchant_pool")
+    raw, pool = feed.read_raw_transactions(spark, data_dir), read_merchant_pool(spark, data_dir)
     return (
         cleaning.normalise(raw)
         .transform(masking.with_substitute_merchant, pool, seed=seed)
@@ -57,7 +58,7 @@ def mask_names_and_addresses(
 def mask_coordinates(spark: SparkSession, data_dir: str, seed: int = rules.SEED) -> DataFrame:
     """Move every record's customer and merchant to random points in the holder's stand-in province."""
     return (
-        cleaning.normalise(read_table(spark, data_dir, "raw_transactions"))
+        cleaning.normalise(feed.read_raw_transactions(spark, data_dir))
         .transform(masking.with_substitute_coordinates, seed=seed)
         .transform(masking.with_distance)
         .select("src_row", "province_code", "lat", "long", "merch_lat", "merch_long", "dist_km")
@@ -66,5 +67,5 @@ def mask_coordinates(spark: SparkSession, data_dir: str, seed: int = rules.SEED)
 
 def customer_merchant_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each purchase was from its holder's home, before masking hides it."""
-    raw = read_table(spark, data_dir, "raw_transactions")
+    raw = feed.read_raw_transactions(spark, data_dir)
     return masking.with_distance(raw).select("src_row", "trans_num", "is_fraud", "dist_km")

@@ -1,4 +1,4 @@
-"""Jobs that judge the published model versions by their stored predictions."""
+"""Jobs that evaluate the published model versions by their stored predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -28,9 +28,12 @@ def _set(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, int]
     return rows, split.sizes[name]
 
 
-def _model_and_set(spark: SparkSession, data_dir: str, name: str) -> tuple[TreeEnsemble, DataFrame]:
+def _model_and_set(
+    spark: SparkSession, data_dir: str, name: str, sampled: bool = False
+) -> tuple[TreeEnsemble, DataFrame]:
+    """The model, and the rows of a set or only its `explanation_sample`, spread evenly for scoring."""
     model, (rows, size) = run_together(spark, lambda: _model(spark, data_dir), lambda: _set(spark, data_dir, name))
-    return model, spread(rows, size, "transaction_id")
+    return model, spread(explanation.sample_to_explain(rows) if sampled else rows, size, "transaction_id")
 
 
 def score_with_saved_model(
@@ -46,7 +49,7 @@ def score_with_saved_model(
 def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = early_stopping.PATIENCE) -> DataFrame:
     """Replay the model tree by tree on the validation period, to find how many trees are worth keeping."""
     model, validation = _model_and_set(spark, data_dir, "validation")
-    return early_stopping.stopping_curve(early_stopping.precision_by_tree(model.staged_log_odds(validation)), patience)
+    return early_stopping.replay(model, validation, patience)
 
 
 def explanation_sample(
@@ -58,15 +61,23 @@ def explanation_sample(
     return sample.select("sample_position", "trans_num", "trans_date_trans_time", "is_fraud")
 
 
-def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_contributions(spark: SparkSession, data_dir: str, sampled: bool = False) -> DataFrame:
     """Break the log-odds of every test transaction down into a bias and one part per feature."""
-    model, test = _model_and_set(spark, data_dir, "test")
+    model, test = _model_and_set(spark, data_dir, "test", sampled)
     return explanation.contributions_by_feature(model.with_contributions(test, FEATURES))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def contributions_by_value(spark: SparkSession, data_dir: str, sampled: bool = False) -> DataFrame:
+    """Show which values of each feature push test scores toward fraud, and which away from it."""
+    model, test = _model_and_set(spark, data_dir, "test", sampled)
+    return explanation.effect_of_values(model.with_contributions(test, FEATURES))
+
+
+def feature_importance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampled: bool = False
+) -> DataFrame:
     """Rank the features by how far they move the test scores, and write the ranking as CSV."""
-    model, test = _model_and_set(spark, data_dir, "test")
+    model, test = _model_and_set(spark, data_dir, "test", sampled)
     ranking = explanation.importance(model.with_contributions(test, FEATURES))
     return export_report(ranking, f"{output_dir(spark, out_dir, 'importance')}/feature_importance.csv")
 

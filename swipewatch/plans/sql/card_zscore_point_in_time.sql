@@ -3,7 +3,8 @@ SELECT
     transaction_id,
     count(amount_cad) OVER past AS prior_amounts,
     avg(amount_cad) OVER past AS prior_mean,
-    stddev_samp(amount_cad) OVER past * CAST(min(amount_cad) OVER past < max(amount_cad) OVER past AS INTEGER) AS prior_std,
+    stddev_samp(amount_cad) OVER past * CAST(min(amount_cad) OVER past < max(amount_cad) OVER past AS INTEGER)
+        AS prior_std,
     greatest(-3, least(3, coalesce(round_even((amount_cad - prior_mean) / nullif(prior_std, 0) * 10000, 0) / 10000, 0)))
         AS amount_zscore
 FROM localised_transactions

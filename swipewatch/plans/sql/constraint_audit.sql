@@ -20,7 +20,8 @@ WITH counts AS (
         count(*) FILTER (length(transaction_type) > 20) AS "length transaction_type",
         count(amount_cad) - count(try_cast(CAST(amount_cad AS VARCHAR) AS DECIMAL(10, 2))) AS "range amount_cad",
         count(fraud_score) - count(try_cast(CAST(fraud_score AS VARCHAR) AS DECIMAL(5, 2))) AS "range fraud_score",
-        count(amount_zscore) - count(try_cast(CAST(amount_zscore AS VARCHAR) AS DECIMAL(8, 4))) AS "range amount_zscore",
+        count(amount_zscore) - count(try_cast(CAST(amount_zscore AS VARCHAR) AS DECIMAL(8, 4)))
+            AS "range amount_zscore",
         count(*) FILTER (transaction_hour NOT BETWEEN 0 AND 255) AS "range transaction_hour",
         count(*) FILTER (is_fraud NOT IN ('0', '1', 'True', 'False')) AS "flag is_fraud",
         count(*) FILTER (is_weekend NOT IN ('0', '1', 'True', 'False')) AS "flag is_weekend"

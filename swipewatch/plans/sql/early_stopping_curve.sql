@@ -45,7 +45,9 @@ WITH RECURSIVE positioned AS (
 ), ranked AS (
     SELECT *, avg(is_fraud) OVER (PARTITION BY tree_no ORDER BY score DESC) AS precision FROM staged
 ), curve AS (
-    SELECT tree_no, coalesce(avg(precision) FILTER (is_fraud = 1), 0) AS pr_auc FROM ranked GROUP BY tree_no
+    SELECT tree_no, coalesce(avg(precision) FILTER (is_fraud = 1), 0) AS pr_auc
+    FROM (SELECT DISTINCT tree_no FROM model_trees) LEFT JOIN ranked USING (tree_no)
+    GROUP BY tree_no
 ), tracked AS (
     SELECT *, arg_max(tree_no, (round(pr_auc, 12), -tree_no)) OVER (ORDER BY tree_no) AS best FROM curve
 )

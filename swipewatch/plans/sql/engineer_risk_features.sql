@@ -6,7 +6,8 @@ WITH measured AS (
             THEN CAST(trunc((DATE '2020-12-31' - try_cast(dob AS DATE)) / 365.25) AS INTEGER)
         END AS age,
         avg(amount_cad) OVER card AS mean,
-        stddev_samp(amount_cad) OVER card * CAST(min(amount_cad) OVER card < max(amount_cad) OVER card AS INTEGER) AS std,
+        stddev_samp(amount_cad) OVER card * CAST(min(amount_cad) OVER card < max(amount_cad) OVER card AS INTEGER)
+            AS std,
         greatest(-3, least(3, coalesce(round_even((amount_cad - mean) / nullif(std, 0) * 10000, 0) / 10000, 0)))
             AS amount_zscore,
         (SELECT quantile_cont(dist_km, 0.99) FROM localised_transactions) AS p99

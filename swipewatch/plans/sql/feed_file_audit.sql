@@ -11,7 +11,7 @@ WITH split AS (
         file_name,
         [CASE WHEN field NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN field END FOR field IN fields] AS f
     FROM split
-), judged AS (
+), vetted AS (
     SELECT *, CASE
         WHEN len(f) <> 23 THEN 'wrong_width'
         WHEN list_count([f[1], f[2], f[3], f[19], f[23]]) < 5 THEN 'missing_required'
@@ -32,5 +32,5 @@ SELECT
     count(*) FILTER (outcome = 'missing_required') AS missing_required,
     count(*) FILTER (outcome = 'bad_value') AS bad_value,
     count(*) FILTER (outcome = 'accepted') AS accepted
-FROM (SELECT DISTINCT file_name FROM feed_lines) LEFT JOIN judged USING (file_name)
+FROM (SELECT DISTINCT file_name FROM feed_lines) LEFT JOIN vetted USING (file_name)
 GROUP BY file_name

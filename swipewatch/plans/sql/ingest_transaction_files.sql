@@ -11,7 +11,7 @@ WITH split AS (
         file_name,
         [CASE WHEN field NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN field END FOR field IN fields] AS f
     FROM split
-), judged AS (
+), vetted AS (
     SELECT *, CASE
         WHEN len(f) <> 23 THEN 'wrong_width'
         WHEN list_count([f[1], f[2], f[3], f[19], f[23]]) < 5 THEN 'missing_required'
@@ -49,5 +49,5 @@ SELECT
     try_cast(f[21] AS DOUBLE) AS merch_lat,
     try_cast(f[22] AS DOUBLE) AS merch_long,
     try_cast(f[23] AS INTEGER) AS is_fraud
-FROM judged
+FROM vetted
 WHERE outcome = 'accepted'

@@ -6,6 +6,7 @@ SELECT
     100 * row_count / (SELECT nullif(count(*), 0) FROM feature_transactions) AS pct_of_rows,
     CAST(row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, value) AS INTEGER) AS value_rank
 FROM as_text UNPIVOT (
-    value FOR column_name IN (is_fraud, category, province_code, city_tier, amount_bin, age_group, fraud_type, risk_tier)
+    value FOR column_name IN (is_fraud, category, province_code, city_tier, amount_bin, age_group,
+        fraud_type, risk_tier)
 )
 GROUP BY column_name, value

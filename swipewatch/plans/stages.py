@@ -22,6 +22,8 @@ from swipewatch.operators.reconciliation import reconcile
 from swipewatch.operators.risk_features import with_risk_features
 from swipewatch.session import run_together
 from swipewatch.sources import csv_files, files
+from swipewatch.sources.feed import read_raw_transactions
+from swipewatch.sources.merchant_pool import read_merchant_pool
 from swipewatch.sources.tables import read_table, read_tables, table_path, write_table
 from swipewatch.sources.warehouse import DIMENSIONS, FACT, STAR, Warehouse
 from swipewatch.sources.workspace import output_dir
@@ -36,7 +38,7 @@ def localise_transactions(
 ) -> DataFrame:
     """Stage 1: deduplicate, pseudonymise and localise raw transactions, and store them."""
     out_dir = output_dir(spark, out_dir, "localise")
-    raw, pool = read_tables(spark, data_dir, "raw_transactions", "merchant_pool")
+    raw, pool = read_raw_transactions(spark, data_dir), read_merchant_pool(spark, data_dir)
     delivered = raw.agg(
         F.count("*").alias("source_rows"),
         F.count_if(is_fraud()).alias("source_fraud"),
@@ -121,15 +123,30 @@ def build_star_schema(
     return fact
 
 
-def _load_built_star(spark: SparkSession, out_dir: str, calendar: rules.Calendar) -> None:
-    tables = {table: spark.read.parquet(table_path(out_dir, table)) for table in STAR}
+def load_star_schema(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: rules.Calendar = rules.CALENDAR
+) -> DataFrame:
+    """Stage 4: fill a new typed warehouse from a built star, and return its fact.
+
+    Facts whose amount, score or date the warehouse cannot hold are quarantined.
+    """
+    out_dir = output_dir(spark, out_dir, "load")
+    customers, merchants = read_tables(spark, data_dir, "dim_customer", "dim_merchant")
+    fact = spark.read.parquet(table_path(data_dir, FACT))
     warehouse = Warehouse(spark, f"{out_dir}/warehouse")
-    figures = loading.load_star(warehouse, tables, f"{out_dir}/quarantine/{FACT}", calendar)
-    files.write_report(spark, out_dir, "load_star", figures)
+    dimensions = star.all_dimensions(customers, merchants, calendar)
+    figures = loading.load_star(warehouse, dimensions, fact, f"{out_dir}/quarantine/{FACT}", calendar)
+    files.write_report(spark, out_dir, "load_star_schema", figures)
+    return warehouse.read(FACT).drop("created_at")
 
 
 def raw_to_report_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: rules.Calendar = rules.CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    calendar: rules.Calendar = rules.CALENDAR,
+    rate: float = rules.USD_TO_CAD,
+    card_secret: str = "",
 ) -> DataFrame:
     """Run all stages into a new warehouse and report its fraud by province.
 
@@ -137,26 +154,30 @@ def raw_to_report_run(
     `out_dir`, the run keeps the finished stages and carries on from the first unfinished one.
     """
     out_dir = output_dir(spark, out_dir, "run")
-    stages = (
-        ("localise_transactions", ["localised_transactions"], partial(localise_transactions, spark, data_dir, out_dir)),
-        ("engineer_risk_features", ["feature_transactions"], partial(engineer_risk_features, spark, out_dir, out_dir)),
-        ("build_star_schema", STAR, partial(build_star_schema, spark, out_dir, out_dir, calendar)),
-        ("load_star", [], partial(_load_built_star, spark, out_dir, calendar)),
-    )
+    warehouse = Warehouse(spark, f"{out_dir}/warehouse")
+
+    def stored(*tables: str) -> bool:
+        return all(files.is_finished(spark, table_path(out_dir, table)) for table in tables)
+
+    stages = {
+        "localise_transactions": partial(localise_transactions, spark, data_dir, out_dir, rate, card_secret),
+        "engineer_risk_features": partial(engineer_risk_features, spark, out_dir, out_dir),
+        "build_star_schema": partial(build_star_schema, spark, out_dir, out_dir, calendar),
+        "load_star_schema": partial(load_star_schema, spark, out_dir, out_dir, calendar),
+    }
+    has_tables = [stored("localised_transactions"), stored("feature_transactions"), stored(*STAR), warehouse.has(*STAR)]
     reports, resuming = [], True
-    for name, tables, run in stages:
-        report = partial(files.read_json, spark, files.report_path(out_dir, name))
-        stored = all(files.is_finished(spark, table_path(out_dir, table)) for table in tables)
-        resuming = resuming and stored and report() is not None
+    for (name, run), has_its_tables in zip(stages.items(), has_tables, strict=True):
+        report_path = files.report_path(out_dir, name)
+        resuming = resuming and has_its_tables and files.read_json(spark, report_path) is not None
         if not resuming:
             run()
-        reports.append(report())
+        reports.append(files.read_json(spark, report_path))
 
     localised, features, built, loaded = reports
     reconcile("the feature stage", localised["rows"], features["rows"])
     reconcile("the star's fact", features["rows"], built["rows"])
     reconcile("loaded and refused facts", built["rows"], loaded["loaded"] + loaded["refused"])
-    warehouse = Warehouse(spark, f"{out_dir}/warehouse")
     return fraud_reports.by_customer_attribute(warehouse.read(FACT), warehouse.read("dim_customer"), "province_code")
 
 

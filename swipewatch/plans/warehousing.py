@@ -15,8 +15,8 @@ from swipewatch.operators import constraints, loading, star
 from swipewatch.operators.reconciliation import count_differing_rows
 from swipewatch.session import run_together
 from swipewatch.sources import csv_files, files
-from swipewatch.sources.tables import read_table, read_tables, small_table, write_table
-from swipewatch.sources.warehouse import FACT, STAR, Warehouse
+from swipewatch.sources.tables import has_table, read_table, read_tables, small_table, write_table
+from swipewatch.sources.warehouse import FACT, PREDICTIONS, STAR, Warehouse
 from swipewatch.sources.workspace import output_dir
 
 RECONCILIATION = schemas.schema_of(
@@ -78,6 +78,11 @@ def dimension_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
+def _quarantine_path(warehouse: Warehouse, out_dir: str, source: str) -> str:
+    """Refused rows are kept under the number of the load that refused them."""
+    return f"{out_dir}/quarantine/{source}/load={warehouse.next_load(FACT)}"
+
+
 def load_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: rules.Calendar = rules.CALENDAR
 ) -> DataFrame:
@@ -85,7 +90,7 @@ def load_warehouse(
     out_dir = output_dir(spark, out_dir, "load")
     export = read_table(spark, data_dir, "fact_staging")
     warehouse = loading.open_warehouse(spark, data_dir, out_dir, calendar)
-    figures = loading.load_fact_export(warehouse, export, f"{out_dir}/quarantine/fact_staging")
+    figures = loading.load_fact_export(warehouse, export, _quarantine_path(warehouse, out_dir, "fact_staging"))
     files.write_report(spark, out_dir, "load_warehouse", figures)
     return warehouse.read(FACT).drop("created_at")
 
@@ -134,7 +139,7 @@ def merge_new_transactions(
     out_dir = output_dir(spark, out_dir, "merge")
     batch, fact = read_tables(spark, data_dir, "feature_transactions", FACT)
     warehouse = loading.open_warehouse(spark, data_dir, out_dir, calendar)
-    loading.merge_transactions(warehouse, batch, f"{out_dir}/quarantine/feature_transactions", calendar)
+    loading.merge_transactions(warehouse, batch, _quarantine_path(warehouse, out_dir, "feature_transactions"), calendar)
     stored = warehouse.read(FACT)
     warnings = constraints.key_warnings(stored, warehouse.dimensions())
     files.write_report(spark, out_dir, "merge_new_transactions", {"warnings": warnings})
@@ -152,9 +157,10 @@ def _marking_new(stored: DataFrame, initial: DataFrame, key: str) -> DataFrame:
 def publish_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace each model version in a batch of scores, leave the others, and return all predictions."""
     out_dir = output_dir(spark, out_dir, "publish")
-    scores, published, fact = read_tables(spark, data_dir, "score_batch", "ml_predictions", FACT)
-    warehouse = Warehouse(spark, f"{out_dir}/warehouse")
-    warehouse.create_predictions(published)
+    scores, warehouse = read_table(spark, data_dir, "score_batch"), Warehouse(spark, f"{out_dir}/warehouse")
+    fact = warehouse.read(FACT) if warehouse.has(FACT) else read_table(spark, data_dir, FACT)
+    has_earlier = has_table(spark, data_dir, PREDICTIONS)
+    warehouse.create_predictions(read_table(spark, data_dir, PREDICTIONS) if has_earlier else None)
     versions = loading.publish_scores(warehouse, scores, fact, f"{out_dir}/quarantine/score_batch")
     files.write_report(spark, out_dir, "publish_predictions", {"rows_per_version": versions})
     return warehouse.predictions().select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from swipewatch.sources.tables import replacing
+from swipewatch.sources.tables import replace_output
 from swipewatch.sources.workspace import checkpointed
 
 DIALECT = {
@@ -22,7 +22,7 @@ ROWS_PER_FILE = 500_000
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write `df` to the folder `path`, replacing any earlier files."""
-    replacing(df).options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    replace_output(df, path, "csv", **DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

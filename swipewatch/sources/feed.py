@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from swipewatch import schemas
 from swipewatch.functions.literals import first_match
 from swipewatch.functions.text import parse_strictly
-from swipewatch.sources.tables import replacing
+from swipewatch.sources import files
+from swipewatch.sources.tables import has_table, read_table, replace_output
 
 RECORD = schemas.RAW_TRANSACTIONS
 REQUIRED = ("src_row", "trans_date_trans_time", "cc_num", "trans_num", "is_fraud")
@@ -106,7 +107,7 @@ def write_intake(lines: DataFrame, path: str) -> None:
             "outcome": F.when(refused, "quarantined").otherwise("accepted"),
         }
     )
-    replacing(records).partitionBy("outcome").parquet(path)
+    replace_output(records, path, partitionBy="outcome")
 
 
 def read_accepted(spark: SparkSession, path: str) -> DataFrame:
@@ -114,6 +115,18 @@ def read_accepted(spark: SparkSession, path: str) -> DataFrame:
     return _read_outcome(spark, path, "accepted").select(*RECORD.names)
 
 
+def intake_path(folder: str) -> str:
+    """Where an output folder keeps its ingested records."""
+    return f"{folder}/intake"
+
+
+def read_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's table ``raw_transactions`` or, if it has none, the records that were ingested into it."""
+    if not has_table(spark, data_dir, "raw_transactions") and files.is_finished(spark, intake_path(data_dir)):
+        return read_accepted(spark, intake_path(data_dir))
+    return read_table(spark, data_dir, "raw_transactions")
+
+
 def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
     """The lines that `write_intake` refused, each with its origin, text and reason."""
     return _read_outcome(spark, path, "quarantined").select(*schemas.FEED_LINES.names, "reason")

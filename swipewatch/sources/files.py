@@ -34,6 +34,17 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise `FileExistsError` unless `path` is free, or holds what a Spark write left there."""
+    system, location = _locate(spark, path)
+    if not system.exists(location) or is_finished(spark, path):
+        return
+    for entry in system.listStatus(location):
+        name = entry.getPath().getName()
+        if not (name.startswith(("part-", "_temporary", ".spark-staging")) or (entry.isDirectory() and "=" in name)):
+            raise FileExistsError(f"{path} holds {name}, which no job wrote, so it is not replaced")
+
+
 def finished_parts(spark: SparkSession, folder: str, name: str) -> list[int]:
     """In order, the numbers of the subfolders ``name=<number>`` whose write ran to its end."""
     system, pattern = _locate(spark, f"{folder}/{name}=*/{SUCCESS_MARKER}")

@@ -5,7 +5,7 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -31,18 +31,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
-def replacing(df: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target and marks it finished, whatever the cluster's defaults."""
-    return (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table `name`."""
+    return files.exists(spark, table_path(data_dir, name))
+
+
+def replace_output(df: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
+    """Write `df` in place of an earlier output, and mark it finished, whatever the cluster's defaults."""
+    files.require_replaceable(df.sparkSession, path)
+    defaults = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    df.write.save(path, file_format, "overwrite", **defaults | options)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as Parquet, replacing any earlier table, and return the stored rows."""
-    replacing(df).parquet(path)
+    replace_output(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

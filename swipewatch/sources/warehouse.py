@@ -4,13 +4,12 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swipewatch import schemas
 from swipewatch.functions.dates import load_time
 from swipewatch.session import run_together
 from swipewatch.sources import files
-from swipewatch.sources.tables import replacing, small_table, table_path
+from swipewatch.sources.tables import replace_output, small_table, table_path
 
 DIMENSIONS = ("dim_customer", "dim_merchant", "dim_date", "dim_alert_type")
 FACT = "fact_transaction"
@@ -30,9 +29,9 @@ class Warehouse:
         self.spark = spark
         self.root = root
 
-    def has(self, table: str) -> bool:
-        """Whether the star table has been created."""
-        return bool(self._loads(table))
+    def has(self, *tables: str) -> bool:
+        """Whether all these star tables have been created."""
+        return all(self._loads(table) for table in tables)
 
     def create(self, initial: Mapping[str, DataFrame]) -> None:
         """Create those of the `initial` star tables that are absent, and leave the others alone."""
@@ -61,17 +60,19 @@ class Warehouse:
         """The four dimensions by name."""
         return {table: self.read(table) for table in DIMENSIONS}
 
+    def next_load(self, table: str) -> int:
+        """The number that the next append to a star table will have."""
+        return max(self._loads(table), default=-1) + 1
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add typed rows to a star table, all or none. Facts without a load time get the present."""
-        self._write(table, max(self._loads(table), default=-1) + 1, rows)
+        self._write(table, self.next_load(table), rows)
 
-    def create_predictions(self, initial: DataFrame) -> None:
-        """Create the predictions table with the `initial` rows, unless it exists."""
-        marker = f"{self._path(PREDICTIONS)}/_created.json"
-        if not files.exists(self.spark, marker):
-            rows = schemas.conform(initial, schemas.ML_PREDICTIONS, PREDICTIONS)
-            replacing(rows).partitionBy("model_version").parquet(self._path(PREDICTIONS))
-            files.write_json(self.spark, marker, schemas.ML_PREDICTIONS.jsonValue())
+    def create_predictions(self, initial: DataFrame | None = None) -> None:
+        """Create the predictions table, with the `initial` rows if any, unless it exists."""
+        if not files.is_finished(self.spark, self._path(PREDICTIONS)):
+            rows = small_table(self.spark, [], schemas.ML_PREDICTIONS) if initial is None else initial
+            replace_output(rows, self._path(PREDICTIONS), partitionBy="model_version")
 
     def predictions(self) -> DataFrame:
         """The published predictions. A filter on ``model_version`` reads only that version's files."""
@@ -81,9 +82,8 @@ class Warehouse:
 
     def replace_versions(self, rows: DataFrame) -> None:
         """Replace every model version that occurs in `rows`, and touch no other."""
-        writer = replacing(schemas.conform(rows, schemas.ML_PREDICTIONS, PREDICTIONS))
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("model_version")
-        writer.parquet(self._path(PREDICTIONS))
+        rows = schemas.conform(rows, schemas.ML_PREDICTIONS, PREDICTIONS)
+        replace_output(rows, self._path(PREDICTIONS), partitionBy="model_version", partitionOverwriteMode="dynamic")
 
     def register_views(self) -> None:
         """Make the tables, as of now, available to ``spark.sql`` under their names."""
@@ -95,7 +95,7 @@ class Warehouse:
     def _write(self, table: str, load: int, rows: DataFrame) -> None:
         if table == FACT and "created_at" not in rows.columns:
             rows = rows.withColumn("created_at", load_time())
-        replacing(schemas.conform(rows, schemas.TABLES[table], table)).parquet(self._load_path(table, load))
+        replace_output(schemas.conform(rows, schemas.TABLES[table], table), self._load_path(table, load))
 
     def _path(self, table: str) -> str:
         return table_path(self.root, table)

@@ -54,7 +54,7 @@ def stream_feed_ingest(
     )
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
-        path = f"{out_dir}/intake/batch={batch_id}"
+        path = f"{out_dir}/streamed_intake/batch={batch_id}"
         feed.write_intake(lines, path)
         days = feed.read_accepted(spark, path).groupBy(F.to_date("trans_date_trans_time").alias("transaction_date"))
         daily.merge(days.agg(F.count("*").alias("records"), F.count_if(is_fraud()).alias("fraud_count")), batch_id)

@@ -15,6 +15,7 @@ WITH profiles AS (
 )
 SELECT
     * EXCLUDE (amount_cad),
-    greatest(-3, least(3, coalesce(round_even((amount_cad - mean_amount) / nullif(std_amount, 0) * 10000, 0) / 10000, 0)))
-        AS last_zscore
+    greatest(-3, least(3, coalesce(
+        round_even((amount_cad - mean_amount) / nullif(std_amount, 0) * 10000, 0) / 10000, 0
+    ))) AS last_zscore
 FROM profiles

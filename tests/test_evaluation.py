@@ -12,7 +12,8 @@ from swipewatch.sources.tables import small_table
 
 
 def scored(spark, labels, scores):
-    return small_table(spark, zip(labels, scores), schema_of(is_fraud=INT, score=DOUBLE)).withColumn("model", F.lit("m"))
+    rows = small_table(spark, zip(labels, scores), schema_of(is_fraud=INT, score=DOUBLE))
+    return rows.withColumn("model", F.lit("m"))
 
 
 @pytest.mark.parametrize(

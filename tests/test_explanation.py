@@ -103,6 +103,30 @@ def test_importance_is_the_mean_absolute_contribution(spark, awkward_dir, out_di
     assert {row.feature: float(row.share) * sum(means.values()) for row in exported} == pytest.approx(means)
 
 
+def test_effects_of_values_sum_up_the_rows_that_have_them(spark, awkward_dir, held_out, contributions):
+    effects = {row[:2]: row[2:] for row in saved_model.contributions_by_value(spark, awkward_dir).collect()}
+    assert sum(effect[0] for effect in effects.values()) == len(FEATURES) * len(held_out)
+    for feature, value, holds in (
+        ("category", "travel", lambda category: category == "travel"),
+        ("amount_cad", None, lambda amount: amount is None),
+        ("amount_cad", "64", lambda amount: 64 <= (amount or 0) < 128),
+        ("amount_cad", "-4", lambda amount: -8 < (amount or 0) <= -4),
+        ("amount_zscore", "0", lambda zscore: -1 < zscore < 1),
+    ):
+        rows = [row for row in held_out if holds(row[feature])]
+        parts = [contributions[row["trans_num"]][feature] for row in rows]
+        frauds = sum(row["is_fraud"] for row in rows)
+        assert effects[feature, value] == pytest.approx((len(rows), frauds, np.mean(parts), min(parts), max(parts)))
+
+
+def test_only_the_sample_is_explained_on_request(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    explained = saved_model.feature_contributions(spark, folder, sampled=True).where("feature = 'bias'").collect()
+    sample = saved_model.explanation_sample(spark, folder).collect()
+    assert sorted(row.trans_num for row in explained) == sorted(row.trans_num for row in sample)
+    assert sum(not row.is_fraud for row in sample) == 3_000
+
+
 def test_the_riskiest_transaction_is_explained(spark, awkward_dir, trees, held_out, contributions):
     riskiest = max(held_out, key=trees.log_odds)
     rows = saved_model.explain_top_transaction(spark, awkward_dir).collect()

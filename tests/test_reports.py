@@ -76,8 +76,9 @@ def test_few_distinct_values_are_counted_exactly(spark, awkward_dir):
     for row in read_rows(awkward_dir, "raw_transactions"):
         for period in ("all", f"{row['trans_date_trans_time']:%Y-%m}"):
             periods[period].append(row)
+    counted = ("cc_num", "merchant", "trans_num")
     expected = [
-        (period, len(rows), *(len({row[name] for row in rows} - {None}) for name in ("cc_num", "merchant", "trans_num")))
+        (period, len(rows), *(len({row[name] for row in rows} - {None}) for name in counted))
         for period, rows in periods.items()
     ]
     assert_same_rows(data_quality.approx_distinct_counts(spark, awkward_dir).collect(), expected)

@@ -159,7 +159,7 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(spark, tiny_dir
         run_until("build_star_schema")
     finished, unfinished = files_of(out_dir, "feature_transactions"), files_of(out_dir, "dim_customer")
     with pytest.raises(Stop):
-        run_until("load_star")
+        run_until("load_star_schema")
     assert_matches_sql(run_until(None), "raw_to_report_run", tiny_dir)
     assert files_of(out_dir, "feature_transactions") == finished
     assert files_of(out_dir, "dim_customer") != unfinished

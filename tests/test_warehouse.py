@@ -117,7 +117,7 @@ def test_a_warehouse_that_has_grown_is_not_filled_again(spark, out_dir):
     with pytest.raises(ValueError, match="cannot be filled again"):
         warehouse.fill({"dim_customer": customers})
     warehouse.register_views()
-    assert spark.sql("select count(*) from dim_customer left join fact_transaction using (customer_key)").first()[0] == 2
+    assert spark.sql("select * from dim_customer left join fact_transaction using (customer_key)").count() == 2
 
 
 def test_published_rows_get_unique_ids_and_invalid_ones_are_quarantined(spark, data_dir, out_dir):
@@ -130,6 +130,14 @@ def test_published_rows_get_unique_ids_and_invalid_ones_are_quarantined(spark, d
     assert published + refused == len({tuple(row.values()) for row in read_rows(data_dir, "score_batch")})
 
 
+def test_a_later_publication_keeps_the_versions_of_an_earlier_one(spark, small_star, out_dir):
+    for version, fraud_prob in (("v1", 0.1), ("v2", 0.2), ("v1", 0.9)):
+        score = {"trans_num": "old", "model_version": version, "fraud_prob": fraud_prob}
+        write_rows(small_star, "score_batch", [score])
+        published = warehousing.publish_predictions(spark, small_star, out_dir)
+    assert sorted(published.select("model_version", "ml_risk_tier").collect()) == [("v1", "HIGH"), ("v2", "LOW")]
+
+
 def test_differing_rows_are_counted(spark):
     source = [CUSTOMER, CUSTOMER, {"gender": "F"}, {"city_ca": ""}]
 

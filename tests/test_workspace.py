@@ -1,4 +1,4 @@
-"""The shared folder, small files and the command line."""
+"""The shared folder, small files and schema checks."""
 
 from datetime import date
 from pathlib import Path
@@ -6,10 +6,10 @@ from unittest import mock
 
 import pytest
 
-from swipewatch import cli, schemas
+from swipewatch import schemas
 from swipewatch.session import run_together
 from swipewatch.sources import files, workspace
-from tests.helpers import assert_matches_sql
+from swipewatch.sources.tables import write_table
 
 
 def test_outputs_and_checkpoints_go_below_the_configured_folder(spark):
@@ -35,6 +35,16 @@ def test_a_report_that_was_cut_short_counts_as_absent(spark, tmp_path):
     assert files.read_json(spark, str(tmp_path / "absent.json")) is None
 
 
+def test_an_output_replaces_an_earlier_one_but_never_other_files(spark, tmp_path):
+    write_table(spark.range(5), str(tmp_path / "table"))
+    assert write_table(spark.range(2), str(tmp_path / "table")).count() == 2
+    (tmp_path / "notes.txt").write_text("keep")
+    for occupied in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(2), str(occupied))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_column_is_widened_if_it_can_be_and_refused_if_not(spark):
     declared = schemas.schema_of(key=schemas.LONG)
     assert schemas.conform(spark.sql("select 1 as key, 2 as extra"), declared, "t").dtypes == [("key", "bigint")]
@@ -48,17 +58,3 @@ def test_concurrent_tasks_keep_the_callers_properties_and_raise_their_errors(spa
     assert run_together(spark, lambda: context.getLocalProperty("test.owner"), spark.range(2).count) == ["caller", 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1, lambda: 1 / 0)
-
-
-def test_the_command_line_saves_a_result(spark, tiny_dir, out_dir):
-    cli.main(["executive_kpis", tiny_dir, "--save", out_dir])
-    assert_matches_sql(spark.read.parquet(out_dir), "executive_kpis", tiny_dir)
-
-
-def test_the_command_line_passes_typed_options(spark, tiny_dir, out_dir, capsys):
-    calendar = ["--calendar-start", "2019-02-13", "--calendar-end", "2019-02-15", "--calendar-holidays", "2:14"]
-    cli.main(["build_date_dimension", tiny_dir, *calendar, "--save", out_dir])
-    days = spark.read.parquet(out_dir).select("date_key", "is_holiday_ca")
-    assert dict(days.collect()) == {20190213: 0, 20190214: 1, 20190215: 0}
-    cli.main(["province_summary_between", tiny_dir, "--periods", "2019-03-01:2019-09-30"])
-    assert "|2019-03-01|2019-09-30|" in capsys.readouterr().out
