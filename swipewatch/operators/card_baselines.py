@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipewatch.functions.risk import amount_zscore
-from swipewatch.operators import ordering
 from swipewatch.operators.lookups import SALTS, lookup_join
 from swipewatch.operators.ordering import SLICE, Slices
 from swipewatch.sources.workspace import checkpointed
@@ -56,7 +55,7 @@ def with_prior_zscore(transactions: DataFrame) -> DataFrame:
     The (card, time) order is cut into slices. A row's history is the earlier part of its own slice,
     from a window, merged with a summary of its card's earlier slices. Rows are shuffled once.
     """
-    slices = Slices.of(transactions, [CARD, TIME], ordering.UNSLICED_ROWS)
+    slices = Slices.of(transactions, [CARD, TIME], transactions.count())
     sliced = slices.assign(transactions)
     # Rows of an odd slice share one instant and cannot see each other, so they may be parted freely.
     salt = F.when(F.col(SLICE) % 2 == 1, F.pmod(F.hash("transaction_id"), F.lit(SALTS)))

@@ -16,6 +16,10 @@ from swipewatch.functions.numeric import flag
 from swipewatch.functions.text import parse_flag
 
 
+class ForeignKeyError(ValueError):
+    """Facts point to no row of a dimension."""
+
+
 @dataclass(frozen=True)
 class Constraints:
     """What a table demands beyond its types. Columns are required unless listed as nullable."""
@@ -111,21 +115,23 @@ def typed_columns(table: str) -> dict[str, Column]:
 
 def row_rules(table: str) -> list[RowRule]:
     """The not-null, length, range and flag rules of `table`, over rows that are not yet typed."""
-    constraints, typed = CONSTRAINTS[table], typed_columns(table)
-    decimals = [column.name for column in delivered_fields(table) if isinstance(column.dataType, T.DecimalType)]
-
-    def unconvertible(name: str) -> Column:
-        return F.col(name).isNotNull() & typed[name].isNull()
-
+    constraints, fields = CONSTRAINTS[table], delivered_fields(table)
+    required = [column.name for column in fields if column.name not in constraints.nullable]
+    decimals = {column.name: column.dataType for column in fields if isinstance(column.dataType, T.DecimalType)}
     return [
-        *(RowRule("not_null", name, F.col(name).isNull()) for name in typed if name not in constraints.nullable),
+        *(RowRule("not_null", name, F.isnull(name)) for name in required),
         *(RowRule("length", name, F.length(name) > most) for name, most in constraints.max_length.items()),
-        *(RowRule("range", name, unconvertible(name)) for name in decimals),
+        *(RowRule("range", name, F.abs(name) >= _first_overflow(kind)) for name, kind in decimals.items()),
         *(RowRule("range", name, ~F.col(name).between(*ends)) for name, ends in constraints.ranges.items()),
-        *(RowRule("flag", name, unconvertible(name)) for name in constraints.flags),
+        *(RowRule("flag", name, F.isnotnull(name) & parse_flag(F.col(name)).isNull()) for name in constraints.flags),
     ]
 
 
+def _first_overflow(kind: T.DecimalType) -> float:
+    """The smallest number that no longer fits `kind` once it is rounded half up, such as 999.995."""
+    return float(f"{'9' * (kind.precision - kind.scale)}.{'9' * kind.scale}5")
+
+
 def audit_constraints(rows: DataFrame, table: str) -> DataFrame:
     """For every rule and column of `table`, how often `rows` violate it."""
     schemas.require_columns(rows, export_schema(table).names, f"the delivery for {table}")
@@ -168,10 +174,13 @@ def audit_foreign_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     return unmatched.select(labelled_rows("key_column", counts)).withColumn("is_valid", flag(valid))
 
 
-def key_warnings(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> list[str]:
-    """One sentence for each of the four foreign keys that is not valid."""
-    return [
+def check_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame], strict: bool = False) -> list[str]:
+    """One warning for each of the four foreign keys that is not valid; if `strict`, an error instead."""
+    warnings = [
         f"{key.key_column} has {key.null_count} null and {key.orphan_count} orphan rows"
         for key in audit_foreign_keys(fact, dimensions).collect()
         if not key.is_valid
     ]
+    if strict and warnings:
+        raise ForeignKeyError("; ".join(warnings))
+    return warnings

@@ -21,10 +21,8 @@ from swipewatch.sources.workspace import checkpointed
 
 SLICE = "_slice"
 
-# Up to these sizes, sorting in one task is quicker than choosing bounds.
+# Up to this many rows, one task sorts them sooner than bounds could be chosen.
 UNSLICED_ROWS = 25_000
-UNSLICED_COUNTS = 500_000
-
 MIN_SLICE_ROWS = 2_000
 MAX_SLICE_ROWS = 50_000_000
 SLICES_PER_PARTITION = 8
@@ -38,24 +36,22 @@ class Slices:
     order: Sequence[str]
     bounds: Column
     bound_count: int
-    rows: int
 
     @classmethod
-    def of(cls, df: DataFrame, order: Sequence[str], unsliced_rows: int) -> "Slices":
-        """Choose bounds from a few sampled keys per slice, or none for at most `unsliced_rows` rows."""
-        rows = df.count()
+    def of(cls, df: DataFrame, order: Sequence[str], rows: int) -> "Slices":
+        """Choose bounds for the `rows` rows of `df`, from a few sampled keys per slice."""
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(ceil(rows / MIN_SLICE_ROWS), SLICES_PER_PARTITION * partitions)
         wanted = max(wanted, ceil(rows / MAX_SLICE_ROWS))
         keys, bounds = df.select(*order), []
-        if rows > unsliced_rows:
+        if rows > UNSLICED_ROWS:
             size = wanted * SAMPLES_PER_SLICE
             sample = keys.sample(min(1.0, size / rows), SEED).orderBy(*order).limit(2 * size)
             drawn = [key for (key,) in sample.select(_as_json(order)).collect()]
             step = max(1, len(drawn) // wanted)
             bounds = list(dict.fromkeys(drawn[step::step]))
         literal = F.from_json(F.lit(f"[{','.join(bounds)}]"), f"array<{keys.schema.simpleString()}>")
-        return cls(order, literal, len(bounds), rows)
+        return cls(order, literal, len(bounds))
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add `SLICE`, which rises with the order.
@@ -84,19 +80,16 @@ class RowOrder:
 
     slices: Slices
     starts: Sequence[int]
+    rows: int
 
     @classmethod
     def of(cls, df: DataFrame, order: Sequence[str]) -> "RowOrder":
         """Measure `df`. This scans its order columns up to three times, so pass a stored table."""
-        slices = Slices.of(df, order, UNSLICED_ROWS)
+        rows = df.count()
+        slices = Slices.of(df, order, rows)
         sizes = dict(slices.assign(df).groupBy(SLICE).count().collect()) if slices.bound_count else {}
         starts = accumulate((sizes.get(number, 0) for number in range(2 * slices.bound_count)), initial=0)
-        return cls(slices, list(starts))
-
-    @property
-    def rows(self) -> int:
-        """The size of the measured table."""
-        return self.slices.rows
+        return cls(slices, list(starts), rows)
 
     def number(self, df: DataFrame, name: str, first: int = 0) -> DataFrame:
         """Add gap-free positions from `first`. `df` must have the measured rows, with any columns."""
@@ -123,11 +116,12 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, first: int = 0)
 def running_totals(df: DataFrame, groups: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """Add ``running_<column>``, up to and including each row, and ``total_<column>`` within each group.
 
-    `df` must have one row per group and value of `order`, as an aggregate does. A large group is
-    spread over many slices.
+    `df` must have one row per group and value of `order`, as an aggregate does. If any group is
+    large, the groups are spread over slices.
     """
     stored = checkpointed(df)
-    slices = Slices.of(stored, [*groups, order], UNSLICED_COUNTS)
+    rows, largest_group = stored.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
+    slices = Slices.of(stored, [*groups, order], rows if (largest_group or 0) > UNSLICED_ROWS else 0)
     # As a struct, the cell also matches in a join when a group is null.
     sliced = slices.assign(stored).withColumn("_cell", F.struct(SLICE, *groups))
     cell = Window.partitionBy("_cell")

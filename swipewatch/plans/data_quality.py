@@ -11,8 +11,8 @@ from swipewatch.functions.risk import to_cad
 from swipewatch.operators import localisation, profiling, quantiles, risk_features
 from swipewatch.operators.cleaning import first_per_key
 from swipewatch.session import run_together
-from swipewatch.sources.csv_files import export_report
 from swipewatch.sources.feed import read_raw_transactions
+from swipewatch.sources.reports import export_report
 from swipewatch.sources.tables import read_table
 from swipewatch.sources.workspace import checkpointed, output_dir
 

@@ -13,27 +13,35 @@ from swipewatch.sources.workspace import output_dir
 
 
 def ingest_transaction_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_files: str | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
     """Turn delivered CSV records into typed raw transactions, and quarantine the bad ones.
 
-    Records come from the table ``feed_lines``, or from the files in `data_dir` that match the
-    pattern `csv_files`. A rerun replaces the stored records, so it adds none.
+    Records come from the table ``feed_lines``, or from the files in `data_dir` that match the pattern
+    `csv_files`; `by_header` reads those that have their columns in another order. A rerun replaces
+    the stored records, so it adds none.
     """
     path = feed.intake_path(output_dir(spark, out_dir, "ingest"))
-    feed.write_intake(_feed_lines(spark, data_dir, csv_files), path)
+    feed.write_intake(_feed_lines(spark, data_dir, csv_files, by_header), path)
     return feed.read_accepted(spark, path)
 
 
-def feed_file_audit(spark: SparkSession, data_dir: str, csv_files: str | None = None) -> DataFrame:
+def feed_file_audit(
+    spark: SparkSession, data_dir: str, csv_files: str | None = None, by_header: bool = False
+) -> DataFrame:
     """Count each delivered file's usable records, and its others by the reason for refusing them."""
-    return feed.audit_files(_feed_lines(spark, data_dir, csv_files))
+    return feed.audit_files(_feed_lines(spark, data_dir, csv_files, by_header))
 
 
-def _feed_lines(spark: SparkSession, data_dir: str, csv_files: str | None) -> DataFrame:
-    if csv_files:
-        return feed.lines_of_files(spark.read.text(f"{data_dir}/{csv_files}"))
-    return read_table(spark, data_dir, "feed_lines")
+def _feed_lines(spark: SparkSession, data_dir: str, csv_files: str | None, by_header: bool) -> DataFrame:
+    if not csv_files:
+        return read_table(spark, data_dir, "feed_lines")
+    path = f"{data_dir}/{csv_files}"
+    return feed.lines_by_header(spark, path) if by_header else feed.lines_of_files(spark.read.text(path))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

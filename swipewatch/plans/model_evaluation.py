@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipewatch import rules
 from swipewatch.ml import evaluation
 from swipewatch.operators.model_reports import held_out
-from swipewatch.sources.csv_files import export_report
+from swipewatch.sources.reports import export_report
 from swipewatch.sources.tables import read_table
 from swipewatch.sources.warehouse import FACT, PREDICTIONS
 from swipewatch.sources.workspace import output_dir

@@ -11,7 +11,7 @@ from swipewatch.ml.split import TIME_ORDER, TimeSplit
 from swipewatch.ml.trees import TreeEnsemble
 from swipewatch.operators.partitioning import spread
 from swipewatch.session import run_together
-from swipewatch.sources.csv_files import export_report
+from swipewatch.sources.reports import export_report
 from swipewatch.sources.tables import read_table, table_path, write_table
 from swipewatch.sources.workspace import output_dir
 

@@ -16,7 +16,7 @@ from swipewatch.functions.measures import is_fraud
 from swipewatch.functions.numeric import correlation
 from swipewatch.functions.risk import is_mapped_category
 from swipewatch.operators import card_baselines, fraud_reports, loading, profiling, star
-from swipewatch.operators.constraints import key_warnings
+from swipewatch.operators.constraints import check_keys
 from swipewatch.operators.localisation import localise
 from swipewatch.operators.reconciliation import reconcile
 from swipewatch.operators.risk_features import with_risk_features
@@ -24,6 +24,7 @@ from swipewatch.session import run_together
 from swipewatch.sources import csv_files, files
 from swipewatch.sources.feed import read_raw_transactions
 from swipewatch.sources.merchant_pool import read_merchant_pool
+from swipewatch.sources.reports import read_figures, write_figures
 from swipewatch.sources.tables import read_table, read_tables, table_path, write_table
 from swipewatch.sources.warehouse import DIMENSIONS, FACT, STAR, Warehouse
 from swipewatch.sources.workspace import output_dir
@@ -52,7 +53,7 @@ def localise_transactions(
     )
     rows = stage.count()
     figures = {**source.asDict(), "rows": rows, "duplicates_removed": source.source_rows - rows}
-    files.write_report(spark, out_dir, "localise_transactions", figures)
+    write_figures(spark, out_dir, "localise_transactions", figures)
     return stage
 
 
@@ -78,7 +79,7 @@ def engineer_risk_features(
         correlation(F.col("fraud_score"), F.col("is_fraud")).alias("score_correlation"),
     )
     figures = checks.first().asDict() | ages.asDict()
-    files.write_report(spark, out_dir, "engineer_risk_features", {**figures, "warnings": _warnings(figures)})
+    write_figures(spark, out_dir, "engineer_risk_features", {**figures, "warnings": _warnings(figures)})
     return stage
 
 
@@ -96,11 +97,15 @@ def _warnings(figures: Mapping[str, Any]) -> list[str]:
 
 
 def build_star_schema(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: rules.Calendar = rules.CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    calendar: rules.Calendar = rules.CALENDAR,
+    strict: bool = False,
 ) -> DataFrame:
     """Stage 3: split featured transactions into four dimensions and a fact, and store all five.
 
-    Returns the fact. Null and orphan keys are reported, and left for the load to refuse.
+    Returns the fact. Null and orphan keys are reported and left for the load to refuse, unless `strict`.
     """
     out_dir = output_dir(spark, out_dir, "star")
     features = read_table(spark, data_dir, "feature_transactions")
@@ -118,8 +123,8 @@ def build_star_schema(
     rows = star.with_fact_attributes(features)
     fact = star.keyed_facts(rows, dimensions["dim_customer"], dimensions["dim_merchant"])
     fact = write_table(fact, table_path(out_dir, FACT))
-    count, warnings = run_together(spark, fact.count, lambda: key_warnings(fact, dimensions))
-    files.write_report(spark, out_dir, "build_star_schema", {"rows": count, "warnings": warnings})
+    count, warnings = run_together(spark, fact.count, lambda: check_keys(fact, dimensions, strict))
+    write_figures(spark, out_dir, "build_star_schema", {"rows": count, "warnings": warnings})
     return fact
 
 
@@ -136,7 +141,7 @@ def load_star_schema(
     warehouse = Warehouse(spark, f"{out_dir}/warehouse")
     dimensions = star.all_dimensions(customers, merchants, calendar)
     figures = loading.load_star(warehouse, dimensions, fact, f"{out_dir}/quarantine/{FACT}", calendar)
-    files.write_report(spark, out_dir, "load_star_schema", figures)
+    write_figures(spark, out_dir, "load_star_schema", figures)
     return warehouse.read(FACT).drop("created_at")
 
 
@@ -168,11 +173,10 @@ def raw_to_report_run(
     has_tables = [stored("localised_transactions"), stored("feature_transactions"), stored(*STAR), warehouse.has(*STAR)]
     reports, resuming = [], True
     for (name, run), has_its_tables in zip(stages.items(), has_tables, strict=True):
-        report_path = files.report_path(out_dir, name)
-        resuming = resuming and has_its_tables and files.read_json(spark, report_path) is not None
+        resuming = resuming and has_its_tables and read_figures(spark, out_dir, name) is not None
         if not resuming:
             run()
-        reports.append(files.read_json(spark, report_path))
+        reports.append(read_figures(spark, out_dir, name))
 
     localised, features, built, loaded = reports
     reconcile("the feature stage", localised["rows"], features["rows"])
@@ -183,7 +187,7 @@ def raw_to_report_run(
 
 def stage_file_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature stage as CSV for tools that need it, and return what the files hold."""
-    path = f"{output_dir(spark, out_dir, 'stage-csv')}/feature_transactions.csv"
+    path = table_path(output_dir(spark, out_dir, "stage-csv"), "feature_transactions", "csv")
     csv_files.write_csv(read_table(spark, data_dir, "feature_transactions"), path)
     return csv_files.read_csv(spark, path, schemas.FEATURE_TRANSACTIONS)
 

@@ -14,7 +14,8 @@ from swipewatch.functions.numeric import flag
 from swipewatch.operators import constraints, loading, star
 from swipewatch.operators.reconciliation import count_differing_rows
 from swipewatch.session import run_together
-from swipewatch.sources import csv_files, files
+from swipewatch.sources import csv_files
+from swipewatch.sources.reports import write_figures
 from swipewatch.sources.tables import has_table, read_table, read_tables, small_table, write_table
 from swipewatch.sources.warehouse import FACT, PREDICTIONS, STAR, Warehouse
 from swipewatch.sources.workspace import output_dir
@@ -91,7 +92,7 @@ def load_warehouse(
     export = read_table(spark, data_dir, "fact_staging")
     warehouse = loading.open_warehouse(spark, data_dir, out_dir, calendar)
     figures = loading.load_fact_export(warehouse, export, _quarantine_path(warehouse, out_dir, "fact_staging"))
-    files.write_report(spark, out_dir, "load_warehouse", figures)
+    write_figures(spark, out_dir, "load_warehouse", figures)
     return warehouse.read(FACT).drop("created_at")
 
 
@@ -141,8 +142,8 @@ def merge_new_transactions(
     warehouse = loading.open_warehouse(spark, data_dir, out_dir, calendar)
     loading.merge_transactions(warehouse, batch, _quarantine_path(warehouse, out_dir, "feature_transactions"), calendar)
     stored = warehouse.read(FACT)
-    warnings = constraints.key_warnings(stored, warehouse.dimensions())
-    files.write_report(spark, out_dir, "merge_new_transactions", {"warnings": warnings})
+    warnings = constraints.check_keys(stored, warehouse.dimensions())
+    write_figures(spark, out_dir, "merge_new_transactions", {"warnings": warnings})
     return _marking_new(stored, fact, "transaction_key").select(
         "transaction_key", "customer_key", "merchant_key", "date_key", "trans_num", "amount_cad", "is_fraud", "is_new"
     )
@@ -162,7 +163,7 @@ def publish_predictions(spark: SparkSession, data_dir: str, out_dir: str | None
     has_earlier = has_table(spark, data_dir, PREDICTIONS)
     warehouse.create_predictions(read_table(spark, data_dir, PREDICTIONS) if has_earlier else None)
     versions = loading.publish_scores(warehouse, scores, fact, f"{out_dir}/quarantine/score_batch")
-    files.write_report(spark, out_dir, "publish_predictions", {"rows_per_version": versions})
+    write_figures(spark, out_dir, "publish_predictions", {"rows_per_version": versions})
     return warehouse.predictions().select(
         "trans_num", "model_version", "is_fraud", "ml_fraud_prob", "ml_fraud_flag", "ml_risk_tier", "is_test_set"
     )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from swipewatch.sources.tables import replace_output
-from swipewatch.sources.workspace import checkpointed
+from swipewatch.sources.files import replace_output
 
 DIALECT = {
     "header": True,
@@ -29,10 +28,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files with a declared schema. A wrong header or a malformed record is an error."""
     options = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path)
-
-
-def export_report(report: DataFrame, path: str) -> DataFrame:
-    """Write an already aggregated report as a single file, and return it without recomputing it."""
-    computed = checkpointed(report)
-    write_csv(computed.coalesce(1), path)
-    return computed

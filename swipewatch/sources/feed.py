@@ -9,7 +9,8 @@ from swipewatch import schemas
 from swipewatch.functions.literals import first_match
 from swipewatch.functions.text import parse_strictly
 from swipewatch.sources import files
-from swipewatch.sources.tables import has_table, read_table, replace_output
+from swipewatch.sources.csv_files import DIALECT
+from swipewatch.sources.tables import has_table, read_table
 
 RECORD = schemas.RAW_TRANSACTIONS
 REQUIRED = ("src_row", "trans_date_trans_time", "cc_num", "trans_num", "is_fraud")
@@ -45,23 +46,35 @@ def lines_of_files(text: DataFrame) -> DataFrame:
     )
 
 
+def lines_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Feed lines from files that share a header with the columns in any order. Values may hold line breaks.
+
+    Such files cannot be split between tasks, so prefer `lines_of_files` for the usual layout.
+    """
+    reader = spark.read.options(multiLine=True, escape='"', columnNameOfCorruptRecord="_misshapen")
+    header = [name or "src_row" for name in reader.csv(path).first()]
+    records = reader.schema(_all_text(header)).csv(path)
+    schemas.require_columns(records, RECORD.names, path)
+    rewritten = F.to_csv(F.struct(*RECORD.names), {name: str(value) for name, value in DIALECT.items()})
+    return records.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.when(F.col("is_fraud") == "is_fraud", 1).cast("long").alias("line_no"),
+        F.coalesce("_misshapen", rewritten).alias("line_text"),
+    )
+
+
+def _all_text(columns: Iterable[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in (*columns, "_misshapen"))
+
+
 def _is_record() -> Column:
     return ~F.col("line_no").eqNullSafe(1) & (F.col("line_text") != "")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 23 typed fields and ``reason``, which is null if the line is a good record."""
-    line = F.col("line_text")
-    safe_line = F.when((F.octet_length(line) > _LONG_LINE) & line.rlike(_TOO_MANY_FIELDS), ",").otherwise(line)
-    as_text = ", ".join(f"`{name}` string" for name in (*RECORD.names, "_misshapen"))
-    fields = F.from_csv(safe_line, as_text, {"escape": '"', "columnNameOfCorruptRecord": "_misshapen"})
-    # Behind a generator the line is split once, not again for every filter on its fields.
-    split = lines.select(*schemas.FEED_LINES.names, F.inline_outer(F.array(fields)))
-    marks = ", ".join(f"'{mark}'" for mark in NULL_MARKS)
-    text = split.withColumns({name: F.expr(f"if(`{name}` in ({marks}), null, `{name}`)") for name in RECORD.names})
-
     converted = [field for field in RECORD if field.dataType != schemas.TEXT]
-    typed = text.withColumns(
+    typed = _with_text_fields(lines).withColumns(
         {
             "_required": _non_null_count(REQUIRED),
             "_given": _non_null_count(field.name for field in converted),
@@ -77,6 +90,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.select(*schemas.FEED_LINES.names, *RECORD.names, reason.alias("reason"))
 
 
+def _with_text_fields(lines: DataFrame) -> DataFrame:
+    """Add the 23 fields as text or null, and ``_misshapen``, which is null unless there are more or fewer."""
+    line = F.col("line_text")
+    safe_line = F.when((F.octet_length(line) > _LONG_LINE) & line.rlike(_TOO_MANY_FIELDS), ",").otherwise(line)
+    fields = F.from_csv(safe_line, _all_text(RECORD.names), {"escape": '"', "columnNameOfCorruptRecord": "_misshapen"})
+    # Behind a generator the line is split once, not again for every filter on its fields.
+    split = lines.select(*schemas.FEED_LINES.names, F.inline_outer(F.array(fields)))
+    marks = ", ".join(f"'{mark}'" for mark in NULL_MARKS)
+    return split.withColumns({name: F.expr(f"if(`{name}` in ({marks}), null, `{name}`)") for name in RECORD.names})
+
+
 def _non_null_count(columns: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"int(`{name}` is not null)" for name in columns))
 
@@ -107,7 +131,7 @@ def write_intake(lines: DataFrame, path: str) -> None:
             "outcome": F.when(refused, "quarantined").otherwise("accepted"),
         }
     )
-    replace_output(records, path, partitionBy="outcome")
+    files.replace_output(records, path, partitionBy="outcome")
 
 
 def read_accepted(spark: SparkSession, path: str) -> DataFrame:

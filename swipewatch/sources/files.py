@@ -1,13 +1,10 @@
-"""Small files and folder listings on any file system that Spark can reach."""
+"""Output folders and small files on any file system that Spark can reach."""
 
 import json
-import logging
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import SparkSession
-
-log = logging.getLogger(__name__)
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -34,6 +31,13 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def replace_output(df: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
+    """Write `df` in place of an earlier output, and mark it finished, whatever the cluster's defaults."""
+    require_replaceable(df.sparkSession, path)
+    defaults = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    df.write.save(path, file_format, "overwrite", **defaults | options)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise `FileExistsError` unless `path` is free, or holds what a Spark write left there."""
     system, location = _locate(spark, path)
@@ -75,16 +79,3 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
     finally:
         stream.close()
-
-
-def report_path(out_dir: str, job: str) -> str:
-    """Where `job` keeps the figures of its latest run."""
-    return f"{out_dir}/reports/{job}.json"
-
-
-def write_report(spark: SparkSession, out_dir: str, job: str, figures: Mapping[str, Any]) -> None:
-    """Log the figures of a run, including its ``warnings`` if any, and keep them with its output."""
-    log.info("%s: %s", job, figures)
-    for warning in figures.get("warnings", ()):
-        log.warning("%s: %s", job, warning)
-    write_json(spark, report_path(out_dir, job), figures)

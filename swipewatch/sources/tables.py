@@ -1,4 +1,4 @@
-"""Parquet tables. A data folder holds each one as ``<name>.parquet``, a file or a folder."""
+"""Tables in a data folder. Each is a file or folder named ``<name>.parquet`` or, failing that, ``<name>.csv``."""
 
 from collections.abc import Iterable, Sequence
 from functools import partial
@@ -11,19 +11,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from swipewatch import schemas
 from swipewatch.session import run_together
-from swipewatch.sources import files
+from swipewatch.sources import csv_files, files
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where a data folder keeps the table `name`."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}/{name}.{file_format}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name`, checked against its declared schema. Unfinished warehouse loads are left out."""
-    path = table_path(data_dir, name)
+    path, csv_path, schema = table_path(data_dir, name), table_path(data_dir, name, "csv"), schemas.TABLES[name]
+    if not files.exists(spark, path) and files.exists(spark, csv_path):
+        return csv_files.read_csv(spark, csv_path, schema)
     loads = [f"{path}/load={load}" for load in files.finished_parts(spark, path, "load")]
-    return schemas.conform(spark.read.parquet(*loads or [path]), schemas.TABLES[name], name)
+    return schemas.conform(spark.read.parquet(*loads or [path]), schema, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -33,19 +35,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table `name`."""
-    return files.exists(spark, table_path(data_dir, name))
-
-
-def replace_output(df: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
-    """Write `df` in place of an earlier output, and mark it finished, whatever the cluster's defaults."""
-    files.require_replaceable(df.sparkSession, path)
-    defaults = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    df.write.save(path, file_format, "overwrite", **defaults | options)
+    return any(files.exists(spark, table_path(data_dir, name, file_format)) for file_format in ("parquet", "csv"))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as Parquet, replacing any earlier table, and return the stored rows."""
-    replace_output(df, path)
+    files.replace_output(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,18 +4,21 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch import schemas
 from swipewatch.functions.dates import load_time
 from swipewatch.session import run_together
 from swipewatch.sources import files
-from swipewatch.sources.tables import replace_output, small_table, table_path
+from swipewatch.sources.tables import small_table, table_path
 
 DIMENSIONS = ("dim_customer", "dim_merchant", "dim_date", "dim_alert_type")
 FACT = "fact_transaction"
 STAR = (*DIMENSIONS, FACT)
 PREDICTIONS = "ml_predictions"
 
+_DIMENSION_FLAGS = ("is_high_risk_category", "is_weekend", "is_holiday_ca")
+
 
 class Warehouse:
     """Tables with declared types, for one writer at a time.
@@ -65,14 +68,14 @@ class Warehouse:
         return max(self._loads(table), default=-1) + 1
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add typed rows to a star table, all or none. Facts without a load time get the present."""
+        """Add typed rows to a star table, all or none. The load time defaults to now, a dimension's flags to 0."""
         self._write(table, self.next_load(table), rows)
 
     def create_predictions(self, initial: DataFrame | None = None) -> None:
         """Create the predictions table, with the `initial` rows if any, unless it exists."""
         if not files.is_finished(self.spark, self._path(PREDICTIONS)):
             rows = small_table(self.spark, [], schemas.ML_PREDICTIONS) if initial is None else initial
-            replace_output(rows, self._path(PREDICTIONS), partitionBy="model_version")
+            files.replace_output(rows, self._path(PREDICTIONS), partitionBy="model_version")
 
     def predictions(self) -> DataFrame:
         """The published predictions. A filter on ``model_version`` reads only that version's files."""
@@ -83,7 +86,8 @@ class Warehouse:
     def replace_versions(self, rows: DataFrame) -> None:
         """Replace every model version that occurs in `rows`, and touch no other."""
         rows = schemas.conform(rows, schemas.ML_PREDICTIONS, PREDICTIONS)
-        replace_output(rows, self._path(PREDICTIONS), partitionBy="model_version", partitionOverwriteMode="dynamic")
+        path = self._path(PREDICTIONS)
+        files.replace_output(rows, path, partitionBy="model_version", partitionOverwriteMode="dynamic")
 
     def register_views(self) -> None:
         """Make the tables, as of now, available to ``spark.sql`` under their names."""
@@ -93,9 +97,9 @@ class Warehouse:
             self.predictions().createOrReplaceTempView(PREDICTIONS)
 
     def _write(self, table: str, load: int, rows: DataFrame) -> None:
-        if table == FACT and "created_at" not in rows.columns:
-            rows = rows.withColumn("created_at", load_time())
-        replace_output(schemas.conform(rows, schemas.TABLES[table], table), self._load_path(table, load))
+        defaults = {"created_at": load_time()} if table == FACT else dict.fromkeys(_DIMENSION_FLAGS, F.lit(0))
+        complete = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+        files.replace_output(schemas.conform(complete, schemas.TABLES[table], table), self._load_path(table, load))
 
     def _path(self, table: str) -> str:
         return table_path(self.root, table)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from swipewatch.sources import files
-from swipewatch.sources.tables import replace_output, small_table
+from swipewatch.sources.tables import small_table
 
 FOLD_EVERY = 8
 
@@ -31,7 +31,7 @@ class MergedTable:
         rows = rows.select(*self.schema.names)
         if folded:
             rows = rows.union(self._read_batches(rows.sparkSession, folded))
-        replace_output(self.combine(rows), f"{self.path}/batch={batch_id}")
+        files.replace_output(self.combine(rows), f"{self.path}/batch={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table after the latest finished batch."""

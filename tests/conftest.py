@@ -65,7 +65,6 @@ def out_dir(tmp_path):
 def as_if_large(monkeypatch):
     """Make small tables take the routes of large ones: many slices, and salted joins for broadcasts."""
     monkeypatch.setattr(ordering, "UNSLICED_ROWS", 0)
-    monkeypatch.setattr(ordering, "UNSLICED_COUNTS", 0)
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 5)
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookups, "HOT_KEY_SAMPLE", 0.5)

@@ -97,6 +97,15 @@ def test_delivered_files_are_read_directly(spark, delivery):
     assert_same_rows(audit, [("a.csv", 2, 1, 0, 0, 1), ("b.csv", 1, 0, 0, 0, 1)])
 
 
+def test_files_with_other_column_orders_and_line_breaks_are_read_by_header(spark, tmp_path):
+    with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8") as file:
+        rows = [HEADER.split(","), (GOOD | {"street": ' 1 "A" St\nUnit 2', "amt": "3.5"}).values(), ["short"]]
+        csv.writer(file).writerows(reversed(row) for row in rows)
+    (row,) = intake.ingest_transaction_files(spark, str(tmp_path), csv_files="*.csv", by_header=True).collect()
+    assert (row.src_row, row.cc_num, row.street, row.amt) == (1, "000123", ' 1 "A" St\nUnit 2', 3.5)
+    assert intake.feed_file_audit(spark, str(tmp_path), "*.csv", by_header=True).collect() == [("a.csv", 2, 1, 0, 0, 1)]
+
+
 def test_delivered_files_are_streamed_directly(spark, delivery):
     (day,) = stream_feed_ingest(spark, delivery, csv_files="*.csv").collect()
     assert (day.records, day.fraud_count) == (2, 1)

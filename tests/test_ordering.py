@@ -46,7 +46,8 @@ def test_keys_are_found_at_every_position(spark):
 
 def test_a_leading_value_with_a_third_of_the_rows_is_spread_over_slices(spark):
     table = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id) as first", "id")
-    sizes = Counter(row[0] for row in Slices.of(table, ["first", "id"], 0).assign(table).select(SLICE).collect())
+    sliced = Slices.of(table, ["first", "id"], rows=60_000).assign(table)
+    sizes = Counter(row[SLICE] for row in sliced.collect())
     assert max(sizes.values()) < 60_000 / 20
 
 

@@ -8,9 +8,10 @@ import pytest
 
 from swipewatch import rules, schemas
 from swipewatch.operators import card_baselines, star
+from swipewatch.operators.constraints import ForeignKeyError
 from swipewatch.operators.localisation import OutlierBounds, with_amount_features
 from swipewatch.plans import intake, stages
-from swipewatch.sources import files
+from swipewatch.sources.reports import write_figures
 from swipewatch.sources.warehouse import STAR, Warehouse
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, read_rows, report_of, write_rows
 
@@ -113,6 +114,12 @@ def test_star_is_stored_whole_and_its_orphans_are_reported(spark, data_dir, out_
     assert report_of(out_dir, "build_star_schema")["warnings"] == [f"date_key has 0 null and {outside} orphan rows"]
 
 
+def test_a_strict_star_build_stops_at_orphans_even_from_a_csv_stage(spark, tiny_dir, out_dir):
+    stages.stage_file_roundtrip(spark, tiny_dir, out_dir)
+    with pytest.raises(ForeignKeyError, match="date_key has 0 null"):
+        stages.build_star_schema(spark, out_dir, out_dir, strict=True)
+
+
 def test_alert_types_must_be_unique(spark):
     with pytest.raises(ValueError, match="same fraud_type"):
         star.alert_dimension(spark, (*rules.ALERT_TYPES, rules.ALERT_TYPES[0]._replace(alert_key=6)))
@@ -144,15 +151,13 @@ def files_of(out_dir, table):
 
 
 def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(spark, tiny_dir, out_dir, monkeypatch):
-    write_report = files.write_report
-
     def run_until(stopping_stage):
         def write_or_stop(spark, folder, stage, figures):
             if stage == stopping_stage:
                 raise Stop
-            write_report(spark, folder, stage, figures)
+            write_figures(spark, folder, stage, figures)
 
-        monkeypatch.setattr(files, "write_report", write_or_stop)
+        monkeypatch.setattr(stages, "write_figures", write_or_stop)
         return stages.raw_to_report_run(spark, tiny_dir, out_dir)
 
     with pytest.raises(Stop):
