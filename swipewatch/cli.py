@@ -18,6 +18,7 @@ from swipewatch.plans import (
     intake,
     learning,
     model_evaluation,
+    preparation,
     reporting,
     saved_model,
     stages,
@@ -26,7 +27,18 @@ from swipewatch.plans import (
 from swipewatch.session import build_session
 from swipewatch.streaming import jobs as streaming
 
-_MODULES = (intake, stages, warehousing, reporting, data_quality, learning, model_evaluation, saved_model, streaming)
+_MODULES = (
+    intake,
+    stages,
+    warehousing,
+    reporting,
+    data_quality,
+    preparation,
+    learning,
+    model_evaluation,
+    saved_model,
+    streaming,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -16,11 +16,6 @@ from swipewatch.functions.numeric import flag, percent, ratio
 from swipewatch.operators.ordering import running_totals
 
 METRICS = ("pr_auc", "roc_auc", "f2", "precision", "recall")
-CURVE = ("threshold", "precision", "recall", "f2", "alerts")
-
-# The thresholds tried are the multiples of 1/200 from 0.010 to 0.895.
-STEPS_PER_UNIT = 200
-FIRST_STEP, LAST_STEP = 2, 179
 
 
 def confusion_matrix(scores: DataFrame, by: Sequence[str], threshold: float = rules.DECISION_THRESHOLD) -> DataFrame:
@@ -119,7 +114,7 @@ def compare_models(scores: DataFrame, model: str, preferred: Sequence[str]) -> D
     )
 
 
-def _on_grid(counts: DataFrame, by: Sequence[str], index: str, last: int) -> DataFrame:
+def on_grid(counts: DataFrame, by: Sequence[str], index: str, last: int) -> DataFrame:
     """`counts`, with a row of zeros for every `index` from 0 to `last` that a group lacks."""
     values = [name for name in counts.columns if name not in (*by, index)]
     cells = F.map_from_entries(F.collect_list(F.struct(index, F.struct(*values)))).alias("cells")
@@ -128,78 +123,6 @@ def _on_grid(counts: DataFrame, by: Sequence[str], index: str, last: int) -> Dat
     return grid.select(*by, index, *(F.zeroifnull(cell[name]).alias(name) for name in values))
 
 
-def threshold_sweep(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Outcomes, precision, recall, F2 and alerts at every threshold of the grid, from one pass.
-
-    If `scores` has ``amount_cad``, each row also gets its model's ``avg_fraud_amount``.
-    """
-    score = F.col("score").cast("double")
-    nearest = F.rint(score * STEPS_PER_UNIT)
-    highest_passed = nearest - flag(score < nearest / STEPS_PER_UNIT)
-    sums = {"fraud": F.count_if(is_fraud()), "legit": F.count_if(~is_fraud())}
-
-    model = Window.partitionBy(*by)
-    from_top = model.orderBy(F.desc("step"))
-    tp, fp, all_fraud = F.sum("fraud").over(from_top), F.sum("legit").over(from_top), F.sum("fraud").over(model)
-    results = {"tp": tp, "fp": fp, "fn": all_fraud - tp, "alerts": tp + fp}
-    if "amount_cad" in scores.columns:
-        sums["amount"] = F.sum(F.when(is_fraud(), F.col("amount_cad")))
-        results["avg_fraud_amount"] = ratio(F.sum("amount").over(model), all_fraud, 0)
-
-    step = F.greatest(F.least(highest_passed, F.lit(LAST_STEP)), F.lit(0)).cast("int").alias("step")
-    counts = scores.groupBy(*by, step).agg(*(value.alias(name) for name, value in sums.items()))
-    return (
-        _on_grid(counts, by, "step", LAST_STEP)
-        .withColumns(results)
-        .where(F.col("step") >= FIRST_STEP)
-        .select(*by, (F.col("step") / STEPS_PER_UNIT).cast("decimal(4,3)").alias("threshold"), *results)
-        .withColumns(alert_quality())
-    )
-
-
-def choose_thresholds(sweep: DataFrame, by: Sequence[str], default: float = rules.DECISION_THRESHOLD) -> DataFrame:
-    """Two rows of each model's sweep, by ``choice``: the default, and the lowest with the best F2."""
-    row = F.struct(*(name for name in sweep.columns if name not in by))
-    choices = {
-        "default": {"row": F.max(F.when(F.col("threshold") == default, row))},
-        "tuned": {"row": F.max_by(row, F.struct("f2", -F.col("threshold")))},
-    }
-    return sweep.groupBy(*by).agg(labelled_rows("choice", choices)).select(*by, "choice", "row.*")
-
-
-def with_costs(sweep: DataFrame, false_alert_cost: float = rules.FALSE_ALERT_COST_CAD) -> DataFrame:
-    """Price each row of a sweep: a catch saves the mean fraud amount, and a miss costs it."""
-    cost = F.col("fn") * F.col("avg_fraud_amount") + F.col("fp") * false_alert_cost
-    saving = F.col("tp") * F.col("avg_fraud_amount")
-    return sweep.withColumns({"total_cost": cost, "total_saving": saving, "net_benefit": saving - cost})
-
-
-def business_cost(
-    scores: DataFrame, by: Sequence[str], false_alert_cost: float = rules.FALSE_ALERT_COST_CAD
-) -> DataFrame:
-    """What the default and the tuned threshold are worth, and what tuning changes. Needs ``amount_cad``."""
-    priced = with_costs(choose_thresholds(threshold_sweep(scores, by), by), false_alert_cost)
-    default_first = Window.partitionBy(*by).orderBy("choice")
-    return priced.select(
-        *(*by, "choice", "threshold", "tp", "fp", "fn"),
-        *("avg_fraud_amount", "total_cost", "total_saving", "net_benefit"),
-        *(
-            (F.col(name) - F.first(name).over(default_first)).alias(f"{name}_change")
-            for name in ("tp", "fp", "fn", "net_benefit")
-        ),
-    )
-
-
-def net_benefit_curve(
-    scores: DataFrame, by: Sequence[str], false_alert_cost: float = rules.FALSE_ALERT_COST_CAD
-) -> DataFrame:
-    """What every threshold is worth; ``is_best`` marks the lowest that pays most. Needs ``amount_cad``."""
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("net_benefit"), "threshold"))
-    return with_costs(threshold_sweep(scores, by), false_alert_cost).select(
-        *by, "threshold", "alerts", "total_cost", "total_saving", "net_benefit", flag(place == 1).alias("is_best")
-    )
-
-
 def tier_summary(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows, flags and true fraud of each stored model tier, and of all of them as tier ``ALL``."""
     tiers = {tier: F.col("ml_risk_tier") == tier for tier in rules.RISK_TIERS} | {"ALL": F.lit(True)}
@@ -231,7 +154,7 @@ def score_density(scores: DataFrame, by: Sequence[str], bins: int = 60) -> DataF
     index = F.least(F.expr(f"{bins} * (units - low) div span"), F.lit(bins - 1)).cast("int").alias("bin")
     binned = ranged.groupBy(*by, "low", "span", index).agg(F.sum("count").alias("row_count"))
     width = F.col("span") / (bins * unit)
-    return _on_grid(binned, [*by, "low", "span"], "bin", bins - 1).select(
+    return on_grid(binned, [*by, "low", "span"], "bin", bins - 1).select(
         *by,
         "bin",
         ((F.col("low") * bins + F.col("bin") * F.col("span")) / (bins * unit)).alias("bin_start"),

@@ -12,16 +12,10 @@ from pyspark.sql import functions as F
 
 from swipewatch import rules
 from swipewatch.functions.literals import group_of, labelled_rows
-from swipewatch.functions.measures import (
-    ADDITIVE_TYPES,
-    additive_measures,
-    derived_measures,
-    is_fraud,
-    summed_measures,
-)
+from swipewatch.functions.measures import ADDITIVE_TYPES, additive_measures, derived_measures, is_fraud, summed_measures
 from swipewatch.ml.evaluation import metrics
 from swipewatch.operators.model_reports import held_out
-from swipewatch.sources.workspace import checkpointed
+from swipewatch.sources.workspace import checkpointed, scratch_table
 
 SLICERS = ("year", "province_code", "category")
 # The value of a slicer that filters nothing.
@@ -99,7 +93,7 @@ def model_measures(detail: DataFrame, predictions: DataFrame, slicers: Sequence[
     facts = detail.select("trans_num", *slicers, "amount_cad", "fraud_score")
     scored = predictions.join(facts, "trans_num").withColumnRenamed("ml_fraud_prob", "score")
     kept = ("model_version", "ml_risk_tier", "score", "is_test_set", "is_fraud", "amount_cad", "fraud_score")
-    scored = checkpointed(scored.select(*kept, *slicers))
+    scored = scratch_table(scored.select(*kept, *slicers))
 
     tier = F.concat_ws(" / ", "model_version", "ml_risk_tier").alias("item")
     tiers = scored.groupBy(F.lit("model_tiers").alias("visual"), tier, *slicers).agg(*additive_measures())

@@ -1,20 +1,13 @@
-"""Profiles and audits of transaction tables. Each returns a few rows, however large its table."""
+"""Profiles of a table's columns. Each returns a few rows, however large its table."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch import rules
-from swipewatch.functions.dates import age
 from swipewatch.functions.literals import labelled_rows, place_in
 from swipewatch.functions.measures import is_fraud, total
-from swipewatch.functions.numeric import bin_label, flag, percent, whole_ratio
-from swipewatch.functions.risk import is_mapped_category
-from swipewatch.operators.quantiles import describe
+from swipewatch.functions.numeric import percent, whole_ratio
 
 # A sketch keeps 2**14 hashes: it is exact up to that many values and off by about 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -109,165 +102,18 @@ def column_audit(df: DataFrame, order: str) -> DataFrame:
     return null_counts(df).withColumn("first_value", value)
 
 
-def _cells(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+def as_cells(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """One row per input row and ``column_name``, with its ``value`` as text and the `kept` columns."""
     values = {name: {"value": F.col(name).cast("string")} for name in columns}
     return df.select(*kept, labelled_rows("column_name", values))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, share of all rows and frequency rank of each non-null value of categorical `columns`."""
-    counts = _cells(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    counts = as_cells(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
     column = Window.partitionBy("column_name")
     return (
         counts.withColumn("pct_of_rows", percent(F.col("row_count"), F.sum("row_count").over(column)))
         .where(F.col("value").isNotNull())
         .withColumn("value_rank", F.row_number().over(column.orderBy(F.desc("row_count"), "value")))
     )
-
-
-def label_crosstabs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Legitimate and fraud rows, and the fraud rate, for each non-null value of `columns`."""
-    fraud = F.count_if(is_fraud())
-    return (
-        _cells(df, columns, "is_fraud")
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(
-            F.count_if(~is_fraud()).alias("legit_count"),
-            fraud.alias("fraud_count"),
-            F.count("*").alias("total"),
-            percent(fraud, F.count("*")).alias("fraud_rate_pct"),
-        )
-    )
-
-
-def fraud_tiers_by(features: DataFrame, column: str) -> DataFrame:
-    """For each non-null value of `column`, how many of its frauds each rule tier holds."""
-    tiers = {tier: F.count_if(F.col("risk_tier") == tier) for tier in rules.RISK_TIERS}
-    tiers[rules.UNKNOWN_TIER] = F.count("*") - reduce(add, tiers.values())
-    frauds = features.where(is_fraud() & F.col(column).isNotNull())
-    return frauds.groupBy(column).agg(*(count.alias(f"{tier.lower()}_count") for tier, count in tiers.items()))
-
-
-def category_coverage(transactions: DataFrame) -> DataFrame:
-    """Each category's rows, fraud and first merchant, and whether a fraud-type rule knows it."""
-    # Per merchant first: numeric aggregates are hashed, while picking a text would sort every row.
-    merchants = (
-        transactions.where(F.col("category").isNotNull())
-        .groupBy("category", "merchant_ca")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_fraud()).alias("fraud_count"),
-            F.min("transaction_id").alias("first_id"),
-        )
-    )
-    return merchants.groupBy("category").agg(
-        flag(is_mapped_category(F.col("category"))).alias("is_mapped"),
-        F.sum("row_count").alias("row_count"),
-        F.sum("fraud_count").alias("fraud_count"),
-        F.min_by("merchant_ca", "first_id").alias("first_merchant"),
-    )
-
-
-def age_audit(transactions: DataFrame, as_of: date = rules.AGE_AS_OF) -> DataFrame:
-    """One row: the range and mean of ages, and how many are implausible or cannot be read."""
-    years = F.col("age")
-    return transactions.select(age(F.col("dob"), as_of).alias("age")).agg(
-        F.count("*").alias("row_count"),
-        F.min(years).alias("min_age"),
-        F.max(years).alias("max_age"),
-        F.avg(years).alias("mean_age"),
-        F.count_if(years < rules.YOUNGEST_PLAUSIBLE_AGE).alias("under_18"),
-        F.count_if(years > rules.OLDEST_PLAUSIBLE_AGE).alias("over_100"),
-        F.count_if(years.isNull()).alias("unreadable"),
-    )
-
-
-def fraud_type_by_category(features: DataFrame) -> DataFrame:
-    """Frauds per stored fraud type and category, most first, with the type's share of all fraud."""
-    frauds = features.where(is_fraud())
-    pairs = frauds.groupBy("fraud_type", "category").agg(F.count("*").alias("fraud_count"))
-    of_type = F.sum("fraud_count").over(Window.partitionBy("fraud_type"))
-    return (
-        pairs.withColumn("type_pct_of_fraud", percent(of_type, pairs.agg(F.sum("fraud_count")).scalar()))
-        .where(F.col("category").isNotNull())
-        .orderBy(F.desc("fraud_count"), "fraud_type", "category")
-    )
-
-
-def label_consistency(features: DataFrame) -> DataFrame:
-    """For each rule that ties stored columns together, its violations and the first of them."""
-    violations = {
-        "legit_with_fraud_type": ~is_fraud() & ~F.col("fraud_type").eqNullSafe(rules.NO_FRAUD),
-        "unknown_tier": F.col("risk_tier") == rules.UNKNOWN_TIER,
-    }
-    rows = {
-        rule: {
-            "violations": F.count_if(broken),
-            "first_transaction_id": F.min(F.when(broken, F.col("transaction_id"))),
-        }
-        for rule, broken in violations.items()
-    }
-    return features.select(labelled_rows("rule", rows))
-
-
-def class_separation(features: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """How far each measure tells fraud from legitimate rows: means, medians and correlation.
-
-    Against a 0/1 label, Pearson's correlation follows from the two classes' own statistics.
-    """
-    values = {name: {"value": F.col(name).cast("double")} for name in measures}
-    classes = describe(features.select("is_fraud", labelled_rows("measure", values)), ["measure", "is_fraud"], "value")
-
-    def separation(measure: str) -> dict[str, Column]:
-        def of_class(label: int, statistic: Column | str) -> Column:
-            chosen = (F.col("measure") == measure) & (F.col("is_fraud") == label)
-            return F.max(F.when(chosen, F.col(statistic)))
-
-        legit, fraud = (of_class(label, "value_count").cast("double") for label in (0, 1))
-        difference = of_class(1, "mean") - of_class(0, "mean")
-        between = difference * F.sqrt(F.try_divide(legit * fraud, legit + fraud))
-        correlation = F.try_divide(between, F.sqrt(between**2 + of_class(0, "squares") + of_class(1, "squares")))
-        return {
-            "legit_mean": of_class(0, "mean"),
-            "fraud_mean": of_class(1, "mean"),
-            "legit_median": of_class(0, "median"),
-            "fraud_median": of_class(1, "median"),
-            "mean_difference": difference,
-            "correlation": correlation,
-            "is_correlated": flag(correlation > rules.MIN_SCORE_CORRELATION),
-        }
-
-    classes = classes.withColumn("squares", F.zeroifnull(F.col("std") ** 2 * (F.col("value_count") - 1)))
-    return classes.select(labelled_rows("measure", {name: separation(name) for name in measures}))
-
-
-def histogram(features: DataFrame, column: str, bins: rules.Bins) -> DataFrame:
-    """Rows, share of all rows and fraud in every bin of `column`, empty bins included."""
-    binned = features.select("is_fraud", bin_label(F.col(column), bins).alias("label"))
-    rows = {}
-    for label in bins.labels:
-        inside = F.col("label") == label
-        rows[label] = {
-            "row_count": F.count_if(inside),
-            "pct_of_rows": percent(F.count_if(inside), F.count("*")),
-            "fraud_count": F.count_if(inside & is_fraud()),
-        }
-    return binned.select(labelled_rows("bin", rows))
-
-
-def tier_capture(features: DataFrame) -> DataFrame:
-    """For each rule tier, the fraud that it captures and the rows to review per fraud found."""
-    rows = {}
-    for tier in rules.RISK_TIERS:
-        inside = F.col("risk_tier") == tier
-        count, fraud = F.count_if(inside), F.count_if(inside & is_fraud())
-        rows[tier] = {
-            "row_count": count,
-            "fraud_count": fraud,
-            "pct_of_rows": percent(count, F.count("*"), 0),
-            "pct_of_all_fraud": percent(fraud, F.count_if(is_fraud()), 0),
-            "fraud_rate_pct": percent(fraud, count, 0),
-            "review_ratio": whole_ratio(count, fraud),
-        }
-    return features.select(labelled_rows("risk_tier", rows))

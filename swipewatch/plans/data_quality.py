@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from swipewatch import rules
 from swipewatch.functions.measures import is_fraud
 from swipewatch.functions.risk import to_cad
-from swipewatch.operators import localisation, profiling, quantiles, risk_features
+from swipewatch.operators import feature_checks, localisation, profiling, quantiles, risk_features
 from swipewatch.operators.cleaning import first_per_key
 from swipewatch.session import run_together
 from swipewatch.sources.feed import read_raw_transactions
 from swipewatch.sources.reports import export_report
 from swipewatch.sources.tables import read_table
-from swipewatch.sources.workspace import checkpointed, output_dir
+from swipewatch.sources.workspace import output_dir, scratch_table
 
 ZSCORE_BINS = rules.Bins((-3.01, -1, 0, 1, 2, 3.01), ("< -1", "-1 to 0", "0 to 1", "1 to 2", "2 to 3"), True)
 SCORE_BINS = rules.Bins(tuple(range(0, 101, 10)), tuple(f"{low}-{low + 10}" for low in range(0, 100, 10)), True)
@@ -70,7 +70,7 @@ def amount_outlier_summary(spark: SparkSession, data_dir: str, rate: float = rul
     raw = read_raw_transactions(spark, data_dir)
     amounts = raw.select("trans_num", "src_row", "is_fraud", to_cad(raw.amt, rate).alias("amount_cad"))
     kept = first_per_key(amounts, "trans_num", "src_row").select("is_fraud", "amount_cad")
-    return localisation.outlier_summary(checkpointed(kept))
+    return localisation.outlier_summary(scratch_table(kept))
 
 
 def column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,47 +113,47 @@ def describe_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the fraud rate of amount outliers, of each age group and of each rule tier."""
-    return profiling.label_crosstabs(_features(spark, data_dir), ["is_amount_outlier", "age_group", "risk_tier"])
+    return feature_checks.label_crosstabs(_features(spark, data_dir), ["is_amount_outlier", "age_group", "risk_tier"])
 
 
 def fraud_tiers_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the rule tiers catch the fraud of every age group alike."""
-    return profiling.fraud_tiers_by(_features(spark, data_dir), "age_group")
+    return feature_checks.fraud_tiers_by(_features(spark, data_dir), "age_group")
 
 
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the categories that no fraud-type rule knows, with an example merchant for each category."""
-    return profiling.category_coverage(_localised(spark, data_dir))
+    return feature_checks.category_coverage(_localised(spark, data_dir))
 
 
 def age_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the birth dates that are unreadable or give an implausible age."""
-    return profiling.age_audit(_localised(spark, data_dir))
+    return feature_checks.age_audit(_localised(spark, data_dir))
 
 
 def fraud_type_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which categories make up each fraud type."""
-    return profiling.fraud_type_by_category(_features(spark, data_dir))
+    return feature_checks.fraud_type_by_category(_features(spark, data_dir))
 
 
 def label_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count legitimate rows that carry a fraud type, and rows whose score fits no tier."""
-    return profiling.label_consistency(_features(spark, data_dir))
+    return feature_checks.label_consistency(_features(spark, data_dir))
 
 
 def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that fraud has higher z-scores and rule scores than legitimate spending."""
-    return profiling.class_separation(_features(spark, data_dir), ["amount_zscore", "fraud_score"])
+    return feature_checks.class_separation(_features(spark, data_dir), ["amount_zscore", "fraud_score"])
 
 
 def zscore_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count transactions by how unusual their amount is for the card."""
-    return profiling.histogram(_features(spark, data_dir), "amount_zscore", ZSCORE_BINS).drop("fraud_count")
+    return feature_checks.histogram(_features(spark, data_dir), "amount_zscore", ZSCORE_BINS).drop("fraud_count")
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count transactions and fraud for every ten points of the rule score."""
-    return profiling.histogram(_features(spark, data_dir), "fraud_score", SCORE_BINS)
+    return feature_checks.histogram(_features(spark, data_dir), "fraud_score", SCORE_BINS)
 
 
 def score_component_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,4 +163,4 @@ def score_component_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the fraud that each rule tier captures against the work of reviewing the tier."""
-    return profiling.tier_capture(_features(spark, data_dir))
+    return feature_checks.tier_capture(_features(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch import rules
-from swipewatch.ml import evaluation
+from swipewatch.ml import evaluation, thresholds
 from swipewatch.operators.model_reports import held_out
 from swipewatch.sources.reports import export_report
 from swipewatch.sources.tables import read_table
@@ -51,29 +51,29 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def threshold_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Try each version at every threshold of the grid, and write the curves as CSV."""
-    sweep = evaluation.threshold_sweep(_test_scores(spark, data_dir), [VERSION]).select(VERSION, *evaluation.CURVE)
+    sweep = thresholds.threshold_sweep(_test_scores(spark, data_dir), [VERSION]).select(VERSION, *thresholds.CURVE)
     path = f"{output_dir(spark, out_dir, 'sweep')}/threshold_curve.csv"
     return export_report(sweep.sortWithinPartitions(VERSION, "threshold"), path)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each version at the threshold with its best F2, beside the default threshold."""
-    sweep = evaluation.threshold_sweep(_test_scores(spark, data_dir), [VERSION])
-    return evaluation.choose_thresholds(sweep, [VERSION]).select(VERSION, "choice", *evaluation.CURVE)
+    sweep = thresholds.threshold_sweep(_test_scores(spark, data_dir), [VERSION])
+    return thresholds.choose_thresholds(sweep, [VERSION]).select(VERSION, "choice", *thresholds.CURVE)
 
 
 def business_cost(
     spark: SparkSession, data_dir: str, false_alert_cost: float = rules.FALSE_ALERT_COST_CAD
 ) -> DataFrame:
     """Price each version at the default and the tuned threshold, to see whether tuning pays."""
-    return evaluation.business_cost(_test_scores_with_amounts(spark, data_dir), [VERSION], false_alert_cost)
+    return thresholds.business_cost(_test_scores_with_amounts(spark, data_dir), [VERSION], false_alert_cost)
 
 
 def net_benefit_curve(
     spark: SparkSession, data_dir: str, false_alert_cost: float = rules.FALSE_ALERT_COST_CAD
 ) -> DataFrame:
     """Price each version at every threshold of the grid, and mark the one that pays best."""
-    return evaluation.net_benefit_curve(_test_scores_with_amounts(spark, data_dir), [VERSION], false_alert_cost)
+    return thresholds.net_benefit_curve(_test_scores_with_amounts(spark, data_dir), [VERSION], false_alert_cost)
 
 
 def scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from swipewatch import rules, schemas
 from swipewatch.functions.measures import is_fraud
 from swipewatch.functions.numeric import correlation
 from swipewatch.functions.risk import is_mapped_category
-from swipewatch.operators import card_baselines, fraud_reports, loading, profiling, star
+from swipewatch.operators import card_baselines, feature_checks, fraud_reports, loading, profiling, star
 from swipewatch.operators.constraints import check_keys
 from swipewatch.operators.localisation import localise
 from swipewatch.operators.reconciliation import reconcile
@@ -70,7 +70,7 @@ def engineer_risk_features(
     stage, ages = run_together(
         spark,
         lambda: write_table(with_risk_features(localised, point_in_time=point_in_time), path),
-        lambda: profiling.age_audit(localised).select("under_18", "over_100").first(),
+        lambda: feature_checks.age_audit(localised).select("under_18", "over_100").first(),
     )
     checks = stage.agg(
         F.count("*").alias("rows"),

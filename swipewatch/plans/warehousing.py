@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swipewatch import rules, schemas
 from swipewatch.functions.numeric import flag
-from swipewatch.operators import constraints, loading, star
+from swipewatch.operators import constraints, loading, publishing, star
 from swipewatch.operators.reconciliation import count_differing_rows
 from swipewatch.session import run_together
 from swipewatch.sources import csv_files
@@ -162,7 +162,7 @@ def publish_predictions(spark: SparkSession, data_dir: str, out_dir: str | None
     fact = warehouse.read(FACT) if warehouse.has(FACT) else read_table(spark, data_dir, FACT)
     has_earlier = has_table(spark, data_dir, PREDICTIONS)
     warehouse.create_predictions(read_table(spark, data_dir, PREDICTIONS) if has_earlier else None)
-    versions = loading.publish_scores(warehouse, scores, fact, f"{out_dir}/quarantine/score_batch")
+    versions = publishing.publish_scores(warehouse, scores, fact, f"{out_dir}/quarantine/score_batch")
     write_figures(spark, out_dir, "publish_predictions", {"rows_per_version": versions})
     return warehouse.predictions().select(
         "trans_num", "model_version", "is_fraud", "ml_fraud_prob", "ml_fraud_flag", "ml_risk_tier", "is_test_set"

@@ -41,11 +41,11 @@ def output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute `df` once, for a result that is read several times and mostly whole."""
+    """Compute `df` once and cut its lineage. Rows keep their partition and their order."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Compute `df` once into Parquet, for a wide result whose readers each need a few columns."""
+    """Compute `df` once into Parquet, for a result as long as its input that is read again in parts."""
     return write_table(df, output_dir(df.sparkSession, None, "scratch"))

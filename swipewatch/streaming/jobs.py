@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch import rules, schemas
-from swipewatch.functions.measures import (
-    ADDITIVE_TYPES,
-    additive_measures,
-    derived_measures,
-    is_fraud,
-    summed_measures,
-)
+from swipewatch.functions.measures import ADDITIVE_TYPES, additive_measures, derived_measures, is_fraud, summed_measures
 from swipewatch.functions.risk import model_decision, to_cad
 from swipewatch.functions.substitutes import card_hash
 from swipewatch.ml.models import FraudModel

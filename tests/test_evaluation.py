@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.ml import evaluation
+from swipewatch.ml import evaluation, thresholds
 from swipewatch.ml.early_stopping import stopping_curve
 from swipewatch.schemas import DOUBLE, INT, schema_of
 from swipewatch.sources.tables import small_table
@@ -41,21 +41,21 @@ def test_f2_and_net_benefit_of_a_large_confusion_matrix(spark, tp, fp, fn, tn, f
     )
     assert evaluation.confusion_matrix(rows, ["model"]).first() == ("m", tn, fp, fn, tp)
     assert evaluation.metrics(rows, ["model"]).first().f2 == pytest.approx(f2, abs=5e-5)
-    default = evaluation.business_cost(rows, ["model"]).where("choice = 'default'").first()
+    default = thresholds.business_cost(rows, ["model"]).where("choice = 'default'").first()
     assert default.net_benefit == pytest.approx(net_benefit, abs=0.005)
 
 
 def test_a_score_exactly_on_a_threshold_is_flagged_there(spark):
     scores = [step / 200 for step in range(201)]
-    sweep = evaluation.threshold_sweep(scored(spark, [0] * 201, scores), ["model"])
+    sweep = thresholds.threshold_sweep(scored(spark, [0] * 201, scores), ["model"])
     assert dict(sweep.select("threshold", "alerts").collect()) == {
         Decimal(step) / 200: 201 - step for step in range(2, 180)
     }
 
 
 def test_the_lowest_of_equally_good_thresholds_is_chosen(spark):
-    sweep = evaluation.threshold_sweep(scored(spark, [0, 1], [0.2, 0.7]), ["model"])
-    chosen = evaluation.choose_thresholds(sweep, ["model"]).select("choice", "threshold")
+    sweep = thresholds.threshold_sweep(scored(spark, [0, 1], [0.2, 0.7]), ["model"])
+    chosen = thresholds.choose_thresholds(sweep, ["model"]).select("choice", "threshold")
     assert dict(chosen.collect()) == {"default": Decimal("0.5"), "tuned": Decimal("0.205")}
 
 

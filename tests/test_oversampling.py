@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from swipewatch.ml.features import CONTINUOUS_FEATURES, FEATURES
 from swipewatch.ml.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from swipewatch.ml.oversampling import synthetic_count
-from swipewatch.plans import learning
+from swipewatch.plans import preparation
 from swipewatch.schemas import DOUBLE, LONG, schema_of
 from swipewatch.sources.tables import small_table
 from tests import brute_force
@@ -70,7 +70,7 @@ def training_frauds(folder):
 def test_synthetic_frauds_lie_between_true_neighbours(spark, awkward_dir, out_dir):
     names, vectors, legit = training_frauds(awkward_dir)
     neighbours = [[place for place, _ in others] for others in brute_force.nearest(vectors, 5)]
-    synthetic = sorted(learning.oversample_fraud(spark, awkward_dir, out_dir).collect())
+    synthetic = sorted(preparation.oversample_fraud(spark, awkward_dir, out_dir).collect())
     assert [row.synthetic_id for row in synthetic] == list(range(1, legit * 3 // 10 - len(names) + 1))
     assert report_of(out_dir, "oversample_fraud")["after"] == {"legit": legit, "fraud": legit * 3 // 10}
 
@@ -82,13 +82,13 @@ def test_synthetic_frauds_lie_between_true_neighbours(spark, awkward_dir, out_di
         assert 0 <= row.gap < 1
         assert row.features == list(np.where(np.isin(FEATURES, CONTINUOUS_FEATURES), between, np.trunc(between)))
     assert ranks == pytest.approx(dict.fromkeys(range(5), len(synthetic) / 5), rel=0.25)
-    assert synthetic == sorted(learning.oversample_fraud(spark, awkward_dir).collect())
+    assert synthetic == sorted(preparation.oversample_fraud(spark, awkward_dir).collect())
 
 
 def test_approximate_neighbours_of_the_training_frauds(spark, data_root):
     names, vectors, _ = training_frauds(data_root / "sf0.1")
     fifth = [others[-1][1] for others in brute_force.nearest(vectors, 5)]
-    found = learning.approx_fraud_neighbours(spark, str(data_root / "sf0.1")).collect()
+    found = preparation.approx_fraud_neighbours(spark, str(data_root / "sf0.1")).collect()
     assert Counter(row.trans_num for row in found) == dict.fromkeys(names, 5)
     close = []
     for row in found:
@@ -105,4 +105,4 @@ def test_few_frauds(spark, tmp_path, frauds, added):
         | {"is_fraud": int(number < frauds), "amount_cad": float(number)}
         for number in range(50)
     ]
-    assert learning.oversample_fraud(spark, write_rows(tmp_path, "feature_transactions", rows)).count() == added
+    assert preparation.oversample_fraud(spark, write_rows(tmp_path, "feature_transactions", rows)).count() == added

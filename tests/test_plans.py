@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.plans import data_quality, intake, learning, reporting, saved_model, stages
+from swipewatch.plans import data_quality, intake, preparation, reporting, saved_model, stages
 from tests.helpers import plan_of, session_settings
 
 NO_HELP_FROM_SPARK = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -35,7 +35,9 @@ def test_filters_reach_the_scan(spark, tiny_dir, job, pushed):
     assert pushed in plan_of(job(spark, tiny_dir))
 
 
-@pytest.mark.parametrize("job", [intake.mask_coordinates, intake.customer_merchant_distance, learning.encode_features])
+@pytest.mark.parametrize(
+    "job", [intake.mask_coordinates, intake.customer_merchant_distance, preparation.encode_features]
+)
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, tiny_dir, job):
     assert not re.search("Exchange|EvalPython", plan_of(job(spark, tiny_dir)))
 
@@ -46,7 +48,7 @@ def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, tiny_dir, job)
         intake.clean_transactions,
         stages.card_amount_zscore,
         stages.card_zscore_point_in_time,
-        learning.chronological_split,
+        preparation.chronological_split,
         reporting.transaction_drill_through,
     ],
 )

@@ -14,7 +14,7 @@ from swipewatch.ml.features import FEATURES, Encoders
 from swipewatch.ml.models import FraudModel
 from swipewatch.ml.split import TimeSplit
 from swipewatch.ml.training import ForestSettings, TrainingData
-from swipewatch.plans import learning
+from swipewatch.plans import learning, preparation
 from swipewatch.sources.tables import read_table
 from swipewatch.streaming.jobs import stream_model_alerts
 from tests import brute_force
@@ -56,7 +56,7 @@ def test_cuts_fall_between_rows_of_the_same_time(spark, count, sizes):
 
 def test_features_with_many_values_are_encoded_by_a_join(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(features, "MAX_INLINE_VALUES", 14)
-    assert_matches_sql(learning.encode_features(spark, awkward_dir), "encode_features", awkward_dir)
+    assert_matches_sql(preparation.encode_features(spark, awkward_dir), "encode_features", awkward_dir)
 
 
 def test_saved_encoders_keep_their_codes_and_mark_unseen_values(spark, out_dir):
