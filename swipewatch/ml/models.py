@@ -76,17 +76,17 @@ class FraudModel:
         about = files.read_json(spark, f"{path}/model.json")
         if about is None:
             raise FileNotFoundError(f"no completely saved model in {path}")
-        classifier = _FORMATS[about["format"]].load(spark, f"{path}/classifier")
+        classifier = _FORMATS[about["format"]].load(spark, f"{path}/{about['format']}")
         return cls(about["name"], Encoders.load(spark, f"{path}/encoders"), classifier)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store classifier and encoders in the folder `path`, and last a file that describes them."""
+        (stored_as,) = (name for name, kind in _FORMATS.items() if isinstance(self.classifier, kind))
         run_together(
             spark,
-            lambda: self.classifier.save(spark, f"{path}/classifier"),
+            lambda: self.classifier.save(spark, f"{path}/{stored_as}"),
             lambda: self.encoders.save(f"{path}/encoders"),
         )
-        (stored_as,) = (name for name, kind in _FORMATS.items() if isinstance(self.classifier, kind))
         files.write_json(spark, f"{path}/model.json", {"name": self.name, "format": stored_as, "features": FEATURES})
 
     def with_probability(self, transactions: DataFrame) -> DataFrame:

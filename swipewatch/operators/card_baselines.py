@@ -3,9 +3,10 @@
 A window over the card would sort a busy card's whole history in one task, so none is used here.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipewatch.functions.numeric import flag
 from swipewatch.functions.risk import amount_zscore
 from swipewatch.operators.lookups import SALTS, lookup_join
 from swipewatch.operators.ordering import SLICE, Slices
@@ -56,28 +57,29 @@ def with_prior_zscore(transactions: DataFrame) -> DataFrame:
     from a window, merged with a summary of its card's earlier slices. Rows are shuffled once.
     """
     slices = Slices.of(transactions, [CARD, TIME], transactions.count())
-    sliced = slices.assign(transactions)
-    # Rows of an odd slice share one instant and cannot see each other, so they may be parted freely.
+    # The rows at a bound get an odd slice of their own. They share one instant and cannot see each
+    # other, so they may be parted freely, however many they are.
+    sliced = slices.assign(transactions).withColumn(SLICE, 2 * F.col(SLICE) - flag(slices.is_bound()))
     salt = F.when(F.col(SLICE) % 2 == 1, F.pmod(F.hash("transaction_id"), F.lit(SALTS)))
-    microseconds = F.expr(f"cast({TIME} - timestamp_ntz'1970-01-01' as decimal(20,6)) * 1000000").cast("long")
     earlier = (
-        Window.partitionBy(CARD, SLICE, "_salt").orderBy("_instant").rangeBetween(Window.unboundedPreceding, -1)
+        f"over (partition by {CARD}, {SLICE}, _salt order by {TIME}"
+        " range between unbounded preceding and interval 1 microsecond preceding)"
     )
     history = (
-        sliced.withColumns({"_salt": salt, "_instant": microseconds})
+        sliced.withColumn("_salt", salt)
         .withColumn("_near", _moments(earlier))
         .join(F.broadcast(_earlier_slices(sliced, slices)), [CARD, SLICE], "left")
     )
     count, mean, deviation = _merged_statistics(F.col("_near"), F.col("_far"))
     history = history.withColumns({"prior_amounts": count, "prior_mean": mean, "prior_std": deviation})
     score = amount_zscore(F.col(AMOUNT), F.col("prior_mean"), F.col("prior_std"))
-    return history.withColumn("amount_zscore", score).drop(SLICE, "_salt", "_instant", "_near", "_far")
+    return history.withColumn("amount_zscore", score).drop(SLICE, "_salt", "_near", "_far")
 
 
-def _moments(window: WindowSpec | None = None) -> Column:
-    aggregates = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
-    fields = {name: aggregate(AMOUNT) for name, aggregate in aggregates.items()}
-    return F.struct(*((field.over(window) if window else field).alias(name) for name, field in fields.items()))
+def _moments(window: str = "") -> Column:
+    """Aggregate: what two sets of amounts need to be merged, over a group or the given SQL `window`."""
+    aggregates = {"count": "count", "mean": "avg", "variance": "var_pop", "low": "min", "high": "max"}
+    return F.struct(*(F.expr(f"{function}({AMOUNT}) {window}").alias(name) for name, function in aggregates.items()))
 
 
 def _earlier_slices(sliced: DataFrame, slices: Slices) -> DataFrame:
@@ -85,8 +87,8 @@ def _earlier_slices(sliced: DataFrame, slices: Slices) -> DataFrame:
 
     Only a card that appears in a bound can span slices, so this has at most three rows per bound.
     """
-    spanning = sliced.sparkSession.range(1, numPartitions=1).select(F.inline(slices.bounds)).select(CARD)
-    parts = sliced.join(F.broadcast(spanning), CARD, "left_semi").groupBy(CARD, SLICE)
+    bounds = sliced.sparkSession.range(1, numPartitions=1).select(F.inline(slices.literal(slices.bounds)))
+    parts = sliced.join(F.broadcast(bounds.select(CARD)), CARD, "left_semi").groupBy(CARD, SLICE)
     parts = parts.agg(_moments().alias("moments")).select(CARD, SLICE, "moments.*")
     in_order = Window.partitionBy(CARD).orderBy(SLICE)
     # Measuring from the card's first mean keeps the sums of squares free of cancellation.

@@ -14,60 +14,73 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from swipewatch.functions.literals import array_literal
+from swipewatch.operators.lookups import lookup_join
 from swipewatch.rules import SEED
 from swipewatch.sources.workspace import checkpointed
 
 SLICE = "_slice"
+_TASK = "_task"
 
 # Up to this many rows, one task sorts them sooner than bounds could be chosen.
 UNSLICED_ROWS = 25_000
 MIN_SLICE_ROWS = 2_000
-MAX_SLICE_ROWS = 50_000_000
 SLICES_PER_PARTITION = 8
+# Together these bound the sample that is collected, and the constants in the plan.
+MAX_SLICES = 2**15
 SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Bounds that cut the ascending order of some columns into ranges of similar size."""
+    """Bounds, as JSON, that cut the ascending order of some columns into ranges of similar size."""
 
-    order: Sequence[str]
-    bounds: Column
-    bound_count: int
+    key: T.StructType
+    bounds: Sequence[str]
 
     @classmethod
     def of(cls, df: DataFrame, order: Sequence[str], rows: int) -> "Slices":
         """Choose bounds for the `rows` rows of `df`, from a few sampled keys per slice."""
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(ceil(rows / MIN_SLICE_ROWS), SLICES_PER_PARTITION * partitions)
-        wanted = max(wanted, ceil(rows / MAX_SLICE_ROWS))
-        keys, bounds = df.select(*order), []
-        if rows > UNSLICED_ROWS:
-            size = wanted * SAMPLES_PER_SLICE
-            sample = keys.sample(min(1.0, size / rows), SEED).orderBy(*order).limit(2 * size)
-            drawn = [key for (key,) in sample.select(_as_json(order)).collect()]
-            step = max(1, len(drawn) // wanted)
-            bounds = list(dict.fromkeys(drawn[step::step]))
-        literal = F.from_json(F.lit(f"[{','.join(bounds)}]"), f"array<{keys.schema.simpleString()}>")
-        return cls(order, literal, len(bounds))
+        keys = df.select(*order)
+        if rows <= UNSLICED_ROWS:
+            return cls(keys.schema, [])
+        wanted = min(ceil(rows / MIN_SLICE_ROWS), SLICES_PER_PARTITION * _shuffle_partitions(df), MAX_SLICES)
+        sample = keys.sample(min(1.0, wanted * SAMPLES_PER_SLICE / rows), SEED)
+        drawn = [key for (key,) in sample.repartition(1).sortWithinPartitions(*order).select(_as_json(order)).collect()]
+        step = max(1, ceil(len(drawn) / wanted))
+        return cls(keys.schema, list(dict.fromkeys(drawn[step::step])))
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add `SLICE`, which rises with the order.
-
-        Rows equal to a bound get an odd slice of their own, and rows between bounds an even one.
-        A key that fills more than a slice is all but certain to be a bound, and so is set apart.
-        """
-        key, passed, number = F.struct(*self.order), F.lit(0), F.lit(0)
+        """Add `SLICE`: how many of the bounds the row's key has reached."""
+        key, passed = F.struct(*self.key.names), F.lit(0)
         # A binary search with one projection per step, which Spark compiles however many bounds there are.
-        for step in (2**power for power in reversed(range(self.bound_count.bit_length()))):
-            reached = F.get(self.bounds, passed + (step - 1)) <= key
-            df, passed = df.withColumn(SLICE, passed + F.when(reached, step).otherwise(0)), F.col(SLICE)
-        if self.bound_count:
-            number = 2 * passed - F.get(self.bounds, passed - 1).eqNullSafe(key).cast("int")
+        for power in reversed(range(len(self.bounds).bit_length())):
+            step = 2**power
+            bound = F.get(self.literal(self.bounds[step - 1 :: 2 * step]), F.shiftright(passed, power + 1))
+            df, passed = df.withColumn(SLICE, passed + F.when(bound <= key, step).otherwise(0)), F.col(SLICE)
         # Behind a generator, a filter on the slice is not pushed down into an inlined copy of every step.
-        return df.withColumn(SLICE, F.explode_outer(F.array(number)))
+        return df.withColumn(SLICE, F.explode_outer(F.array(passed)))
+
+    def is_bound(self) -> Column:
+        """Whether the row's key opens its slice. A key with more rows than a slice all but surely does."""
+        return F.get(self.literal(self.bounds), F.col(SLICE) - 1).eqNullSafe(F.struct(*self.key.names))
+
+    def deal(self, sliced: DataFrame) -> DataFrame:
+        """Give every task an equal run of slices; by hash, some would get several times their share."""
+        slices = len(self.bounds) + 1
+        tasks = min(slices, _shuffle_partitions(sliced))
+        dealt = sliced.withColumn(_TASK, (F.col(SLICE) * (tasks / slices)).cast("int"))
+        return dealt.repartitionById(tasks, _TASK) if self.bounds else dealt
+
+    def literal(self, bounds: Sequence[str]) -> Column:
+        """Some of the bounds as a constant array of keys."""
+        return F.from_json(F.lit(f"[{','.join(bounds)}]"), f"array<{self.key.simpleString()}>")
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _as_json(columns: Sequence[str]) -> Column:
@@ -87,8 +100,8 @@ class RowOrder:
         """Measure `df`. This scans its order columns up to three times, so pass a stored table."""
         rows = df.count()
         slices = Slices.of(df, order, rows)
-        sizes = dict(slices.assign(df).groupBy(SLICE).count().collect()) if slices.bound_count else {}
-        starts = accumulate((sizes.get(number, 0) for number in range(2 * slices.bound_count)), initial=0)
+        sizes = dict(slices.assign(df).groupBy(SLICE).count().collect()) if slices.bounds else {}
+        starts = accumulate((sizes.get(number, 0) for number in range(len(slices.bounds))), initial=0)
         return cls(slices, list(starts), rows)
 
     def number(self, df: DataFrame, name: str, first: int = 0) -> DataFrame:
@@ -98,14 +111,14 @@ class RowOrder:
     def keys_at(self, df: DataFrame, positions: Sequence[int]) -> dict[int, Row]:
         """The order columns at a few positions from 0. Only the slices that hold them are sorted."""
         holders = [bisect_right(self.starts, position) - 1 for position in positions]
-        nearby = self.slices.assign(df.select(*self.slices.order)).where(F.col(SLICE).isin(holders))
+        nearby = self.slices.assign(df.select(*self.slices.key.names)).where(F.col(SLICE).isin(holders))
         found = self._number_sliced(nearby, "position", 0).where(F.col("position").isin(*positions))
-        return dict(found.select("position", F.struct(*self.slices.order)).collect())
+        return dict(found.select("position", F.struct(*self.slices.key.names)).collect())
 
     def _number_sliced(self, sliced: DataFrame, name: str, first: int) -> DataFrame:
-        within = F.row_number().over(Window.partitionBy(SLICE).orderBy(*self.slices.order))
+        within = F.row_number().over(Window.partitionBy(_TASK, SLICE).orderBy(*self.slices.key.names))
         start = F.get(array_literal(self.starts, "bigint"), F.col(SLICE))
-        return sliced.withColumn(name, start + within + (first - 1)).drop(SLICE)
+        return self.slices.deal(sliced).withColumn(name, start + within + (first - 1)).drop(_TASK, SLICE)
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
@@ -122,23 +135,31 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, columns: Se
     stored = checkpointed(df)
     rows, largest_group = stored.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
     slices = Slices.of(stored, [*groups, order], rows if (largest_group or 0) > UNSLICED_ROWS else 0)
-    # As a struct, the cell also matches in a join when a group is null.
-    sliced = slices.assign(stored).withColumn("_cell", F.struct(SLICE, *groups))
-    cell = Window.partitionBy("_cell")
+    sliced, cell = slices.assign(stored), Window.partitionBy(SLICE, *groups)
     so_far = cell.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    result = sliced.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in columns})
-    if not slices.bound_count:
-        totals = {f"total_{name}": F.sum(name).over(cell) for name in columns}
-        return result.withColumns(totals).drop(SLICE, "_cell")
-
-    group = Window.partitionBy(*(F.col("_cell")[name] for name in groups))
-    earlier = group.orderBy(F.col("_cell")[SLICE]).rowsBetween(Window.unboundedPreceding, -1)
-    cell_sums = sliced.groupBy("_cell").agg(*(F.sum(name).alias(name) for name in columns))
-    offsets = cell_sums.select(
-        "_cell",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in columns),
+    within = sliced.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in columns})
+    if not slices.bounds:
+        return within.withColumns({f"total_{name}": F.sum(name).over(cell) for name in columns}).drop(SLICE)
+
+    # As a struct, the cell also matches when one of its groups is null.
+    cell_key = F.struct(SLICE, *groups)
+    offsets = _slice_offsets(sliced, groups, columns).withColumn("_cell", cell_key).drop(SLICE, *groups)
+    joined = lookup_join(within.withColumn("_cell", cell_key), checkpointed(offsets), "_cell", order)
+    return joined.select(
+        *stored.columns,
+        *((F.col(f"running_{name}") + F.col(f"before_{name}")).alias(f"running_{name}") for name in columns),
+        *(f"total_{name}" for name in columns),
+    )
+
+
+def _slice_offsets(sliced: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each slice of each group, the sums of `columns` over the group's earlier slices and over all."""
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sliced.groupBy(SLICE, *groups).agg(*(F.sum(name).alias(name) for name in columns))
+    return sums.select(
+        SLICE,
+        *groups,
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"before_{name}") for name in columns),
         *(F.sum(name).over(group).alias(f"total_{name}") for name in columns),
     )
-    carried = {f"running_{name}": F.col(f"running_{name}") + F.col(f"_before_{name}") for name in columns}
-    helpers = [SLICE, "_cell", *(f"_before_{name}" for name in columns)]
-    return result.join(offsets, "_cell").withColumns(carried).drop(*helpers)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from swipewatch.functions.literals import labelled_rows, place_in
 from swipewatch.functions.measures import is_fraud, total
 from swipewatch.functions.numeric import percent, whole_ratio
+from swipewatch.operators.lookups import SALTS
+from swipewatch.sources.workspace import checkpointed
 
 # A sketch keeps 2**14 hashes: it is exact up to that many values and off by about 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -80,13 +82,15 @@ def monthly_distinct_estimates(transactions: DataFrame, counted: Mapping[str, st
         return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_SIZE_LOG2)
 
     month = F.trunc(F.to_date("trans_date_trans_time"), "month").alias("month")
-    monthly = transactions.groupBy(month).agg(
-        F.count("*").alias("row_count"), *(sketch(column).alias(name) for name, column in counted.items())
-    )
-    overall = monthly.agg(
+    # Every input partition yields a sketch. Salting keeps one task from merging all those of a month.
+    salted = transactions.withColumn("salt", F.spark_partition_id() % SALTS).groupBy(month, "salt")
+    sketches = salted.agg(F.count("*").alias("row_count"), *(sketch(counted[name]).alias(name) for name in counted))
+    merged = (
         total("row_count", "bigint").alias("row_count"),
         *(F.theta_union_agg(name, SKETCH_SIZE_LOG2).alias(name) for name in counted),
     )
+    monthly = checkpointed(sketches.groupBy("month").agg(*merged))
+    overall = monthly.agg(*merged)
     return monthly.unionByName(overall, allowMissingColumns=True).select(
         F.coalesce(F.substring(F.col("month").cast("string"), 1, 7), F.lit("all")).alias("period"),
         "row_count",

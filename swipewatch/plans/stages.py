@@ -24,7 +24,7 @@ from swipewatch.session import run_together
 from swipewatch.sources import csv_files, files
 from swipewatch.sources.feed import read_raw_transactions
 from swipewatch.sources.merchant_pool import read_merchant_pool
-from swipewatch.sources.reports import read_figures, write_figures
+from swipewatch.sources.reports import read_figures, reset_figures, write_figures
 from swipewatch.sources.tables import read_table, read_tables, table_path, write_table
 from swipewatch.sources.warehouse import DIMENSIONS, FACT, STAR, Warehouse
 from swipewatch.sources.workspace import output_dir
@@ -171,14 +171,14 @@ def raw_to_report_run(
         "load_star_schema": partial(load_star_schema, spark, out_dir, out_dir, calendar),
     }
     has_tables = [stored("localised_transactions"), stored("feature_transactions"), stored(*STAR), warehouse.has(*STAR)]
-    reports, resuming = [], True
-    for (name, run), has_its_tables in zip(stages.items(), has_tables, strict=True):
-        resuming = resuming and has_its_tables and read_figures(spark, out_dir, name) is not None
-        if not resuming:
-            run()
-        reports.append(read_figures(spark, out_dir, name))
-
-    localised, features, built, loaded = reports
+    finished = [complete and read_figures(spark, out_dir, name) for name, complete in zip(stages, has_tables)]
+    pending = [name for place, name in enumerate(stages, 1) if not all(finished[:place])]
+    for name in pending:
+        reset_figures(spark, out_dir, name)
+    for name in pending:
+        stages[name]()
+
+    localised, features, built, loaded = (read_figures(spark, out_dir, name) for name in stages)
     reconcile("the feature stage", localised["rows"], features["rows"])
     reconcile("the star's fact", features["rows"], built["rows"])
     reconcile("loaded and refused facts", built["rows"], loaded["loaded"] + loaded["refused"])

@@ -21,9 +21,14 @@ def write_figures(spark: SparkSession, out_dir: str, job: str, figures: Mapping[
     files.write_json(spark, _figures_path(out_dir, job), figures)
 
 
-def read_figures(spark: SparkSession, out_dir: str, job: str) -> dict[str, Any] | None:
-    """The figures of the job's latest finished run, or None if no run has finished."""
-    return files.read_json(spark, _figures_path(out_dir, job))
+def read_figures(spark: SparkSession, out_dir: str, job: str) -> dict[str, Any]:
+    """The figures of the job's latest finished run; empty if there is none."""
+    return files.read_json(spark, _figures_path(out_dir, job)) or {}
+
+
+def reset_figures(spark: SparkSession, out_dir: str, job: str) -> None:
+    """Mark the job as not finished, because what it read has changed."""
+    files.write_json(spark, _figures_path(out_dir, job), {})
 
 
 def _figures_path(out_dir: str, job: str) -> str:

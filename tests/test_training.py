@@ -152,6 +152,12 @@ def test_the_winner_is_saved_with_its_card_and_reports(spark, selection):
     assert spark.read.csv(f"{out_dir}/threshold_curve.csv", header=True).count() == 178
 
 
+def test_a_saved_model_gives_way_to_one_of_another_kind(spark, selection, out_dir):
+    for name in ("logistic", "boosted", "logistic"):
+        FraudModel.load(spark, f"{selection[0]}/models/{name}").save(spark, out_dir)
+        assert FraudModel.load(spark, out_dir).name == name
+
+
 @pytest.mark.parametrize("name", ["logistic", "forest", "boosted"])
 def test_a_trained_model_raises_alerts_on_a_stream(spark, tiny_dir, selection, name):
     model_dir = f"{selection[0]}/models/{name}"
