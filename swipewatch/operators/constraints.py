@@ -31,6 +31,7 @@ class Constraints:
     ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
 
+# The unique columns, text lengths, 0/1 flags and ranges of each warehouse table.
 CONSTRAINTS = {
     "dim_customer": Constraints(
         unique=("customer_key", "cc_num_masked"),

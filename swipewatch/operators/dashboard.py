@@ -14,12 +14,14 @@ from swipewatch import rules
 from swipewatch.functions.literals import group_of, labelled_rows
 from swipewatch.functions.measures import ADDITIVE_TYPES, additive_measures, derived_measures, is_fraud, summed_measures
 from swipewatch.ml.evaluation import metrics
+from swipewatch.ml.thresholds import threshold_sweep, with_costs
 from swipewatch.operators.model_reports import held_out
-from swipewatch.sources.workspace import checkpointed, scratch_table
+from swipewatch.sources.workspace import checkpointed
 
 SLICERS = ("year", "province_code", "category")
-# The value of a slicer that filters nothing.
+# The choice of a slicer that filters nothing, and the one that selects rows without a value.
 ALL = "All"
+BLANK = "(Blank)"
 
 PAGES = {
     "home": ("key_figures",),
@@ -54,7 +56,8 @@ def _axes() -> dict[str, Column]:
 
 def _for_every_choice(rows: DataFrame, slicers: Sequence[str]) -> DataFrame:
     """Repeat each row for every choice that shows it: each slicer at the row's value or at `ALL`."""
-    settings = ((F.col(name).cast("string").alias(name), F.lit(ALL).alias(name)) for name in slicers)
+    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(BLANK)) for name in slicers}
+    settings = ((value.alias(name), F.lit(ALL).alias(name)) for name, value in values.items())
     choices = F.array(*(F.struct(*choice) for choice in product(*settings)))
     return rows.select(*(name for name in rows.columns if name not in slicers), F.inline(choices))
 
@@ -88,18 +91,28 @@ def fraud_measures(
     return charts.unionByName(cities.drop("rank"))
 
 
-def model_measures(detail: DataFrame, predictions: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
-    """Each model version's test metrics, and the shared fraud measures for each of its tiers."""
+def sliceable_scores(detail: DataFrame, predictions: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
+    """Each prediction with the slicer values, amount and rule score of its transaction."""
     facts = detail.select("trans_num", *slicers, "amount_cad", "fraud_score")
-    scored = predictions.join(facts, "trans_num").withColumnRenamed("ml_fraud_prob", "score")
-    kept = ("model_version", "ml_risk_tier", "score", "is_test_set", "is_fraud", "amount_cad", "fraud_score")
-    scored = scratch_table(scored.select(*kept, *slicers))
+    scores = predictions.select(
+        "trans_num", "model_version", "ml_risk_tier", "is_test_set", "is_fraud", F.col("ml_fraud_prob").alias("score")
+    )
+    return scores.join(facts, "trans_num").drop("trans_num")
 
+
+def threshold_curves(scores: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
+    """Each model version's test outcomes, quality and net benefit at every threshold."""
+    return with_costs(threshold_sweep(_for_every_choice(held_out(scores), slicers), ["model_version", *slicers]))
+
+
+def model_measures(scores: DataFrame, curves: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
+    """Each model version's test metrics and net benefit, and the shared fraud measures of its tiers."""
     tier = F.concat_ws(" / ", "model_version", "ml_risk_tier").alias("item")
-    tiers = scored.groupBy(F.lit("model_tiers").alias("visual"), tier, *slicers).agg(*additive_measures())
-    tested = held_out(scored).select(F.col("model_version").alias("item"), "score", "is_fraud", *slicers)
-    results = metrics(_for_every_choice(tested, slicers), ["item", *slicers])
-    results = results.withColumn("visual", F.lit("model_results"))
+    tiers = scores.groupBy(F.lit("model_tiers").alias("visual"), tier, *slicers).agg(*additive_measures())
+    model = ["model_version", *slicers]
+    benefits = curves.where(F.col("threshold") == rules.DECISION_THRESHOLD).select(*model, "net_benefit")
+    results = metrics(_for_every_choice(held_out(scores), slicers), model).join(benefits, model, "left")
+    results = results.withColumnRenamed("model_version", "item").withColumn("visual", F.lit("model_results"))
     return _rolled_up(tiers, slicers).unionByName(results, allowMissingColumns=True)
 
 

@@ -136,7 +136,7 @@ def day_hour_heatmap(fact: DataFrame, calendar: rules.Calendar = rules.CALENDAR)
         (hour_of_week % 24).alias("transaction_hour"),
     )
     return (
-        week.join(F.broadcast(dated.groupBy(*cell).agg(*summed_measures())), cell, "left")
+        week.join(dated.groupBy(*cell).agg(*summed_measures()), cell, "left")
         .fillna(0, list(ADDITIVE_TYPES))
         .withColumns({"day_name": dates.day_name(F.col("day_of_week")), **derived_measures()})
         .select("day_of_week", "day_name", "transaction_hour", "total_transactions", "fraud_count", "fraud_rate_pct")
@@ -146,8 +146,7 @@ def day_hour_heatmap(fact: DataFrame, calendar: rules.Calendar = rules.CALENDAR)
 
 def rolling_30_days(fact: DataFrame, calendar: rules.Calendar = rules.CALENDAR) -> DataFrame:
     """Each calendar day's fraud figures beside their totals over that day and the 29 before it."""
-    in_range = F.col("date_key").between(dates.date_key_of(calendar.start), dates.date_key_of(calendar.end))
-    daily = _days(fact, calendar).join(F.broadcast(_measured(fact.where(in_range), "date_key")), "date_key", "left")
+    daily = _days(fact, calendar).join(_measured(fact, "date_key"), "date_key", "left")
     trailing = Window.orderBy("full_date").rowsBetween(-29, Window.currentRow)
     trend = daily.fillna(0, list(ADDITIVE_TYPES)).select(
         *("full_date", "total_transactions", "fraud_count", "fraud_loss_cad"),

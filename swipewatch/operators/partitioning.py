@@ -5,7 +5,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 MIN_TASK_ROWS = 4_000
-MAX_TASK_ROWS = 1_000_000
+# A forest of 200 trees caches nearly 2 kB per row, and a cached partition must fit in memory.
+MAX_TASK_ROWS = 250_000
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:

@@ -16,6 +16,7 @@ from swipewatch.sources.reports import export_report
 from swipewatch.sources.tables import read_table
 from swipewatch.sources.workspace import output_dir, scratch_table
 
+# Edges and labels of the two histograms.
 ZSCORE_BINS = rules.Bins((-3.01, -1, 0, 1, 2, 3.01), ("< -1", "-1 to 0", "0 to 1", "1 to 2", "2 to 3"), True)
 SCORE_BINS = rules.Bins(tuple(range(0, 101, 10)), tuple(f"{low}-{low + 10}" for low in range(0, 100, 10)), True)
 

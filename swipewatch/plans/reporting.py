@@ -12,7 +12,7 @@ from swipewatch.operators import dashboard, fraud_reports, model_reports, star
 from swipewatch.session import run_together
 from swipewatch.sources.tables import read_table, read_tables, table_path, write_table
 from swipewatch.sources.warehouse import FACT, PREDICTIONS
-from swipewatch.sources.workspace import output_dir
+from swipewatch.sources.workspace import output_dir, scratch_table
 
 # The whole calendar, and its one winter shopping season.
 SUMMARY_PERIODS = ((rules.CALENDAR.start, rules.CALENDAR.end), (date(2019, 11, 15), date(2020, 2, 29)))
@@ -129,16 +129,19 @@ def refresh_dashboard_model(
 ) -> DataFrame:
     """Store what the six dashboard pages show, so that moving a slicer is a lookup and not a scan.
 
-    ``dashboard_detail`` holds the rows of the drill-through page. ``dashboard_measures``, which is
-    returned, has one row per page, visual, choice of `slicers` and item on the visual's axis.
+    ``dashboard_measures``, which is returned, has one row per page, visual, choice of `slicers` and
+    item on the visual's axis. ``dashboard_detail`` holds the rows of the drill-through page, and
+    ``dashboard_thresholds`` the threshold curves of the model page.
     """
     out_dir = output_dir(spark, out_dir, "dashboard")
     predictions, *tables = read_tables(spark, data_dir, PREDICTIONS, FACT, "dim_customer", "dim_merchant")
     detail = write_table(star.joined(*tables, calendar), table_path(out_dir, "dashboard_detail"))
-    fraud, models = run_together(
-        spark,
-        lambda: dashboard.fraud_measures(detail, slicers, calendar),
-        lambda: dashboard.model_measures(detail, predictions, slicers),
-    )
+
+    def model_page() -> DataFrame:
+        scores = scratch_table(dashboard.sliceable_scores(detail, predictions, slicers))
+        curves = write_table(dashboard.threshold_curves(scores, slicers), table_path(out_dir, "dashboard_thresholds"))
+        return dashboard.model_measures(scores, curves, slicers)
+
+    fraud, models = run_together(spark, lambda: dashboard.fraud_measures(detail, slicers, calendar), model_page)
     measures = dashboard.paged(fraud.unionByName(models, allowMissingColumns=True), slicers)
     return write_table(measures, table_path(out_dir, "dashboard_measures"))

@@ -43,10 +43,9 @@ def build_date_dimension(
     spark: SparkSession, data_dir: str, calendar: rules.Calendar = rules.CALENDAR
 ) -> DataFrame:
     """List the days of the reporting calendar with their transaction counts, which shows any gaps."""
-    day = F.to_date("trans_date_trans_time")
-    in_calendar = read_table(spark, data_dir, "feature_transactions").where(day.between(calendar.start, calendar.end))
-    per_day = in_calendar.groupBy(day.alias("full_date")).agg(F.count("*").alias("transactions"))
-    days = star.date_dimension(spark, calendar).join(F.broadcast(per_day), "full_date", "left")
+    day = F.to_date("trans_date_trans_time").alias("full_date")
+    per_day = read_table(spark, data_dir, "feature_transactions").groupBy(day).agg(F.count("*").alias("transactions"))
+    days = star.date_dimension(spark, calendar).join(per_day, "full_date", "left")
     return days.select(*schemas.DIM_DATE.names, F.zeroifnull("transactions").alias("transactions"))
 
 
@@ -54,7 +53,7 @@ def build_alert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the alert types with the number of featured transactions that each one will be given."""
     facts = star.with_fact_attributes(read_table(spark, data_dir, "feature_transactions"))
     per_alert = facts.groupBy("alert_key").agg(F.count("*").alias("transactions"))
-    return star.alert_dimension(spark).join(F.broadcast(per_alert), "alert_key", "left").fillna(0)
+    return star.alert_dimension(spark).join(per_alert, "alert_key", "left").fillna(0)
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str, calendar: rules.Calendar = rules.CALENDAR) -> DataFrame:

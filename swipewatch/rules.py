@@ -68,12 +68,14 @@ DEFAULT_CITY_TIER = "Small Town"
 GENERIC_MERCHANT = "Generic Canadian Merchant"
 ACCOUNT_TYPE = "credit"
 
+# Six-hour blocks by their last hour, and amounts in Canadian dollars.
 TIME_OF_DAY_BINS = Bins((0, 5, 11, 17, 23), ("Late Night", "Morning", "Afternoon", "Evening"), True)
 AMOUNT_BINS = Bins(
     (0, 20, 50, 100, 200, 500, inf), ("$0-20", "$20-50", "$50-100", "$100-200", "$200-500", "$500+")
 )
 OUTLIER_IQR_FACTOR = 1.5
 
+# Ages are taken on a fixed day, so that a rerun moves nobody to another group.
 AGE_AS_OF = date(2020, 12, 31)
 AGE_BINS = Bins((0, 25, 35, 50, 65, 120), ("18-25", "26-35", "36-50", "51-65", "65+"))
 YOUNGEST_PLAUSIBLE_AGE = 18
@@ -102,6 +104,7 @@ class AlertType(NamedTuple):
     description: str
 
 
+# The key, label and severity of each fraud type.
 ALERT_TYPES = (
     AlertType(1, "card_not_present", "Card Not Present", "HIGH", "Card details used remotely."),
     AlertType(2, "atm_skimming", "ATM Skimming", "CRITICAL", "A copied card used at a terminal or pump."),
@@ -121,11 +124,13 @@ DEFAULT_CITY_POINTS = 2.0
 WEEKEND_POINTS = 10.0
 MIN_SCORE_CORRELATION = 0.1
 
+# Tiers of the rule score, and of a model's probability.
 RISK_TIERS = ("LOW", "MEDIUM", "HIGH")
 UNKNOWN_TIER = "UNKNOWN"
 RULE_TIER_BINS = Bins((0, 33, 66, 100), RISK_TIERS, True)
 MODEL_TIER_BINS = Bins((0, 0.3, 0.6, 1), RISK_TIERS, True)
 
+# The probability from which an alert is raised, and what reviewing a false one costs.
 DECISION_THRESHOLD = 0.5
 FALSE_ALERT_COST_CAD = 25.0
 

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from swipewatch.operators import lookups, ordering
 from swipewatch.session import build_session
 from tests.awkward_data import write_awkward_tables, write_empty_tables
+from tests.helpers import take_routes_for_large_tables
 
 
 @pytest.fixture(scope="session")
@@ -63,9 +63,4 @@ def out_dir(tmp_path):
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Make small tables take the routes of large ones: many slices, and salted joins for broadcasts."""
-    monkeypatch.setattr(ordering, "UNSLICED_ROWS", 0)
-    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 5)
-    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookups, "HOT_KEY_SAMPLE", 0.5)
-    monkeypatch.setattr(lookups, "HOT_KEYS", 3)
+    take_routes_for_large_tables(monkeypatch)

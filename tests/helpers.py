@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from swipewatch import schemas
+from swipewatch.operators import lookups, ordering
 
 
 def read_rows(folder, table):
@@ -63,6 +64,15 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+def take_routes_for_large_tables(monkeypatch):
+    """Make small tables take the routes of large ones: many slices, and salted joins for broadcasts."""
+    monkeypatch.setattr(ordering, "UNSLICED_ROWS", 0)
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 5)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "HOT_KEY_SAMPLE", 0.5)
+    monkeypatch.setattr(lookups, "HOT_KEYS", 3)
+
+
 def statements():
     """The library's SQL statements by name."""
     folders = (resources.files(f"swipewatch.{package}") / "sql" for package in ("plans", "streaming"))

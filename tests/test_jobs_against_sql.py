@@ -1,23 +1,30 @@
 """Every job that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from swipewatch.cli import JOBS
-from tests.helpers import assert_matches_sql, statements
+from tests.helpers import assert_matches_sql, statements, take_routes_for_large_tables
 
 STATED_JOBS = [name for name in JOBS if name in statements()]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The outcome for each selected job on one data folder. Jobs this small are run side by side."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), name, folder)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_tables_by_the_routes_for_large_data(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        if request.param == "awkward_dir":
+            take_routes_for_large_tables(patch)
+        return {name: pool.submit(compare, name) for name in STATED_JOBS if name in selected}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), name, empty_dir)
+def test_job_equals_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -139,6 +139,11 @@ def test_the_rolling_and_model_visuals_agree_with_the_reports(spark, data_dir, m
         visual(measures, "model_results").selectExpr("item", "bround(pr_auc, 4)", "bround(f2, 4)").collect(),
         comparison.selectExpr("model_version", "double(pr_auc)", "double(f2)").collect(),
     )
+    costs = model_evaluation.business_cost(spark, data_dir).where("choice = 'default'")
+    assert_same_rows(
+        visual(measures, "model_results").select("item", "net_benefit").collect(),
+        costs.select("model_version", "net_benefit").collect(),
+    )
 
 
 def test_every_slicer_choice_shows_the_facts_that_it_selects(data_dir, measures):
