@@ -12,7 +12,6 @@ from swipewatch.functions.numeric import flag
 from swipewatch.operators.cleaning import first_per_key
 from swipewatch.operators.lookups import lookup_join
 from swipewatch.operators.ordering import RowOrder, number_rows
-from swipewatch.session import run_together
 from swipewatch.sources.tables import small_table
 from swipewatch.sources.workspace import checkpointed
 
@@ -124,16 +123,19 @@ def with_fact_attributes(transactions: DataFrame) -> DataFrame:
     )
 
 
-def keyed_facts(rows: DataFrame, customers: DataFrame, merchants: DataFrame, first_key: int = 1) -> DataFrame:
-    """Facts for stored `rows` that have their `with_fact_attributes`, keyed in file order.
+def file_order(transactions: DataFrame) -> RowOrder:
+    """The order in which stored `transactions` get their fact keys."""
+    return RowOrder.of(transactions, ["transaction_id"])
+
+
+def keyed_facts(
+    rows: DataFrame, order: RowOrder, customers: DataFrame, merchants: DataFrame, first_key: int = 1
+) -> DataFrame:
+    """Facts for `rows` that have their `with_fact_attributes`, keyed in their `file_order`.
 
     Numbering comes last, which leaves the facts clustered by arrival and so largely by date.
     """
-    order, resolved = run_together(
-        rows.sparkSession,
-        lambda: RowOrder.of(rows, ["transaction_id"]),
-        lambda: CUSTOMERS.resolve(MERCHANTS.resolve(rows, merchants), customers),
-    )
+    resolved = CUSTOMERS.resolve(MERCHANTS.resolve(rows, merchants), customers)
     return order.number(resolved, "transaction_key", first_key).select(*FACT_COLUMNS)
 
 

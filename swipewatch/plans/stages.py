@@ -116,12 +116,13 @@ def build_star_schema(
         "dim_alert_type": lambda: star.alert_dimension(spark),
     }
 
-    def store(table: str) -> tuple[str, DataFrame]:
-        return table, write_table(builders[table](), table_path(out_dir, table))
+    def store(table: str) -> DataFrame:
+        return write_table(builders[table](), table_path(out_dir, table))
 
-    dimensions = dict(run_together(spark, *(partial(store, table) for table in DIMENSIONS)))
+    order, *stored = run_together(spark, partial(star.file_order, features), *(partial(store, t) for t in DIMENSIONS))
+    dimensions = dict(zip(DIMENSIONS, stored, strict=True))
     rows = star.with_fact_attributes(features)
-    fact = star.keyed_facts(rows, dimensions["dim_customer"], dimensions["dim_merchant"])
+    fact = star.keyed_facts(rows, order, dimensions["dim_customer"], dimensions["dim_merchant"])
     fact = write_table(fact, table_path(out_dir, FACT))
     count, warnings = run_together(spark, fact.count, lambda: check_keys(fact, dimensions, strict))
     write_figures(spark, out_dir, "build_star_schema", {"rows": count, "warnings": warnings})

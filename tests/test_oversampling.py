@@ -37,7 +37,8 @@ def true_pairs(vectors):
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_neighbours_are_exact(spark, cloud):
+def test_neighbours_are_exact(spark, cloud, monkeypatch):
+    monkeypatch.setattr("swipewatch.ml.neighbours.CELLS_PER_PARTY", 5)
     assert_same_rows(search(spark, CLOUDS[cloud], cell_points=24), true_pairs(CLOUDS[cloud]))
 
 
