@@ -1,38 +1,77 @@
 """Joins from many rows to one row per key that stay balanced when a few keys hold most rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from swipewatch.rules import SEED
 from swipewatch.sources.workspace import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
+# Parquet cannot compress distinct keys away, so a stored lookup takes less than this many times its files in memory.
+MAX_COMPRESSION = 64
+FIELD_BYTES = 16
 
 HOT_KEY_SAMPLE = 0.01
-HOT_KEYS = 1_000
+# Frequent keys are cut until no part has more than one of this many shares of the rows.
+KEY_SHARES = 4_096
 SALTS = 512
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether `df` is small enough to send to every executor, measured as JSON text."""
-    (size,) = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    """Whether `df` is small enough to send to every executor.
+
+    The size of its files settles that for a tiny or a huge stored table. Any other is measured.
+    """
+    stored = _stored_bytes(df)
+    if stored is not None and stored * MAX_COMPRESSION <= BROADCAST_BYTES:
+        return True
+    if stored is not None and stored > BROADCAST_BYTES:
+        return False
+    (size,) = df.agg(F.sum(sum(_field_bytes(df[field.name], field.dataType) for field in df.schema))).first()
     return (size or 0) <= BROADCAST_BYTES
 
 
+def _stored_bytes(df: DataFrame) -> int | None:
+    """The size of the table from which `df` picks rows and columns; None if it does more than that."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Repartition"):
+        plan = plan.child()
+    return int(plan.stats().sizeInBytes()) if plan.nodeName() in ("LogicalRelation", "LocalRelation") else None
+
+
+def _field_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.NumericType | T.BooleanType | T.DatetimeType):
+        return F.lit(FIELD_BYTES)
+    return F.zeroifnull(F.octet_length(value.cast("string"))).cast("long") + FIELD_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """`df`, marked for broadcast if it fits."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
     """Join `rows` to a stored `lookup` that has one row per `key`, or at most a handful.
 
-    A small lookup is broadcast and `rows` stay where they are. Otherwise the rows of the most
-    frequent keys are spread by a hash of `row_id`, and the lookup rows of just those keys are
-    repeated for every salt. Any other key has about a thousandth of the rows at most.
+    A small lookup is broadcast and `rows` stay where they are. Any other takes a `salted_join`.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, row_id, how)
+
 
-    frequent = rows.select(key).sample(HOT_KEY_SAMPLE, SEED).groupBy(key).count().where(F.col("count") > 1)
-    # Stored once, because both sides must salt exactly the same keys.
-    hot = checkpointed(frequent.orderBy(F.desc("count")).limit(HOT_KEYS).select(key))
-    hot = F.broadcast(hot.withColumn("_salts", F.lit(SALTS)))
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
+    """Join `rows` to a large `lookup` by a shuffle in which no key fills a task.
+
+    The rows of the most frequent keys are spread by a hash of `row_id`, and the lookup rows of just
+    those keys are repeated for every salt. A key gets salts in proportion to its share of the rows.
+    """
+    sampled = rows.select(key).sample(HOT_KEY_SAMPLE, SEED).groupBy(key).count()
+    share = F.col("count") / sampled.agg(F.sum("count")).scalar()
+    frequent = sampled.select(key, F.least(F.ceil(share * KEY_SHARES), "count").cast("int").alias("_salts"))
+    # Stored once, because both sides must salt exactly the same keys. They are fewer than `KEY_SHARES`.
+    hot = F.broadcast(checkpointed(frequent.where(F.col("_salts") > 1).repartition(1)))
     salts = F.coalesce("_salts", F.lit(1))
     # Null matches nothing, so its rows are spread without any copies to meet.
     row_salts = F.when(F.col(key).isNull(), SALTS).otherwise(salts)

@@ -70,7 +70,7 @@ def take_routes_for_large_tables(monkeypatch):
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 5)
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookups, "HOT_KEY_SAMPLE", 0.5)
-    monkeypatch.setattr(lookups, "HOT_KEYS", 3)
+    monkeypatch.setattr(lookups, "KEY_SHARES", 256)
 
 
 def statements():
