@@ -7,8 +7,9 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,20 @@ from swipewatch.plans import (
 from swipewatch.session import build_session
 from swipewatch.streaming import jobs as streaming
 
-_MODULES = (
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that `modules` define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(
     intake,
     stages,
     warehousing,
@@ -40,13 +54,6 @@ _MODULES = (
     streaming,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def _defaults(job: Callable[..., DataFrame]) -> dict[str, Any]:
     """The job's parameters after the session and the data folder, with their defaults."""
@@ -81,11 +88,11 @@ def _chosen(arguments: argparse.Namespace, name: str, default: Any) -> Any:
     return getattr(arguments, name)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="swipewatch", description="Card-fraud analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder that holds the input tables")
@@ -96,12 +103,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("swipewatch").setLevel(logging.INFO)
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = {name: _chosen(arguments, name, default) for name, default in _defaults(job).items()}
     result = job(build_session(), arguments.data_dir, **options)
     if arguments.save:
