@@ -30,13 +30,13 @@ def benchmark_contamination(
 ) -> DataFrame:
     """Count the words of every document that lie in a run of words from a benchmark item.
 
-    ``items_sha256`` identifies the set of items found, and ``spans`` says where. `index_dir` keeps the index.
+    ``items_sha256`` identifies the set of items found. `index_dir` keeps the index.
     """
     index = InvertedIndex.build(corpus_table(spark, data_dir, "documents"), index_dir)
     found = contamination(index, corpus_table(spark, data_dir, "benchmark"), window, slop)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     items = F.size("item_ids").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")
-    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated", "spans")
+    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
