@@ -19,7 +19,8 @@ PAGES = "page_id long, url string, html string"
 NOON = datetime(2024, 5, 1, 12, tzinfo=timezone.utc)
 TRICKY = "é" * 30 + "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\n\r\n\0<p>"
 ROWS = [(7, "http://a.test/", TRICKY), (-3, None, TRICKY), (-3, None, TRICKY), (None, "http://b.test/", TRICKY)]
-ROWS += [(1, "http://c.test/\r\nWARC-Refers-To: <urn:page:9>", None), (2, "", ""), (4, "u", "x" * 99), (5, "u", "x" * 99)]
+ROWS += [(1, "http://c.test/\r\nWARC-Refers-To: <urn:page:9>", None), (2, "", "")]
+ROWS += [(4, "u", "x" * 99), (5, "u", "x" * 99)]
 ROWS += [(6, "http://long.test/", "<p>long</p>" * 200_000), *((n, "u", "hot " * 25) for n in range(100, 160))]
 
 
@@ -28,7 +29,8 @@ def contents(records):
 
 
 def foreign_record(kind, content_type, block):
-    fields = f"WARC/1.0\r\nwarc-type:  {kind}\r\nX-Note: é\r\ncontent-type: {content_type}\r\ncontent-length: {len(block)}"
+    fields = f"WARC/1.0\r\nwarc-type:  {kind}\r\nX-Note: é\r\n"
+    fields += f"content-type: {content_type}\r\ncontent-length: {len(block)}"
     return fields.encode() + b"\r\n\r\n" + block
 
 

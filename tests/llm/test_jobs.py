@@ -36,7 +36,7 @@ def test_job_equals_its_statement(spark, data_dir, job):
 
 
 def test_embeddings_that_cannot_be_rounded_take_no_part(spark, tmp_path):
-    rows = [(0, [0.5, -0.001]), (-50, [1.0, 1.0]), (50, [float("nan"), 1.0]), (1, [float("inf")]), (2, None), (3, [None])]
+    rows = [(0, [0.5, -0.001]), (-50, [1.0, 1.0]), (50, [np.nan, 1.0]), (1, [np.inf]), (2, None), (3, [None])]
     table(spark, "vec_id long, embedding array<float>", rows).write.parquet(str(tmp_path / "embeddings.parquet"))
     found = jobs.nearest_embeddings(spark, str(tmp_path))
     assert sorted(found.collect()) == [(-50, 1, 0, 127 * 256), (0, 1, -50, 127 * 256)]
@@ -64,8 +64,9 @@ def test_quality_is_accurate_on_held_out_labels_and_never_sees_them(spark, data_
     assert np.mean([scored[row["doc_id"]].predicted == row["quality"] for row in held_out]) > 0.95
 
     flipped = F.when(recipes.held_out_for_quality(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    recipes.corpus_table(spark, data_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    recipes.corpus_table(spark, data_dir, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    labels, docs = (recipes.corpus_table(spark, data_dir, name) for name in ("labels", "documents"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     again = dict(jobs.quality_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
     assert again == pytest.approx({doc_id: row.score for doc_id, row in scored.items()}, abs=1e-9)
 
@@ -95,7 +96,8 @@ def test_findings_are_counted_and_digested(spark, tmp_path):
 
 
 def test_every_page_gets_a_verdict(spark, data_dir):
-    judged, verdicts = jobs.url_verdicts(spark, data_dir).collect(), {rule.name: rule.verdict for rule in jobs.URL_RULES}
+    judged = jobs.url_verdicts(spark, data_dir).collect()
+    verdicts = {rule.name: rule.verdict for rule in jobs.URL_RULES}
     assert len(judged) == len(read_rows(data_dir, "pages")) and {row.rule for row in judged} == {None, *verdicts}
     for row in judged:
         assert row.verdict == verdicts.get(row.rule, "block" if row.block_probability >= 0.5 else "allow")

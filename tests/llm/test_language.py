@@ -14,7 +14,8 @@ LETTERS = {"en": "aethnsw", "de": "aethnzü", "nl": "aethnjk", "fr": "oiurléç"
 
 
 def predictions(spark, model, texts):
-    return [found for _, found in sorted(documents(spark, texts).select("doc_id", model.predict(F.col("text"))).collect())]
+    predicted = documents(spark, texts).select("doc_id", model.predict(F.col("text")))
+    return [found for _, found in sorted(predicted.collect())]
 
 
 @pytest.fixture(scope="module")

@@ -60,7 +60,8 @@ def test_the_isotonic_curve_equals_the_max_min_formula():
 def test_summed_equations_give_the_ridge_solution_by_either_join(spark, model, as_if_large):
     design = model.features(text_statistics(pa.array(TEXTS[:300])))
     ridge = QualitySettings().ridge * np.eye(design.shape[1])
-    assert model.weights == pytest.approx(np.linalg.solve(design.T @ design + ridge, design.T @ QUALITY[:300]), abs=1e-8)
+    solution = np.linalg.solve(design.T @ design + ridge, design.T @ QUALITY[:300])
+    assert model.weights == pytest.approx(solution, abs=1e-8)
     shuffled = fit_quality_model(documents(spark, TEXTS), table(spark, LABELS, enumerate(QUALITY[:300])))
     assert shuffled.weights == pytest.approx(model.weights, abs=1e-8)
 

@@ -51,7 +51,8 @@ def many_shards(monkeypatch):
 
 
 def test_fingerprints_follow_their_definition(spark):
-    texts = [None, "", " \t\n", "One", "a b c", "A\x0bB\x0cC\rD", "É\xa0é\x1c 😀 x y z", "tie " * 4 + "x", "a b " * 40_000]
+    texts = [None, "", " \t\n", "One", "a b c", "A\x0bB\x0cC\rD", "É\xa0é\x1c 😀 x y z"]
+    texts += ["tie " * 4 + "x", "a b " * 40_000]
     found = simhash.with_fingerprints(documents(spark, texts)).select("doc_id", simhash.as_hex(F.col("fingerprint")))
     assert sorted(found.collect()) == [(n, f"{defined_fingerprint(text):016x}") for n, text in enumerate(texts)]
 
@@ -91,7 +92,8 @@ def test_groups_equal_all_pairs_with_a_third_of_the_rows_in_one(spark, many_shar
     texts += [f"{prose(seed % 3, 300)} {prose(seed, seed % 7)}" for seed in range(200)]
     random.Random(1).shuffle(texts)
     bits = np.array([defined_fingerprint(text) for text in texts], np.uint64)
-    groups = simhash.near_duplicate_groups(with_extra(documents(spark, texts), "fingerprint", "class_id", "root")).collect()
+    docs = with_extra(documents(spark, texts), "fingerprint", "class_id", "root")
+    groups = simhash.near_duplicate_groups(docs).collect()
     assert {row.doc_id: row.component_id for row in groups} == flooded(range(len(texts)), all_pairs(bits, 4))
     assert len({row.class_id for row in groups}) > len({row.component_id for row in groups}) + 50
 

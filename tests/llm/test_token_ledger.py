@@ -36,7 +36,8 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, ledger, vocabulary):
     for batch in range(3):
         ids = rng.sample(range(60), 40)
         written = [(n, rng.choice(texts), rng.choice(["hot", "hot", "", None]), rng.choice(["en", None])) for n in ids]
-        docs, removed = (with_extra(table(spark, DOCUMENTS, rows), "n_tokens", "deleted") for rows in (written[10:], written[:10]))
+        docs = with_extra(table(spark, DOCUMENTS, written[10:]), "n_tokens", "deleted")
+        removed = with_extra(table(spark, DOCUMENTS, written[:10]), "n_tokens", "deleted")
         assert ledger.commit(f"batch {batch}", counted(docs, vocabulary).unionByName(deletions(removed, vocabulary)))
 
         current = {n: row for n, row in (current | {row[0]: row for row in written}).items() if n not in ids[:10]}
@@ -62,7 +63,7 @@ def test_a_batch_counts_once_and_a_stopped_one_not_at_all(spark, ledger, vocabul
 def test_conflicting_repeated_and_empty_changes(spark, ledger, vocabulary):
     assert ledger.rollups().isEmpty()
     assert ledger.commit("empty", counted(table(spark, DOCUMENTS, []), vocabulary)) and ledger.totals().isEmpty()
-    rows = [(1, "a", "s", "en"), (1, "a a", "s", "en"), (1, "a a", "s", "en"), (2, "a", "s", "en"), (None, "a", "s", "en")]
+    rows = [(*row, "s", "en") for row in ((1, "a"), (1, "a a"), (1, "a a"), (2, "a"), (None, "a"))]
     gone = deletions(table(spark, "doc_id long", [(2,), (99,)]), vocabulary)
     ledger.commit("mixed", counted(table(spark, DOCUMENTS, rows), vocabulary).unionByName(gone))
     assert totals_of(ledger) == {("s", "en"): (1, 2)}
@@ -77,7 +78,8 @@ def test_rollups_keep_tokenizer_versions_apart(spark, ledger, vocabulary):
         vocabulary.version: 4,
         other.version: 7,
     }
-    assert {row[:3]: row[4:] for row in rollups if row.tokenizer_version == vocabulary.version and row.source == "web"} == {
+    own = [row for row in rollups if row.tokenizer_version == vocabulary.version]
+    assert {row[:3]: row[4:] for row in own if row.source == "web"} == {
         ("source_lang", "web", "en"): (1, 1),
         ("source_lang", "web", None): (1, 2),
         ("source", "web", None): (2, 3),

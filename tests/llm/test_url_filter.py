@@ -57,5 +57,6 @@ def test_the_model_judges_held_out_urls_but_never_overrules(spark):
 
 @pytest.mark.parametrize(("verdicts", "expected"), [([], ALLOW), ([ALLOW], ALLOW), ([BLOCK, BLOCK], BLOCK)])
 def test_without_both_verdicts_all_urls_get_the_same(spark, verdicts, expected):
-    model = fit_url_model(table(spark, LABELLED, [(f"http://{n}.test/", verdict) for n, verdict in enumerate(verdicts)]))
+    labelled = [(f"http://{n}.test/", verdict) for n, verdict in enumerate(verdicts)]
+    model = fit_url_model(table(spark, LABELLED, labelled))
     assert judge(table(spark, PAGES, [(None, "http://other.test/")]), [], model).first().verdict == expected
