@@ -51,6 +51,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
+def keys_among(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The `key` column of the rows of `large` that `wanted` names. If those are few, `large` is only scanned."""
+    return large.select(key).join(broadcast_if_small(wanted.select(key)), key, "left_semi")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
     """Join `rows` to a stored `lookup` that has one row per `key`, or at most a handful.
 

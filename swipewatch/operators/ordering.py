@@ -24,9 +24,8 @@ from swipewatch.sources.workspace import checkpointed
 SLICE = "_slice"
 _TASK = "_task"
 
-# Up to this many rows, one task sorts them sooner than bounds could be chosen.
-UNSLICED_ROWS = 25_000
-MIN_SLICE_ROWS = 2_000
+# A smaller slice takes longer to schedule than to sort.
+MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 8
 # Together these bound the sample that is collected, and the constants in the plan.
 MAX_SLICES = 2**15
@@ -44,9 +43,9 @@ class Slices:
     def of(cls, df: DataFrame, order: Sequence[str], rows: int) -> "Slices":
         """Choose bounds for the `rows` rows of `df`, from a few sampled keys per slice."""
         keys = df.select(*order)
-        if rows <= UNSLICED_ROWS:
-            return cls(keys.schema, [])
         wanted = min(ceil(rows / MIN_SLICE_ROWS), SLICES_PER_PARTITION * _shuffle_partitions(df), MAX_SLICES)
+        if wanted <= 1:
+            return cls(keys.schema, [])
         sample = keys.sample(min(1.0, wanted * SAMPLES_PER_SLICE / rows), SEED)
         drawn = [key for (key,) in sample.repartition(1).sortWithinPartitions(*order).select(_as_json(order)).collect()]
         step = max(1, ceil(len(drawn) / wanted))
@@ -130,11 +129,11 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, columns: Se
     """Add ``running_<column>``, up to and including each row, and ``total_<column>`` within each group.
 
     `df` must have one row per group and value of `order`, as an aggregate does. If any group is
-    large, the groups are spread over slices.
+    larger than a slice, the groups are spread over slices.
     """
     stored = checkpointed(df)
     rows, largest_group = stored.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
-    slices = Slices.of(stored, [*groups, order], rows if (largest_group or 0) > UNSLICED_ROWS else 0)
+    slices = Slices.of(stored, [*groups, order], rows if (largest_group or 0) > MIN_SLICE_ROWS else 0)
     sliced, cell = slices.assign(stored), Window.partitionBy(SLICE, *groups)
     so_far = cell.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = sliced.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in columns})

@@ -58,6 +58,21 @@ def exact_quantiles(df: DataFrame, column: str, shares: Sequence[float]) -> list
     return list(_ranked_values(df, [], column).agg(*map(_quantile, shares)).first())
 
 
+def bin_edges(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """For each of `columns`, which hold no nulls, the values that open all but the first of at most `bins` bins.
+
+    A column with few values gets a bin for each, and any other gets bins of about equally many rows. The edges
+    are exact, so they do not depend on how the rows are partitioned.
+    """
+    counts = df.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    ranked = running_totals(counts.withColumn("values", F.lit(1)), ["column_name"], "value", ["count", "values"])
+    rows_to_here, rows_before = F.col("running_count"), F.col("running_count") - F.col("count")
+    first_bin, last_bin = (F.floor((rows - 1) * bins / F.col("total_count")) for rows in (rows_before, rows_to_here))
+    opening = ranked.where((rows_before > 0) & ((F.col("total_values") <= bins) | (last_bin > first_bin)))
+    edges = dict(opening.groupBy("column_name").agg(F.sort_array(F.collect_list("value"))).collect())
+    return {name: edges.get(name, []) for name in columns}
+
+
 def estimate_quantiles(df: DataFrame, cutoffs: Mapping[str, tuple[str, float]]) -> DataFrame:
     """One row per named (column, share): its value count and a one-pass, bounded-memory estimate."""
     rows = {

@@ -54,8 +54,6 @@ PROVINCE_CENTRES = {
     "QC": (52.476089, -71.825867),
     "NB": (46.500283, -66.750183),
     "NS": (45.196040, -63.165379),
-    "PE": (46.335551, -63.146668),
-    "NL": (53.821733, -61.229553),
 }
 DEFAULT_CENTRE = (50.0, -95.0)
 CUSTOMER_SPREAD_DEGREES = 2.0

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from importlib import resources
 from pathlib import Path
@@ -64,9 +65,21 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def jobs_started(spark):
+    """A list that, after the block, holds the ids of the Spark jobs that it started."""
+    context, group, started = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield started
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    started += context.statusTracker().getJobIdsForGroup(group)
+
+
 def take_routes_for_large_tables(monkeypatch):
     """Make small tables take the routes of large ones: many slices, and salted joins for broadcasts."""
-    monkeypatch.setattr(ordering, "UNSLICED_ROWS", 0)
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 5)
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookups, "HOT_KEY_SAMPLE", 0.5)

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from swipewatch.operators import lookups
 from swipewatch.operators.lookups import lookup_join
-from tests.helpers import assert_same_rows, plan_of, session_settings
+from swipewatch.sources.workspace import scratch_table
+from tests.helpers import assert_same_rows, jobs_started, plan_of, session_settings
 
 
 @pytest.fixture
@@ -31,3 +33,13 @@ def test_neither_a_hot_key_nor_null_fills_one_task(spark, as_if_large, rows, loo
         sizes = lookup_join(rows, lookup, "key", "id").groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 8
     assert max(size for _, size in sizes) < 6_000 / 5
+
+
+def test_files_settle_the_size_of_a_tiny_or_huge_table_and_others_are_measured(spark, monkeypatch):
+    stored = scratch_table(spark.range(1_000, numPartitions=1).selectExpr("id", "repeat('x', 100) as text"))
+    cases = [(2**20, True, False), (200_000, True, True), (100_000, False, True), (99, False, False)]
+    for limit, fits, measured in cases:
+        monkeypatch.setattr(lookups, "BROADCAST_BYTES", limit)
+        with jobs_started(spark) as started:
+            assert lookups.fits_broadcast(stored) == fits
+        assert bool(started) == measured

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from swipewatch.operators.ordering import SLICE, RowOrder, Slices, number_rows, running_totals
-from swipewatch.operators.quantiles import describe, exact_quantiles
+from swipewatch.operators.quantiles import bin_edges, describe, exact_quantiles
 from swipewatch.schemas import DOUBLE, LONG, TEXT, schema_of
 from swipewatch.sources.tables import small_table
 
@@ -72,6 +72,11 @@ def test_quantiles_equal_numpy(spark, values):
     assert exact_quantiles(table, "value", shares) == pytest.approx(np.quantile(values, shares), rel=1e-12, abs=1e-6)
 
 
+def test_bins_are_evenly_filled_unless_there_are_few_values(spark):
+    table = spark.range(100).selectExpr("double(id) as even", "double(least(id, 2)) as few", "double(7) as constant")
+    assert bin_edges(table, table.columns, 4) == {"even": [25, 50, 75], "few": [1, 2], "constant": []}
+
+
 def test_describe_keeps_groups_that_have_too_few_values(spark):
     rows = [("blank", None), ("single", 4.0), *[("steady", 0.1)] * 3]
     described = describe(small_table(spark, rows, schema_of(group=TEXT, amount=DOUBLE)), ["group"], "amount")
