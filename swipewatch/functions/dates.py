@@ -51,6 +51,11 @@ def date_key_of(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
+def month_key(day_key: Column) -> Column:
+    """The month of a `date_key` as the number yyyyMM."""
+    return F.floor(day_key / 100).cast("int")
+
+
 def age(dob: Column, as_of: date = rules.AGE_AS_OF) -> Column:
     """Whole years from a yyyy-MM-dd birth date to `as_of`; null if the text is no such date."""
     return (F.datediff(F.lit(as_of), parse_strictly(dob, T.DateType())) / DAYS_PER_YEAR).cast("int")

@@ -26,12 +26,12 @@ _LETTERS = "ABCEGHJKLMNPRSTVWXYZ"
 POSTAL_PARTS = (_FIRST_LETTERS, digits, _LETTERS, digits, _LETTERS, digits)
 
 
-def card_hash(card_number: Column, secret: str = "") -> Column:
+def card_hash(card_number: Column, secret: Column | None = None) -> Column:
     """SHA-256 hex of the card number.
 
     Card numbers are few enough to enumerate, so pass a `secret` if the hashes leave your hands.
     """
-    return F.sha2(F.concat(F.lit(secret), card_number) if secret else card_number, 256)
+    return F.sha2(card_number if secret is None else F.concat(secret, card_number), 256)
 
 
 def city(key: Column, seed: int) -> Column:

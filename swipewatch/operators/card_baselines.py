@@ -21,9 +21,12 @@ def _sample_deviation() -> Column:
     return F.when(constant, 0.0).otherwise(F.stddev_samp(AMOUNT))
 
 
-def with_card_zscore(transactions: DataFrame) -> DataFrame:
-    """Add the count, mean and deviation of all the card's amounts, and the row's ``amount_zscore``."""
-    baselines = transactions.groupBy(CARD).agg(
+def with_card_zscore(transactions: DataFrame, spending: DataFrame | None = None) -> DataFrame:
+    """Add the count, mean and deviation of all the card's amounts, and the row's ``amount_zscore``.
+
+    The amounts are those in `spending`, by default the `transactions` themselves.
+    """
+    baselines = (transactions if spending is None else spending).groupBy(CARD).agg(
         F.count(AMOUNT).alias("card_amounts"),
         F.avg(AMOUNT).alias("card_mean"),
         _sample_deviation().alias("card_std"),

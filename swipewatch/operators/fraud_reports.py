@@ -22,6 +22,7 @@ from swipewatch.functions.measures import (
 )
 from swipewatch.functions.numeric import decimal_percent, ratio
 from swipewatch.operators.star import alert_dimension, date_dimension
+from swipewatch.sources.tables import MONTH
 
 HEADLINE = ("total_transactions", "fraud_count", "fraud_loss_cad", "fraud_rate_pct")
 
@@ -59,7 +60,10 @@ def by_customer_attribute(fact: DataFrame, customers: DataFrame, attribute: str)
 def province_summary(fact: DataFrame, customers: DataFrame, start: date, end: date) -> DataFrame:
     """The province report for the days from `start` to `end`, with the unrounded mean fraud score."""
     # The range reaches the scan; the join then drops numbers in it that are not days.
-    in_range = fact.where(F.col("date_key").between(dates.date_key_of(start), dates.date_key_of(end)))
+    ends = [F.lit(dates.date_key_of(day)) for day in (start, end)]
+    in_range = fact.where(F.col("date_key").between(*ends))
+    if MONTH in fact.columns:
+        in_range = in_range.where(F.col(MONTH).between(*map(dates.month_key, ends)))
     in_range = in_range.join(F.broadcast(_days(fact, rules.Calendar(start, end))), "date_key", "left_semi")
     return _by_attributes(in_range, customers, "customer_key", "province_code").select(
         F.lit(start).alias("start_date"),

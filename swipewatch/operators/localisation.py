@@ -1,5 +1,6 @@
 """From raw US card transactions to pseudonymised Canadian ones with time and amount features."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -82,29 +83,50 @@ def localise(
     merchant_pool: DataFrame,
     rate: float = rules.USD_TO_CAD,
     seed: int = rules.SEED,
-    card_secret: str = "",
+    card_secret: Column | None = None,
 ) -> DataFrame:
     """The 26-column localised stage: one numbered, pseudonymised row per transaction.
 
     Rows are shuffled twice, to deduplicate and to number them, and are widened only afterwards.
+    """
+    raw, order = schemas.conform(raw, schemas.RAW_TRANSACTIONS, "raw transactions"), ["src_row"]
+    return widened(masked_firsts(raw, order, rate, card_secret), order, merchant_pool, seed)
+
+
+def masked_firsts(raw: DataFrame, order: Sequence[str], rate: float, card_secret: Column | None) -> DataFrame:
+    """The first record of each transaction in `order`, stored with only what the stages need.
+
     Identifying columns are gone before anything is stored, even in the work folder.
     """
-    raw = schemas.conform(raw, schemas.RAW_TRANSACTIONS, "raw transactions")
-    needed = normalise(raw).select(
-        *("trans_num", "src_row", "trans_date_trans_time", "cc_num", "category", "gender", "dob"),
-        *("is_fraud", "province_code", "city_tier"),
-        to_cad(F.col("amt"), rate).alias("amount_cad"),
-    )
-    kept = first_per_key(needed, "trans_num", "src_row")
-    kept = scratch_table(kept.withColumn("cc_num_masked", card_hash(kept.cc_num, card_secret)).drop("cc_num"))
-    order, bounds = run_together(
-        raw.sparkSession, lambda: RowOrder.of(kept, ["src_row"]), lambda: OutlierBounds.of(kept)
+    kept = ("trans_num", *order, "trans_date_trans_time", "cc_num", "category", "gender", "dob", "is_fraud")
+    amount = to_cad(F.col("amt"), rate).alias("amount_cad")
+    needed = normalise(raw).select(*dict.fromkeys(kept), "province_code", "city_tier", amount)
+    firsts = first_per_key(needed, "trans_num", F.struct(*order))
+    return scratch_table(firsts.withColumn("cc_num_masked", card_hash(firsts.cc_num, card_secret)).drop("cc_num"))
+
+
+def widened(
+    firsts: DataFrame,
+    order: Sequence[str],
+    merchant_pool: DataFrame,
+    seed: int = rules.SEED,
+    history: DataFrame | None = None,
+    first_id: int = 0,
+) -> DataFrame:
+    """The localised stage of `masked_firsts`, numbered in `order` from `first_id`.
+
+    Substitutes are drawn by the last column of `order`, which must identify a row. The outlier bounds also
+    cover the amounts of an earlier `history`.
+    """
+    amounts = firsts if history is None else firsts.select("amount_cad").union(history.select("amount_cad"))
+    row_order, bounds = run_together(
+        firsts.sparkSession, lambda: RowOrder.of(firsts, order), lambda: OutlierBounds.of(amounts)
     )
     return (
-        order.number(kept, "transaction_id")
-        .transform(masking.with_substitute_merchant, merchant_pool, seed=seed)
-        .transform(masking.with_substitute_address, seed=seed)
-        .transform(masking.with_substitute_coordinates, seed=seed)
+        row_order.number(firsts, "transaction_id", first_id)
+        .transform(masking.with_substitute_merchant, merchant_pool, order[-1], seed)
+        .transform(masking.with_substitute_address, order[-1], seed)
+        .transform(masking.with_substitute_coordinates, order[-1], seed)
         .transform(masking.with_distance)
         .transform(with_time_features)
         .transform(with_amount_features, bounds)

@@ -23,17 +23,26 @@ def distance_cap(transactions: DataFrame) -> float | None:
 
 
 def with_risk_features(
-    localised: DataFrame, age_as_of: date = rules.AGE_AS_OF, point_in_time: bool = False
+    localised: DataFrame,
+    age_as_of: date = rules.AGE_AS_OF,
+    point_in_time: bool = False,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """The 30-column feature stage, with age group, amount z-score, fraud type, rule score and tier.
 
     The z-score compares an amount with all spending on its card, later spending included. With
-    `point_in_time` it sees only earlier spending, as it would in live scoring.
+    `point_in_time` it sees only earlier spending, as it would in live scoring. The transactions of an
+    earlier `history` count for the baselines and the distance cap, but are not returned.
     """
     schemas.require_columns(localised, schemas.LOCALISED_TRANSACTIONS.names, "localised transactions")
-    with_zscore = with_prior_zscore if point_in_time else with_card_zscore
+    if point_in_time and history is not None:
+        raise ValueError("point-in-time z-scores need the history among the transactions themselves")
+    shared = ("cc_num_masked", "amount_cad", "dist_km")
+    everything = localised if history is None else localised.select(*shared).union(history.select(*shared))
     scored, cap = run_together(
-        localised.sparkSession, lambda: with_zscore(localised), lambda: distance_cap(localised)
+        localised.sparkSession,
+        lambda: with_prior_zscore(localised) if point_in_time else with_card_zscore(localised, everything),
+        lambda: distance_cap(everything),
     )
     features = scored.withColumn("age", age(F.col("dob"), age_as_of)).withColumns(
         {

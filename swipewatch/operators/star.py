@@ -10,10 +10,10 @@ from swipewatch import rules, schemas
 from swipewatch.functions import dates, risk
 from swipewatch.functions.numeric import flag
 from swipewatch.operators.cleaning import first_per_key
-from swipewatch.operators.lookups import lookup_join
+from swipewatch.operators.lookups import broadcast_if_small, fits_broadcast, lookup_join
 from swipewatch.operators.ordering import RowOrder, number_rows
-from swipewatch.sources.tables import small_table
-from swipewatch.sources.workspace import checkpointed
+from swipewatch.sources.tables import MONTH, small_table
+from swipewatch.sources.workspace import checkpointed, scratch_table
 
 FACT_COLUMNS = schemas.FACT_STAGING.names
 
@@ -32,10 +32,10 @@ class Dimension:
         """One row per member, with keys from 1 in order of first appearance."""
         return self._keyed(self._first_rows(transactions), first_key=1)
 
-    def additions(self, transactions: DataFrame, stored: DataFrame) -> DataFrame:
-        """Rows for the members that `stored` lacks, with keys that continue from its highest."""
+    def additions(self, transactions: DataFrame, stored: DataFrame, first_key: int) -> DataFrame:
+        """Rows for the members that `stored` lacks, with keys from `first_key`."""
         unknown = self._first_rows(transactions).join(stored, self.member, "left_anti")
-        return self._keyed(unknown, next_key(stored, self.key))
+        return self._keyed(unknown, first_key)
 
     def resolve(self, transactions: DataFrame, stored: DataFrame) -> DataFrame:
         """Add the key of each transaction's member; null if `stored` lacks the member."""
@@ -44,7 +44,12 @@ class Dimension:
     def _first_rows(self, transactions: DataFrame) -> DataFrame:
         columns = [self.member, "transaction_id", *self.attributes]
         schemas.require_columns(transactions, columns, f"the input of {self.table}")
-        return first_per_key(transactions.select(*columns), self.member, "transaction_id")
+        rows = transactions.select(*columns)
+        # Picking whole rows sorts them. A hash aggregate over the ids first leaves only those that can win.
+        firsts = scratch_table(rows.groupBy(self.member).agg(F.min("transaction_id").alias("transaction_id")))
+        if fits_broadcast(firsts):
+            rows = rows.join(F.broadcast(firsts), "transaction_id", "left_semi")
+        return first_per_key(rows, self.member, "transaction_id")
 
     def _keyed(self, members: DataFrame, first_key: int) -> DataFrame:
         numbered = number_rows(checkpointed(members), ["transaction_id"], self.key, first_key)
@@ -140,21 +145,29 @@ def keyed_facts(
 
 
 def joined(
-    fact: DataFrame, customers: DataFrame, merchants: DataFrame, calendar: rules.Calendar = rules.CALENDAR
+    fact: DataFrame,
+    customers: DataFrame,
+    merchants: DataFrame,
+    calendar: rules.Calendar = rules.CALENDAR,
+    to_filter: bool = False,
 ) -> DataFrame:
     """Each fact of the calendar with its customer, merchant, day and, if it has one, alert type.
 
-    Province and city are the customer's.
+    Province and city are the customer's. If the caller is going `to_filter` the rows, the whole fact is not
+    sampled for busy keys beforehand; adaptive execution splits any that the filter leaves.
     """
-    spark = fact.sparkSession
+    spark, rows = fact.sparkSession, fact
     customers = customers.select("customer_key", "age_group", "province_code", "city_ca")
     merchants = merchants.select("merchant_key", "merchant_ca", "category")
-    return (
-        fact.transform(lookup_join, customers, "customer_key", "transaction_key", "inner")
-        .transform(lookup_join, merchants, "merchant_key", "transaction_key", "inner")
-        .join(F.broadcast(date_dimension(spark, calendar).drop("is_weekend")), "date_key")
-        .join(F.broadcast(alert_dimension(spark)), "alert_key", "left")
-    )
+    for members, key in ((customers, "customer_key"), (merchants, "merchant_key")):
+        if to_filter:
+            rows = rows.join(broadcast_if_small(members), key)
+        else:
+            rows = lookup_join(rows, members, key, "transaction_key", "inner")
+    days = date_dimension(spark, calendar).drop("is_weekend").withColumn(MONTH, dates.month_key(F.col("date_key")))
+    # Through the month, a filter on the day skips the folders of a fact that is divided by it.
+    dated = rows.join(F.broadcast(days), [name for name in ("date_key", MONTH) if name in fact.columns]).drop(MONTH)
+    return dated.join(F.broadcast(alert_dimension(spark)), "alert_key", "left")
 
 
 def transaction_detail(star_rows: DataFrame) -> DataFrame:

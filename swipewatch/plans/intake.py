@@ -7,8 +7,8 @@ from swipewatch import rules
 from swipewatch.functions.substitutes import card_hash
 from swipewatch.operators import cleaning, masking
 from swipewatch.sources import feed
+from swipewatch.sources.card_secret import read_card_secret
 from swipewatch.sources.merchant_pool import read_merchant_pool
-from swipewatch.sources.tables import read_table
 from swipewatch.sources.workspace import output_dir
 
 
@@ -26,7 +26,7 @@ def ingest_transaction_files(
     the stored records, so it adds none.
     """
     path = feed.intake_path(output_dir(spark, out_dir, "ingest"))
-    feed.write_intake(_feed_lines(spark, data_dir, csv_files, by_header), path)
+    feed.write_intake(feed.read_lines(spark, data_dir, csv_files, by_header), path)
     return feed.read_accepted(spark, path)
 
 
@@ -34,14 +34,7 @@ def feed_file_audit(
     spark: SparkSession, data_dir: str, csv_files: str | None = None, by_header: bool = False
 ) -> DataFrame:
     """Count each delivered file's usable records, and its others by the reason for refusing them."""
-    return feed.audit_files(_feed_lines(spark, data_dir, csv_files, by_header))
-
-
-def _feed_lines(spark: SparkSession, data_dir: str, csv_files: str | None, by_header: bool) -> DataFrame:
-    if not csv_files:
-        return read_table(spark, data_dir, "feed_lines")
-    path = f"{data_dir}/{csv_files}"
-    return feed.lines_by_header(spark, path) if by_header else feed.lines_of_files(spark.read.text(path))
+    return feed.audit_files(feed.read_lines(spark, data_dir, csv_files, by_header))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +43,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_names_and_addresses(
-    spark: SparkSession, data_dir: str, seed: int = rules.SEED, card_secret: str = ""
+    spark: SparkSession, data_dir: str, seed: int = rules.SEED, card_secret_file: str | None = None
 ) -> DataFrame:
     """Give every record a hashed card and a substitute merchant, city and postal code, for sharing."""
     raw, pool = feed.read_raw_transactions(spark, data_dir), read_merchant_pool(spark, data_dir)
@@ -58,7 +51,7 @@ def mask_names_and_addresses(
         cleaning.normalise(raw)
         .transform(masking.with_substitute_merchant, pool, seed=seed)
         .transform(masking.with_substitute_address, seed=seed)
-        .withColumn("cc_num_masked", card_hash(F.col("cc_num"), card_secret))
+        .withColumn("cc_num_masked", card_hash(F.col("cc_num"), read_card_secret(spark, card_secret_file)))
         .select("src_row", "trans_num", "cc_num_masked", "category", "merchant_ca", "city_ca", "postal_code")
     )
 

@@ -1,7 +1,7 @@
 -- Fraud by province, straight from raw transactions.
 WITH kept AS (
     SELECT
-        src_row, cc_num, is_fraud, trans_date_trans_time,
+        src_row, trans_num, cc_num, is_fraud, trans_date_trans_time,
         round_even(amt * 1.37::DOUBLE * 100, 0) / 100 AS amount_cad,
         CASE
             WHEN state IN ('AK', 'CA', 'HI', 'NV', 'OR', 'WA') THEN 'BC'
@@ -17,7 +17,7 @@ WITH kept AS (
     QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY src_row) = 1
 ), facts AS (
     SELECT
-        is_fraud,
+        trans_num, is_fraud,
         CAST(trans_date_trans_time AS DATE) AS day,
         try_cast(amount_cad AS DECIMAL(10, 2)) AS amount_cad,
         first(province_code) OVER (PARTITION BY cc_num ORDER BY src_row) AS province_code
@@ -31,5 +31,5 @@ SELECT
     CAST((20000 * fraud_count + total_transactions) // nullif(2 * total_transactions, 0) * 0.01
         AS DECIMAL(5, 2)) AS fraud_rate_pct
 FROM facts
-WHERE amount_cad IS NOT NULL AND day BETWEEN DATE '2019-01-01' AND DATE '2020-06-21'
+WHERE amount_cad IS NOT NULL AND length(trans_num) <= 50 AND day BETWEEN DATE '2019-01-01' AND DATE '2020-06-21'
 GROUP BY province_code

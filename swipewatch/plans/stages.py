@@ -15,13 +15,13 @@ from swipewatch import rules, schemas
 from swipewatch.functions.measures import is_fraud
 from swipewatch.functions.numeric import correlation
 from swipewatch.functions.risk import is_mapped_category
-from swipewatch.operators import card_baselines, feature_checks, fraud_reports, loading, profiling, star
-from swipewatch.operators.constraints import check_keys
+from swipewatch.operators import card_baselines, constraints, feature_checks, fraud_reports, loading, profiling, star
 from swipewatch.operators.localisation import localise
 from swipewatch.operators.reconciliation import reconcile
 from swipewatch.operators.risk_features import with_risk_features
 from swipewatch.session import run_together
 from swipewatch.sources import csv_files, files
+from swipewatch.sources.card_secret import read_card_secret, secret_check_value
 from swipewatch.sources.feed import read_raw_transactions
 from swipewatch.sources.merchant_pool import read_merchant_pool
 from swipewatch.sources.reports import read_figures, reset_figures, write_figures
@@ -35,7 +35,7 @@ def localise_transactions(
     data_dir: str,
     out_dir: str | None = None,
     rate: float = rules.USD_TO_CAD,
-    card_secret: str = "",
+    card_secret_file: str | None = None,
 ) -> DataFrame:
     """Stage 1: deduplicate, pseudonymise and localise raw transactions, and store them."""
     out_dir = output_dir(spark, out_dir, "localise")
@@ -47,7 +47,7 @@ def localise_transactions(
         F.min("trans_date_trans_time").alias("first_time"),
         F.max("trans_date_trans_time").alias("last_time"),
     )
-    path = table_path(out_dir, "localised_transactions")
+    path, card_secret = table_path(out_dir, "localised_transactions"), read_card_secret(spark, card_secret_file)
     stage, source = run_together(
         spark, lambda: write_table(localise(raw, pool, rate, card_secret=card_secret), path), delivered.first
     )
@@ -124,24 +124,28 @@ def build_star_schema(
     rows = star.with_fact_attributes(features)
     fact = star.keyed_facts(rows, order, dimensions["dim_customer"], dimensions["dim_merchant"])
     fact = write_table(fact, table_path(out_dir, FACT))
-    count, warnings = run_together(spark, fact.count, lambda: check_keys(fact, dimensions, strict))
+    count, warnings = run_together(spark, fact.count, lambda: constraints.check_keys(fact, dimensions, strict))
     write_figures(spark, out_dir, "build_star_schema", {"rows": count, "warnings": warnings})
     return fact
 
 
 def load_star_schema(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: rules.Calendar = rules.CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    calendar: rules.Calendar = rules.CALENDAR,
+    check_keys: bool = True,
 ) -> DataFrame:
     """Stage 4: fill a new typed warehouse from a built star, and return its fact.
 
-    Facts whose amount, score or date the warehouse cannot hold are quarantined.
+    Rows that break a constraint of the warehouse are quarantined, each with its reason. A star straight from
+    stage 3 has sound keys, and can be loaded faster without `check_keys`.
     """
     out_dir = output_dir(spark, out_dir, "load")
     customers, merchants = read_tables(spark, data_dir, "dim_customer", "dim_merchant")
     fact = spark.read.parquet(table_path(data_dir, FACT))
-    warehouse = Warehouse(spark, f"{out_dir}/warehouse")
-    dimensions = star.all_dimensions(customers, merchants, calendar)
-    figures = loading.load_star(warehouse, dimensions, fact, f"{out_dir}/quarantine/{FACT}", calendar)
+    warehouse, tables = Warehouse(spark, f"{out_dir}/warehouse"), star.all_dimensions(customers, merchants, calendar)
+    figures = loading.load_star(warehouse, tables | {FACT: fact}, f"{out_dir}/quarantine", calendar, check_keys)
     write_figures(spark, out_dir, "load_star_schema", figures)
     return warehouse.read(FACT).drop("created_at")
 
@@ -152,24 +156,29 @@ def raw_to_report_run(
     out_dir: str | None = None,
     calendar: rules.Calendar = rules.CALENDAR,
     rate: float = rules.USD_TO_CAD,
-    card_secret: str = "",
+    card_secret_file: str | None = None,
 ) -> DataFrame:
     """Run all stages into a new warehouse and report its fraud by province.
 
     A stage is finished once its tables and its report are written. Started again with the same
-    `out_dir`, the run keeps the finished stages and carries on from the first unfinished one.
+    `out_dir`, the run keeps the finished stages and carries on from the first unfinished one. It refuses
+    to do so with other input files or options, since the finished stages would not reflect them.
     """
     out_dir = output_dir(spark, out_dir, "run")
+    inputs = (read_raw_transactions(spark, data_dir), read_merchant_pool(spark, data_dir))
+    secret = secret_check_value(spark, card_secret_file, files.qualified(spark, out_dir))
+    options = {"rate": rate, "calendar": repr(calendar), "card_secret": secret}
+    _claim(spark, out_dir, {"input": [files.fingerprint(table) for table in inputs], **options})
     warehouse = Warehouse(spark, f"{out_dir}/warehouse")
 
     def stored(*tables: str) -> bool:
         return all(files.is_finished(spark, table_path(out_dir, table)) for table in tables)
 
     stages = {
-        "localise_transactions": partial(localise_transactions, spark, data_dir, out_dir, rate, card_secret),
+        "localise_transactions": partial(localise_transactions, spark, data_dir, out_dir, rate, card_secret_file),
         "engineer_risk_features": partial(engineer_risk_features, spark, out_dir, out_dir),
         "build_star_schema": partial(build_star_schema, spark, out_dir, out_dir, calendar),
-        "load_star_schema": partial(load_star_schema, spark, out_dir, out_dir, calendar),
+        "load_star_schema": partial(load_star_schema, spark, out_dir, out_dir, calendar, check_keys=False),
     }
     has_tables = [stored("localised_transactions"), stored("feature_transactions"), stored(*STAR), warehouse.has(*STAR)]
     finished = [complete and read_figures(spark, out_dir, name) for name, complete in zip(stages, has_tables)]
@@ -186,6 +195,17 @@ def raw_to_report_run(
     return fraud_reports.by_customer_attribute(warehouse.read(FACT), warehouse.read("dim_customer"), "province_code")
 
 
+def _claim(spark: SparkSession, out_dir: str, run: Mapping[str, Any]) -> None:
+    """Record which run `out_dir` belongs to, or raise if it belongs to another."""
+    earlier = read_figures(spark, out_dir, "raw_to_report_run")
+    if not earlier:
+        # Stages that were run by themselves into this folder may have had any input.
+        reset_figures(spark, out_dir, "localise_transactions")
+        write_figures(spark, out_dir, "raw_to_report_run", run)
+    elif changed := [name for name, value in run.items() if earlier.get(name) != value]:
+        raise ValueError(f"{out_dir} holds a run with another {' and '.join(changed)}; choose a new folder")
+
+
 def stage_file_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature stage as CSV for tools that need it, and return what the files hold."""
     path = table_path(output_dir(spark, out_dir, "stage-csv"), "feature_transactions", "csv")

@@ -78,11 +78,6 @@ def dimension_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
-def _quarantine_path(warehouse: Warehouse, out_dir: str, source: str) -> str:
-    """Refused rows are kept under the number of the load that refused them."""
-    return f"{out_dir}/quarantine/{source}/load={warehouse.next_load(FACT)}"
-
-
 def load_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: rules.Calendar = rules.CALENDAR
 ) -> DataFrame:
@@ -90,7 +85,7 @@ def load_warehouse(
     out_dir = output_dir(spark, out_dir, "load")
     export = read_table(spark, data_dir, "fact_staging")
     warehouse = loading.open_warehouse(spark, data_dir, out_dir, calendar)
-    figures = loading.load_fact_export(warehouse, export, _quarantine_path(warehouse, out_dir, "fact_staging"))
+    figures = loading.load_fact_export(warehouse, export, loading.next_quarantine(spark, out_dir, "fact_staging"))
     write_figures(spark, out_dir, "load_warehouse", figures)
     return warehouse.read(FACT).drop("created_at")
 
@@ -111,7 +106,7 @@ def export_star_and_reconcile(
 
     exports = dict(run_together(spark, *(partial(export, table) for table in STAR)))
     warehouse = Warehouse(spark, f"{out_dir}/export/warehouse")
-    warehouse.fill(exports)
+    loading.fill(warehouse, exports)
 
     def compare(table: str) -> tuple[str, int, int, int, str]:
         stored = warehouse.read(table)
@@ -139,10 +134,11 @@ def merge_new_transactions(
     out_dir = output_dir(spark, out_dir, "merge")
     batch, fact = read_tables(spark, data_dir, "feature_transactions", FACT)
     warehouse = loading.open_warehouse(spark, data_dir, out_dir, calendar)
-    loading.merge_transactions(warehouse, batch, _quarantine_path(warehouse, out_dir, "feature_transactions"), calendar)
+    quarantine_path = loading.next_quarantine(spark, out_dir, "feature_transactions")
+    figures = loading.merge_transactions(warehouse, batch, quarantine_path, calendar)
     stored = warehouse.read(FACT)
     warnings = constraints.check_keys(stored, warehouse.dimensions())
-    write_figures(spark, out_dir, "merge_new_transactions", {"warnings": warnings})
+    write_figures(spark, out_dir, "merge_new_transactions", {**figures, "warnings": warnings})
     return _marking_new(stored, fact, "transaction_key").select(
         "transaction_key", "customer_key", "merchant_key", "date_key", "trans_num", "amount_cad", "is_fraud", "is_new"
     )
@@ -161,7 +157,8 @@ def publish_predictions(spark: SparkSession, data_dir: str, out_dir: str | None
     fact = warehouse.read(FACT) if warehouse.has(FACT) else read_table(spark, data_dir, FACT)
     has_earlier = has_table(spark, data_dir, PREDICTIONS)
     warehouse.create_predictions(read_table(spark, data_dir, PREDICTIONS) if has_earlier else None)
-    versions = publishing.publish_scores(warehouse, scores, fact, f"{out_dir}/quarantine/score_batch")
+    quarantine_path = loading.next_quarantine(spark, out_dir, "score_batch")
+    versions = publishing.publish_scores(warehouse, scores, fact, quarantine_path)
     write_figures(spark, out_dir, "publish_predictions", {"rows_per_version": versions})
     return warehouse.predictions().select(
         "trans_num", "model_version", "is_fraud", "ml_fraud_prob", "ml_fraud_flag", "ml_risk_tier", "is_test_set"

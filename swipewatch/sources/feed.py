@@ -63,6 +63,14 @@ def lines_by_header(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, data_dir: str, csv_files: str | None = None, by_header: bool = False) -> DataFrame:
+    """The folder's table ``feed_lines``, or the lines of its files that match the pattern `csv_files`."""
+    if not csv_files:
+        return read_table(spark, data_dir, "feed_lines")
+    path = f"{data_dir}/{csv_files}"
+    return lines_by_header(spark, path) if by_header else lines_of_files(spark.read.text(path))
+
+
 def _all_text(columns: Iterable[str]) -> str:
     return ", ".join(f"`{name}` string" for name in (*columns, "_misshapen"))
 
@@ -134,9 +142,16 @@ def write_intake(lines: DataFrame, path: str) -> None:
     files.replace_output(records, path, partitionBy="outcome")
 
 
-def read_accepted(spark: SparkSession, path: str) -> DataFrame:
-    """The raw transactions that `write_intake` stored in or below `path`."""
-    return _read_outcome(spark, path, "accepted").select(*RECORD.names)
+def take_delivery(lines: DataFrame, folder: str) -> str:
+    """`write_intake` to a new numbered subfolder of `folder`, whose path is returned."""
+    path = files.next_part(lines.sparkSession, folder, "delivery")
+    write_intake(lines, path)
+    return path
+
+
+def read_accepted(spark: SparkSession, path: str, *origin: str) -> DataFrame:
+    """The raw transactions that `write_intake` stored in or below `path`, with the `origin` columns of their lines."""
+    return _read_outcome(spark, path, "accepted").select(*RECORD.names, *origin)
 
 
 def intake_path(folder: str) -> str:

@@ -3,8 +3,10 @@
 import json
 from collections.abc import Mapping
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -56,6 +58,40 @@ def finished_parts(spark: SparkSession, folder: str, name: str) -> list[int]:
     return sorted(int(part.removeprefix(f"{name}=")) for part in parts)
 
 
+def all_parts(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """In order, the numbers of the subfolders ``name=<number>``, finished or not."""
+    system, pattern = _locate(spark, f"{folder}/{name}=*")
+    return sorted(int(part.getPath().getName().removeprefix(f"{name}=")) for part in system.globStatus(pattern) or ())
+
+
+def next_part(spark: SparkSession, folder: str, name: str) -> str:
+    """The subfolder ``name=<number>`` that comes after all those in `folder`."""
+    return f"{folder}/{name}={max(all_parts(spark, folder, name), default=-1) + 1}"
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename the finished folder `draft` to the free `path`, in one step where the file system can."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{draft} could not be published as {path}")
+
+
+def discard_draft(spark: SparkSession, draft: str) -> None:
+    """Remove a folder that the caller has just written under a new random name."""
+    system, location = _locate(spark, draft)
+    system.delete(location, True)
+
+
+def fingerprint(df: DataFrame) -> int | None:
+    """A number that changes when a file that `df` reads is added, removed or written again. No content is read."""
+    paths = [unquote(path) for path in df.inputFiles()]
+    if not paths:
+        return None
+    listing = df.sparkSession.read.format("binaryFile").load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def write_json(spark: SparkSession, path: str, content: Mapping[str, Any]) -> None:
     """Write one JSON object to the file `path`, replacing any earlier one."""
     text = json.dumps(content, indent=2, ensure_ascii=False, default=str) + "\n"

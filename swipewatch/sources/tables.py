@@ -13,19 +13,34 @@ from swipewatch import schemas
 from swipewatch.session import run_together
 from swipewatch.sources import csv_files, files
 
+MONTH = "month"
+
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where a data folder keeps the table `name`."""
     return f"{data_dir}/{name}.{file_format}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name`, checked against its declared schema. Unfinished warehouse loads are left out."""
+def read_table(spark: SparkSession, data_dir: str, name: str, with_month: bool = False) -> DataFrame:
+    """The table `name`, checked against its declared schema. Unfinished warehouse loads are left out.
+
+    `with_month` keeps the column `MONTH` of a table that is divided by it. A filter on it skips whole folders.
+    """
     path, csv_path, schema = table_path(data_dir, name), table_path(data_dir, name, "csv"), schemas.TABLES[name]
     if not files.exists(spark, path) and files.exists(spark, csv_path):
         return csv_files.read_csv(spark, csv_path, schema)
-    loads = [f"{path}/load={load}" for load in files.finished_parts(spark, path, "load")]
-    return schemas.conform(spark.read.parquet(*loads or [path]), schema, name)
+    if not files.all_parts(spark, path, "load"):
+        return schemas.conform(spark.read.parquet(path), schema, name)
+    loaded = read_loads(spark, path, schema, files.finished_parts(spark, path, "load"))
+    return loaded if with_month else loaded.drop(MONTH)
+
+
+def read_loads(spark: SparkSession, path: str, schema: T.StructType, loads: Sequence[int]) -> DataFrame:
+    """Some loads of the table in `path`, with the columns that name their subfolders after the declared ones."""
+    if not loads:
+        return small_table(spark, [], schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/load={load}" for load in loads)).drop("load")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch import schemas
-from swipewatch.functions.dates import load_time
+from swipewatch.functions.dates import load_time, month_key
 from swipewatch.session import run_together
 from swipewatch.sources import files
-from swipewatch.sources.tables import small_table, table_path
+from swipewatch.sources.loads import LoadedTable
+from swipewatch.sources.tables import MONTH, small_table, table_path
 
 DIMENSIONS = ("dim_customer", "dim_merchant", "dim_date", "dim_alert_type")
 FACT = "fact_transaction"
@@ -23,9 +24,8 @@ _DIMENSION_FLAGS = ("is_high_risk_category", "is_weekend", "is_holiday_ca")
 class Warehouse:
     """Tables with declared types, for one writer at a time.
 
-    Each append to a star table goes to its own folder, ``load=<n>``, and is read only once Spark
-    has marked it finished. A stopped load is therefore invisible, and the next one replaces it.
-    The root is a data folder, so every report can read from it.
+    Each star table is a `LoadedTable`, and the fact's loads are divided by month. The root is a data folder,
+    so every report and stream can read from it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -34,78 +34,64 @@ class Warehouse:
 
     def has(self, *tables: str) -> bool:
         """Whether all these star tables have been created."""
-        return all(self._loads(table) for table in tables)
+        return all(self._table(table).loads() for table in tables)
 
     def create(self, initial: Mapping[str, DataFrame]) -> None:
-        """Create those of the `initial` star tables that are absent, and leave the others alone."""
-        self.fill({table: rows for table, rows in initial.items() if not self.has(table)})
-
-    def fill(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write the first load of each of `tables`, dimensions before the fact.
-
-        Filling again replaces that load, unless later ones build on its keys.
-        """
-        if any(self._loads(table)[1:] for table in tables):
-            raise ValueError(f"the warehouse in {self.root} has been added to and cannot be filled again")
-        dimensions = (partial(self._write, table, 0, tables[table]) for table in tables if table != FACT)
-        run_together(self.spark, *dimensions)
-        if FACT in tables:
-            self._write(FACT, 0, tables[FACT])
+        """Create those of the `initial` star tables that are absent, dimensions first, and leave the others alone."""
+        absent = [table for table in initial if not self.has(table)]
+        run_together(self.spark, *(partial(self.append, table, initial[table]) for table in absent if table != FACT))
+        if FACT in absent:
+            self.append(FACT, initial[FACT])
 
     def read(self, table: str) -> DataFrame:
         """The rows of a star table as of now; later loads do not change the result."""
-        schema, loads = schemas.TABLES[table], self._loads(table)
-        if not loads:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(self._load_path(table, load) for load in loads))
+        return self._table(table).read()
 
     def dimensions(self) -> dict[str, DataFrame]:
         """The four dimensions by name."""
         return {table: self.read(table) for table in DIMENSIONS}
 
-    def next_load(self, table: str) -> int:
-        """The number that the next append to a star table will have."""
-        return max(self._loads(table), default=-1) + 1
+    def next_key(self, table: str) -> int:
+        """The key after a star table's highest; 1 if it is empty. No row is read for it."""
+        return (self._table(table).totals()["highest_key"] or 0) + 1
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add typed rows to a star table, all or none. The load time defaults to now, a dimension's flags to 0."""
-        self._write(table, self.next_load(table), rows)
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add typed rows to a star table, all or none, and return their number.
+
+        The load time defaults to now, and a dimension's flags to 0.
+        """
+        defaults = {"created_at": load_time()} if table == FACT else dict.fromkeys(_DIMENSION_FLAGS, F.lit(0))
+        missing = {name: value for name, value in defaults.items() if name not in rows.columns}
+        return self._table(table).append(rows.withColumns(missing))
 
     def create_predictions(self, initial: DataFrame | None = None) -> None:
         """Create the predictions table, with the `initial` rows if any, unless it exists."""
-        if not files.is_finished(self.spark, self._path(PREDICTIONS)):
+        if not files.is_finished(self.spark, self._predictions_path):
             rows = small_table(self.spark, [], schemas.ML_PREDICTIONS) if initial is None else initial
-            files.replace_output(rows, self._path(PREDICTIONS), partitionBy="model_version")
+            files.replace_output(rows, self._predictions_path, partitionBy="model_version")
 
     def predictions(self) -> DataFrame:
         """The published predictions. A filter on ``model_version`` reads only that version's files."""
-        stored = self.spark.read.schema(schemas.ML_PREDICTIONS).parquet(self._path(PREDICTIONS))
+        stored = self.spark.read.schema(schemas.ML_PREDICTIONS).parquet(self._predictions_path)
         # Spark reads an empty partition value back as null, and no version is null.
         return stored.fillna({"model_version": ""}).select(*schemas.ML_PREDICTIONS.names)
 
     def replace_versions(self, rows: DataFrame) -> None:
         """Replace every model version that occurs in `rows`, and touch no other."""
-        rows = schemas.conform(rows, schemas.ML_PREDICTIONS, PREDICTIONS)
-        path = self._path(PREDICTIONS)
+        rows, path = schemas.conform(rows, schemas.ML_PREDICTIONS, PREDICTIONS), self._predictions_path
         files.replace_output(rows, path, partitionBy="model_version", partitionOverwriteMode="dynamic")
 
     def register_views(self) -> None:
         """Make the tables, as of now, available to ``spark.sql`` under their names."""
         for table in STAR:
             self.read(table).createOrReplaceTempView(table)
-        if files.exists(self.spark, self._path(PREDICTIONS)):
+        if files.exists(self.spark, self._predictions_path):
             self.predictions().createOrReplaceTempView(PREDICTIONS)
 
-    def _write(self, table: str, load: int, rows: DataFrame) -> None:
-        defaults = {"created_at": load_time()} if table == FACT else dict.fromkeys(_DIMENSION_FLAGS, F.lit(0))
-        complete = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
-        files.replace_output(schemas.conform(complete, schemas.TABLES[table], table), self._load_path(table, load))
-
-    def _path(self, table: str) -> str:
-        return table_path(self.root, table)
-
-    def _load_path(self, table: str, load: int) -> str:
-        return f"{self._path(table)}/load={load}"
+    @property
+    def _predictions_path(self) -> str:
+        return table_path(self.root, PREDICTIONS)
 
-    def _loads(self, table: str) -> list[int]:
-        return files.finished_parts(self.spark, self._path(table), "load")
+    def _table(self, table: str) -> LoadedTable:
+        schema, folders = schemas.TABLES[table], {MONTH: month_key(F.col("date_key"))} if table == FACT else {}
+        return LoadedTable(self.spark, self.root, table, schema, schema.names[0], folders)

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from swipewatch import schemas
+from swipewatch.sources import files
 from swipewatch.sources.tables import table_path
 
 
@@ -22,11 +24,18 @@ class Pacing:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pacing: Pacing) -> DataFrame:
-    """The Parquet files of the table `name`, with its declared schema, as they arrive."""
+    """The Parquet files of the table `name`, with its declared schema, as they arrive.
+
+    A load that is unfinished will never be finished, so its files are left out.
+    """
     # A file stream takes a plain path only if it is a folder; as a pattern it may also be one file.
     pattern = table_path(data_dir, f"[{name[0]}]{name[1:]}")
     reader = spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", pacing.files_per_batch).parquet(pattern)
+    stream = reader.option("maxFilesPerTrigger", pacing.files_per_batch).parquet(pattern)
+    path = table_path(data_dir, name)
+    for load in set(files.all_parts(spark, path, "load")) - set(files.finished_parts(spark, path, "load")):
+        stream = stream.where(~F.col("_metadata.file_path").contains(f"/{name}.parquet/load={load}/"))
+    return stream
 
 
 def run_stream(writer: DataStreamWriter, checkpoint_dir: str, pacing: Pacing) -> None:

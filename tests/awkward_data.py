@@ -30,11 +30,18 @@ def _scatter_ids(rows, rng, column):
         row[column] = value
 
 
+def _lengthen(rows):
+    """Give some transactions a number of the longest allowed length, and some a longer one."""
+    for place, row in enumerate(rows[::40]):
+        row["trans_num"] = str(place).rjust(50 + place % 2, "x")
+
+
 def _raw(rows, rng):
     _scatter_ids(rows, rng, "src_row")
     _plant(rows, rng, 1 / 3, trans_num=["re-sent"])
     _plant(rows, rng, 1 / 3, cc_num=["000000000000001"])
     _plant(rows, rng, 0.1, trans_date_trans_time=[SKIPPED_HOUR])
+    _lengthen(rows)
     padded = ["\N{IDEOGRAPHIC SPACE}TRAVEL\N{EM SPACE}\n", *ODD_TEXT, None]
     _plant(rows, rng, 0.1, category=padded, gender=padded, merchant=padded, state=["tx", " TX", "TX", None])
     _plant(rows, rng, 0.1, amt=[None, 0.0, -0.0, -5.0, 0.5, 72992700.72, 72992700.73, 1e15], city_pop=[None, 30_000])
@@ -61,6 +68,8 @@ def _features(rows, rng):
     _stage(rows, rng)
     _plant(rows, rng, 0.1, fraud_score=[None, -0.01, 0.0, 10.0, 100.0, 100.01, 999.994, 999.995], risk_tier=ODD_TEXT)
     _plant(rows, rng, 0.1, amount_zscore=[-3.02, -3.01, -1.0, 0.0, 2.0, 3.01, 3.02], age_group=[*ODD_TEXT, None])
+    _plant(rows, rng, 0.005, amount_zscore=[9999.99994, -9999.99995, 1e5])
+    _lengthen(rows)
 
 
 def _fact(rows, rng):

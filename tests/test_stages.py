@@ -172,3 +172,22 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(spark, tiny_dir
     loaded = Warehouse(spark, f"{out_dir}/warehouse").read("fact_transaction").count()
     refused = spark.read.parquet(f"{out_dir}/quarantine/fact_transaction").where("reason is not null").count()
     assert refused > 0 and loaded + refused == len(read_rows(out_dir, "feature_transactions"))
+
+
+def test_a_run_is_not_continued_with_other_input_or_options(spark, tiny_dir, data_dir, tmp_path, out_dir):
+    # The secrets are made up for the test.
+    for name in ("pepper", "paprika"):
+        (tmp_path / name).write_text(f"ground-{name}")
+    run = {"data_dir": tiny_dir, "out_dir": out_dir, "card_secret_file": str(tmp_path / "pepper")}
+    stages.raw_to_report_run(spark, **run)
+    for changed, options in (
+        ("input", {"data_dir": data_dir}),
+        ("rate", {"rate": 2.0}),
+        ("calendar", {"calendar": rules.Calendar(end=rules.CALENDAR.start)}),
+        ("card_secret", {"card_secret_file": str(tmp_path / "paprika")}),
+        ("card_secret", {"card_secret_file": None}),
+    ):
+        with pytest.raises(ValueError, match=f"another {changed};"):
+            stages.raw_to_report_run(spark, **run | options)
+    assert_matches_sql(stages.raw_to_report_run(spark, **run), "raw_to_report_run", tiny_dir)
+    assert not any(b"ground-" in path.read_bytes() for path in Path(out_dir).rglob("*") if path.is_file())
