@@ -51,11 +51,23 @@ def classification_report(
     return confusion_matrix(scores, by, threshold).select(*by, labelled_rows("class_name", lines), accuracy)
 
 
+def class_sums(scores: DataFrame) -> list[Column]:
+    """Aggregates: ``fraud`` and ``legit`` rows, and if amounts are known, the ``priced`` frauds and their ``amount``.
+
+    Rows that are such sums already, for one score each, are added up. The curves and metrics accept them too.
+    """
+    if "fraud" in scores.columns:
+        return [F.sum(name).alias(name) for name in ("fraud", "legit", "priced", "amount") if name in scores.columns]
+    sums = [F.count_if(is_fraud()).alias("fraud"), F.count_if(~is_fraud()).alias("legit")]
+    if "amount_cad" in scores.columns:
+        amount = F.when(is_fraud(), F.col("amount_cad"))
+        sums += [F.count(amount).alias("priced"), F.sum(amount).alias("amount")]
+    return sums
+
+
 def _ranked_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per distinct score, its ``fraud`` and ``legit`` rows with their running totals from the top."""
-    counts = scores.groupBy(*by, "score").agg(
-        F.count_if(is_fraud()).alias("fraud"), F.count_if(~is_fraud()).alias("legit")
-    )
+    counts = scores.groupBy(*by, "score").agg(*class_sums(scores)).drop("priced", "amount")
     return running_totals(counts.withColumn("descending", -F.col("score")), by, "descending", ["fraud", "legit"])
 
 

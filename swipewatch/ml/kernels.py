@@ -137,3 +137,13 @@ def nearest(
         ranked = np.lexsort((candidate, square, point))
         kept = ranked[np.arange(len(point)) - np.searchsorted(point, point) < count]
         yield point[kept], candidate[kept], square[kept]
+
+
+def z_order(batch: np.ndarray, shift: np.ndarray) -> list[bytes]:
+    """For each column, bytes that sort along the Z-order curve of a grid moved by `shift`, from 0 to 1 per feature.
+
+    The grid has 2^48 steps of 1/4096 in each feature. Values beyond it share its edge.
+    """
+    steps = np.clip(batch * 2**12 + (shift + 0.5) * 2**47, 0, 2**48 - 1).astype(">u8", order="C")
+    bits = np.unpackbits(steps[:, :, None].view(np.uint8)[:, :, 2:], axis=2)
+    return [place.tobytes() for place in np.packbits(bits.transpose(1, 2, 0).reshape(batch.shape[1], -1), axis=1)]

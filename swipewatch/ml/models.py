@@ -1,18 +1,29 @@
-"""A trained fraud model: a classifier together with the encoders that it was trained behind."""
+"""A trained fraud model: a classifier together with the encoders that it was trained behind.
 
-from collections.abc import Mapping, Sequence
+Every classifier adds ``fraud_prob`` and ``log_odds`` to a feature matrix, and can also explain them by a ``bias``
+and the features' exact Shapley ``contributions``.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from math import inf, nextafter
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.functions.numeric import clip
 from swipewatch.functions.risk import probability
-from swipewatch.ml.features import FEATURES, Encoders, assembled, standardised
-from swipewatch.ml.trees import TreeEnsemble
+from swipewatch.ml.features import FEATURES, Encoders, assembled
+from swipewatch.ml.trees import LEAF, Node, TreeEnsemble
 from swipewatch.session import run_together
 from swipewatch.sources import files
+from swipewatch.sources.tables import read_table
+from swipewatch.sources.workspace import output_dir
+
+# A forest can vote unanimously. Its log-odds are taken this far from certainty, so that they stay finite.
+_LEAST_DOUBT = 1e-12
 
 
 @dataclass(frozen=True)
@@ -33,9 +44,18 @@ class LogisticClassifier:
         files.write_json(spark, f"{path}/terms.json", asdict(self))
 
     def with_probability(self, matrix: DataFrame) -> DataFrame:
-        """Standardise the features and add ``fraud_prob``."""
-        log_odds = sum((F.col(name) * weight for name, weight in self.coefficients.items()), F.lit(self.intercept))
-        return standardised(matrix, self.scaling).withColumn("fraud_prob", probability(log_odds))
+        """Add ``log_odds`` and ``fraud_prob``."""
+        scored = matrix.withColumn("log_odds", sum(map(self._term, self.coefficients), F.lit(self.intercept)))
+        return scored.withColumn("fraud_prob", probability(F.col("log_odds")))
+
+    def with_contributions(self, matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Also add the parts of the log-odds. An absent feature has its training mean, where its term is 0."""
+        parts = {"bias": F.lit(self.intercept), "contributions": F.array(*map(self._term, features))}
+        return self.with_probability(matrix).withColumns(parts)
+
+    def _term(self, feature: str) -> Column:
+        mean, deviation = self.scaling[feature]
+        return (F.col(feature) - mean) / deviation * self.coefficients[feature]
 
 
 @dataclass(frozen=True)
@@ -54,9 +74,37 @@ class ForestClassifier:
         self.forest.write().session(spark).overwrite().save(path)
 
     def with_probability(self, matrix: DataFrame) -> DataFrame:
-        """Add ``fraud_prob``."""
+        """Add ``fraud_prob``, the trees' mean share of fraud, and its ``log_odds``."""
         fraud_prob = vector_to_array(F.col("probability"))[1].alias("fraud_prob")
-        return self.forest.transform(assembled(matrix)).select(*matrix.columns, fraud_prob)
+        scored = self.forest.transform(assembled(matrix)).select(*matrix.columns, fraud_prob)
+        chance = clip(F.col("fraud_prob"), _LEAST_DOUBT, 1 - _LEAST_DOUBT)
+        return scored.withColumn("log_odds", F.log(chance / (1 - chance)))
+
+    def with_contributions(self, matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Also add the parts of ``fraud_prob``; a forest's trees add up in probability, not in log-odds."""
+        explained = self._as_ensemble(matrix.sparkSession).with_contributions(matrix, features)
+        return self.with_probability(explained.drop("log_odds", "fraud_prob"))
+
+    def _as_ensemble(self, spark: SparkSession) -> TreeEnsemble:
+        """Python sees a forest's nodes only in its saved form. They are as many as the forest in memory has."""
+        path, n_trees = output_dir(spark, None, "forest"), self.forest.getNumTrees
+        self.save(spark, path)
+        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").select("*", "split.*")
+        tests = ("featureIndex", F.get("leftCategoriesOrThreshold", 0))
+        nodes, depths = [], {}
+        # Spark numbers a parent before its children.
+        for tree, node_id, left, right, weights, feature, limit in sorted(
+            saved.select("treeID", "id", "leftChild", "rightChild", "impurityStats", *tests).collect()
+        ):
+            depth, cover = depths.pop((tree, node_id), 0), sum(weights)
+            if left < 0:
+                rest = (LEAF, 0.0, [], node_id, node_id, weights[1] / cover / n_trees)
+            else:
+                # Spark ML goes left up to and including its limit; a node goes left only below its threshold.
+                rest = (FEATURES[feature], nextafter(limit, inf), [], left, right, 0.0)
+                depths[tree, left] = depths[tree, right] = depth + 1
+            nodes.append(Node(node_id, tree + 1, depth, *rest, cover))
+        return TreeEnsemble(nodes)
 
 
 _FORMATS = {"logistic": LogisticClassifier, "forest": ForestClassifier, "trees": TreeEnsemble}
@@ -90,6 +138,21 @@ class FraudModel:
         files.write_json(spark, f"{path}/model.json", {"name": self.name, "format": stored_as, "features": FEATURES})
 
     def with_probability(self, transactions: DataFrame) -> DataFrame:
-        """Add ``fraud_prob`` to featured transactions, and leave their own columns as they are."""
+        """Add ``log_odds`` and ``fraud_prob`` to featured transactions, and leave their own columns as they are."""
+        return self._through_matrix(transactions, self.classifier.with_probability)
+
+    def with_contributions(self, transactions: DataFrame, features: Sequence[str]) -> DataFrame:
+        """As `with_probability`, and also add ``bias`` and the ``contributions`` of `features`."""
+        return self._through_matrix(transactions, lambda matrix: self.classifier.with_contributions(matrix, features))
+
+    def _through_matrix(self, transactions: DataFrame, classify: Callable[[DataFrame], DataFrame]) -> DataFrame:
         matrix = self.encoders.to_matrix(transactions.withColumn("_original", F.struct("*")))
-        return self.classifier.with_probability(matrix).select("_original.*", "fraud_prob")
+        classified = classify(matrix.select("_original", *FEATURES)).drop(*FEATURES)
+        return classified.select("_original.*", "*").drop("_original")
+
+
+def deployed_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FraudModel | TreeEnsemble:
+    """The model that a training job saved in `model_dir`, or else the data folder's table ``model_trees``."""
+    if model_dir:
+        return FraudModel.load(spark, model_dir)
+    return TreeEnsemble.from_table(read_table(spark, data_dir, "model_trees"))

@@ -1,7 +1,8 @@
 """Scoring and explaining with a boosted tree model that is stored as a table of nodes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -76,6 +77,11 @@ class TreeEnsemble:
         """The columns that the model tests."""
         return sorted({node.feature for node in self.nodes} - {LEAF})
 
+    def with_left_values(self, vocabularies: Mapping[str, Sequence[str]]) -> "TreeEnsemble":
+        """A model trained on text codes, with each split on a code also listing the values that go left."""
+        listed = (vocabularies.get(node.feature, [])[: max(0, ceil(node.threshold))] for node in self.nodes)
+        return TreeEnsemble([node._replace(left_values=list(values)) for node, values in zip(self.nodes, listed)])
+
     def with_probability(self, df: DataFrame) -> DataFrame:
         """Add ``log_odds`` and ``fraud_prob``."""
         scores = self._per_row(df, self.features, lambda *args: sum(kernels.tree_outputs(*args))[None, :])
@@ -89,7 +95,7 @@ class TreeEnsemble:
         return staged.withColumn("tree_no", F.get(numbers, F.col("tree_no")))
 
     def with_contributions(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Add ``log_odds``, and its parts: ``bias`` and the Shapley ``contributions`` of `features`."""
+        """As `with_probability`, and the parts of the log-odds: ``bias`` and the ``contributions`` of `features`."""
         unexplained = sorted(set(self.features) - set(features))
         if unexplained:
             raise ValueError(f"the model also tests {', '.join(unexplained)}")
@@ -99,7 +105,8 @@ class TreeEnsemble:
             return np.vstack([sum(kernels.tree_outputs(trees, batch)), bias, kernels.shapley_values(trees, batch)])
 
         parts = F.col("_parts")
-        columns = {"log_odds": parts[0], "bias": parts[1], "contributions": F.slice(parts, 3, len(features))}
+        columns = {"log_odds": parts[0], "fraud_prob": probability(parts[0])}
+        columns |= {"bias": parts[1], "contributions": F.slice(parts, 3, len(features))}
         return df.withColumn("_parts", self._per_row(df, features, explain)).withColumns(columns).drop("_parts")
 
     def _per_row(self, df: DataFrame, features: Sequence[str], compute: Callable[..., np.ndarray]) -> Column:
@@ -128,6 +135,8 @@ class TreeEnsemble:
                 return kernels.Leaf(node.cover, node.leaf_value)
             left_codes = None
             if node.feature in vocabularies:
+                if node.threshold and not node.left_values:
+                    raise ValueError(f"the model splits {node.feature} by its code, so it needs its encoders")
                 # Null, and text that no split lists, has code -1 and so finds the last entry.
                 left_codes = np.array([*(value in node.left_values for value in vocabularies[node.feature]), False])
             left, right = (link(by_id[node.tree_no, child]) for child in (node.left_id, node.right_id))

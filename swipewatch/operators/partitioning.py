@@ -7,18 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_TASK_ROWS = 4_000
 # A forest of 200 trees caches nearly 2 kB per row, and a cached partition must fit in memory.
 MAX_TASK_ROWS = 250_000
+NOMINAL_CORES = 8
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """Enough partitions to use every core and keep tasks short, but none too small to be worth it."""
-    cores = spark.sparkContext.defaultParallelism
+def partitions_for(spark: SparkSession, rows: int, cores: int | None = None) -> int:
+    """Enough partitions to use `cores`, by default all, and keep tasks short, but none too small to be worth it."""
+    cores = cores or spark.sparkContext.defaultParallelism
     return max(1, min(cores, ceil(rows / MIN_TASK_ROWS)), ceil(rows / MAX_TASK_ROWS))
 
 
 def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """Lay `df`, which has `rows` rows, out evenly by `keys` and in the same way on every run.
+    """Lay `df`, which has `rows` rows, out evenly by `keys`.
 
-    A period of transactions sits in few files, which would leave most of a cluster idle. Seeded
-    learners also sample by position, so they repeat themselves only on a fixed layout.
+    A period of transactions sits in few files, which would leave most of a cluster idle.
     """
-    return df.repartition(partitions_for(df.sparkSession, rows), *keys).sortWithinPartitions(*keys)
+    return df.repartition(partitions_for(df.sparkSession, rows), *keys)
+
+
+def fixed_layout(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """As `spread`, but in the same partitions and order on every cluster, for learners that sample by position."""
+    return df.repartition(partitions_for(df.sparkSession, rows, NOMINAL_CORES), *keys).sortWithinPartitions(*keys)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.ml import oversampling
+from swipewatch.ml.approximate_neighbours import CurveSearch
 from swipewatch.ml.features import FEATURES, Encoders, fit_scaling, standardised
-from swipewatch.ml.neighbours import APPROXIMATE_REACH
 from swipewatch.ml.split import TimeSplit, with_time_position
 from swipewatch.ml.training import TrainingData
 from swipewatch.sources.reports import write_figures
@@ -17,6 +17,10 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_transactions")
 
 
+def _split_and_encoded(spark: SparkSession, data_dir: str) -> TrainingData:
+    return TrainingData.of(_features(spark, data_dir), "split", "encoders")
+
+
 def encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Select the model features, turn the text ones into codes, and save the codes for later scoring."""
     transactions = _features(spark, data_dir)
@@ -39,7 +43,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and scale the features of all rows by what the training rows alone show."""
-    data = TrainingData.of(_features(spark, data_dir))
+    data = _split_and_encoded(spark, data_dir)
     scaled = standardised(data.matrix(), fit_scaling(data.matrix("train")))
     split = F.when(data.split.conditions["train"], "train").otherwise("test")
     return scaled.select("trans_num", split.alias("split"), *FEATURES)
@@ -49,15 +53,17 @@ def oversample_fraud(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, ratio: float = oversampling.FRAUD_RATIO
 ) -> DataFrame:
     """Make the synthetic frauds that bring training fraud up to `ratio` of the legitimate rows."""
-    data = TrainingData.of(_features(spark, data_dir))
-    legit, fraud = data.sets["train"].legit_count, data.sets["train"].fraud_count
+    data = _split_and_encoded(spark, data_dir)
+    frauds = oversampling.FraudPoints.of(data.matrix("train"))
+    legit, fraud = data.split.sizes["train"] - frauds.size, frauds.size
     added = oversampling.synthetic_count(legit, fraud, ratio)
     counts = {"before": {"legit": legit, "fraud": fraud}, "after": {"legit": legit, "fraud": fraud + added}}
     write_figures(spark, output_dir(spark, out_dir, "oversample"), "oversample_fraud", counts)
-    return oversampling.FraudPoints.of(data.matrix("train")).synthesise(added)
+    return frauds.synthesise(added)
 
 
-def approx_fraud_neighbours(spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
-    """Find five close frauds for every training fraud, with less searching than the exact five need."""
-    frauds = oversampling.FraudPoints.of(TrainingData.of(_features(spark, data_dir)).matrix("train"))
-    return frauds.neighbour_pairs(reach=reach).select("trans_num", "neighbour_rank", "neighbour_trans_num", "distance")
+def approx_fraud_neighbours(spark: SparkSession, data_dir: str, search: CurveSearch = CurveSearch()) -> DataFrame:
+    """Find five close frauds for every training fraud, at a cost per fraud that does not grow with their number."""
+    frauds = oversampling.FraudPoints.of(_split_and_encoded(spark, data_dir).matrix("train"))
+    pairs = frauds.neighbour_pairs(search=search)
+    return pairs.select("trans_num", "neighbour_rank", "neighbour_trans_num", "distance")

@@ -1,4 +1,7 @@
-"""Jobs that apply, replay and explain the tree model saved in the table ``model_trees``."""
+"""Jobs that apply, replay and explain a saved model.
+
+The model is the one that a training job saved in ``model_dir``, or else the table ``model_trees``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from swipewatch import rules
 from swipewatch.functions.risk import model_decision
 from swipewatch.ml import early_stopping, explanation
 from swipewatch.ml.features import FEATURES
+from swipewatch.ml.models import FraudModel, deployed_model
 from swipewatch.ml.split import TIME_ORDER, TimeSplit
 from swipewatch.ml.trees import TreeEnsemble
 from swipewatch.operators.partitioning import spread
@@ -16,10 +20,6 @@ from swipewatch.sources.tables import read_table, table_path, write_table
 from swipewatch.sources.workspace import output_dir
 
 
-def _model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
-    return TreeEnsemble.from_table(read_table(spark, data_dir, "model_trees"))
-
-
 def _set(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, int]:
     """The keys, label and features of one chronological set, and its size."""
     transactions = read_table(spark, data_dir, "feature_transactions")
@@ -29,26 +29,44 @@ def _set(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, int]
 
 
 def _model_and_set(
-    spark: SparkSession, data_dir: str, name: str, sampled: bool = False
-) -> tuple[TreeEnsemble, DataFrame]:
+    spark: SparkSession, data_dir: str, model_dir: str | None, name: str, sampled: bool = False
+) -> tuple[FraudModel | TreeEnsemble, DataFrame]:
     """The model, and the rows of a set or only its `explanation_sample`, spread evenly for scoring."""
-    model, (rows, size) = run_together(spark, lambda: _model(spark, data_dir), lambda: _set(spark, data_dir, name))
+    model, (rows, size) = run_together(
+        spark, lambda: deployed_model(spark, data_dir, model_dir), lambda: _set(spark, data_dir, name)
+    )
     return model, spread(explanation.sample_to_explain(rows) if sampled else rows, size, "transaction_id")
 
 
+def _explained(spark: SparkSession, data_dir: str, model_dir: str | None, sampled: bool) -> DataFrame:
+    model, test = _model_and_set(spark, data_dir, model_dir, "test", sampled)
+    return model.with_contributions(test, FEATURES)
+
+
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = rules.DECISION_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    threshold: float = rules.DECISION_THRESHOLD,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Give every transaction the saved model's probability, flag and tier, and store them."""
-    scored = _model(spark, data_dir).with_probability(read_table(spark, data_dir, "feature_transactions"))
+    model = deployed_model(spark, data_dir, model_dir)
+    scored = model.with_probability(read_table(spark, data_dir, "feature_transactions"))
     columns = {"ml_fraud_prob": F.col("fraud_prob"), **model_decision(F.col("fraud_prob"), threshold)}
     predictions = scored.withColumns(columns).select("trans_num", "is_fraud", "log_odds", *columns)
     return write_table(predictions, table_path(output_dir(spark, out_dir, "score"), "predictions"))
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = early_stopping.PATIENCE) -> DataFrame:
-    """Replay the model tree by tree on the validation period, to find how many trees are worth keeping."""
-    model, validation = _model_and_set(spark, data_dir, "validation")
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, patience: int = early_stopping.PATIENCE, model_dir: str | None = None
+) -> DataFrame:
+    """Replay a boosted model tree by tree on the validation period, to find how many trees are worth keeping."""
+    model, validation = _model_and_set(spark, data_dir, model_dir, "validation")
+    if isinstance(model, FraudModel):
+        model, validation = model.classifier, model.encoders.to_matrix(validation)
+    if not isinstance(model, TreeEnsemble):
+        raise ValueError(f"the model in {model_dir} was not boosted, so it has no rounds to replay")
     return early_stopping.replay(model, validation, patience)
 
 
@@ -61,28 +79,29 @@ def explanation_sample(
     return sample.select("sample_position", "trans_num", "trans_date_trans_time", "is_fraud")
 
 
-def feature_contributions(spark: SparkSession, data_dir: str, sampled: bool = False) -> DataFrame:
-    """Break the log-odds of every test transaction down into a bias and one part per feature."""
-    model, test = _model_and_set(spark, data_dir, "test", sampled)
-    return explanation.contributions_by_feature(model.with_contributions(test, FEATURES))
+def feature_contributions(
+    spark: SparkSession, data_dir: str, sampled: bool = False, model_dir: str | None = None
+) -> DataFrame:
+    """Break the score of every test transaction down into a bias and one part per feature."""
+    return explanation.contributions_by_feature(_explained(spark, data_dir, model_dir, sampled))
 
 
-def contributions_by_value(spark: SparkSession, data_dir: str, sampled: bool = False) -> DataFrame:
+def contributions_by_value(
+    spark: SparkSession, data_dir: str, sampled: bool = False, model_dir: str | None = None
+) -> DataFrame:
     """Show which values of each feature push test scores toward fraud, and which away from it."""
-    model, test = _model_and_set(spark, data_dir, "test", sampled)
-    return explanation.effect_of_values(model.with_contributions(test, FEATURES))
+    return explanation.effect_of_values(_explained(spark, data_dir, model_dir, sampled))
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampled: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampled: bool = False, model_dir: str | None = None
 ) -> DataFrame:
     """Rank the features by how far they move the test scores, and write the ranking as CSV."""
-    model, test = _model_and_set(spark, data_dir, "test", sampled)
-    ranking = explanation.importance(model.with_contributions(test, FEATURES))
+    ranking = explanation.importance(_explained(spark, data_dir, model_dir, sampled))
     return export_report(ranking, f"{output_dir(spark, out_dir, 'importance')}/feature_importance.csv")
 
 
-def explain_top_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_top_transaction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show why the model finds its riskiest test transaction so risky."""
-    model, test = _model_and_set(spark, data_dir, "test")
+    model, test = _model_and_set(spark, data_dir, model_dir, "test")
     return explanation.explain_riskiest(test, model)

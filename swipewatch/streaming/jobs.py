@@ -11,14 +11,16 @@ from swipewatch import rules, schemas
 from swipewatch.functions.measures import ADDITIVE_TYPES, additive_measures, derived_measures, is_fraud, summed_measures
 from swipewatch.functions.risk import model_decision, to_cad
 from swipewatch.functions.substitutes import card_hash
-from swipewatch.ml.models import FraudModel
-from swipewatch.ml.trees import TreeEnsemble
+from swipewatch.ml.models import deployed_model
 from swipewatch.operators import loading, star
 from swipewatch.operators.card_baselines import card_profiles
 from swipewatch.operators.cleaning import first_per_key, normalise
+from swipewatch.operators.constraints import typed_columns
 from swipewatch.operators.fraud_reports import HEADLINE
 from swipewatch.operators.lookups import lookup_join
 from swipewatch.sources import feed, files
+from swipewatch.sources.card_secret import read_card_secret
+from swipewatch.sources.reports import write_figures
 from swipewatch.sources.tables import read_table, small_table
 from swipewatch.sources.warehouse import FACT
 from swipewatch.sources.workspace import output_dir
@@ -68,13 +70,13 @@ def stream_first_transactions(
     out_dir: str | None = None,
     pacing: Pacing = Pacing(),
     rate: float = rules.USD_TO_CAD,
-    card_secret: str = "",
+    card_secret_file: str | None = None,
 ) -> DataFrame:
     """Keep the first copy of each transaction, with its card masked, however late that copy arrives."""
     out_dir = output_dir(spark, out_dir, "transaction-stream")
     masked = normalise(read_stream(spark, data_dir, "raw_transactions", pacing)).select(
         *("trans_num", "src_row", "trans_date_trans_time"),
-        card_hash(F.col("cc_num"), card_secret).alias("cc_num_masked"),
+        card_hash(F.col("cc_num"), read_card_secret(spark, card_secret_file)).alias("cc_num_masked"),
         "category",
         to_cad(F.col("amt"), rate).alias("amount_cad"),
         "is_fraud",
@@ -93,12 +95,22 @@ def stream_star_load(
     pacing: Pacing = Pacing(),
     calendar: rules.Calendar = rules.CALENDAR,
 ) -> DataFrame:
-    """Merge featured transactions into the warehouse as they arrive, with new customers and merchants."""
+    """Merge featured transactions into the warehouse as they arrive, with new customers and merchants.
+
+    The stream keeps a transaction whenever it can: a long ``trans_num`` is stored whole, and a z-score that the fact
+    cannot hold is clipped to the stage's limit. Each batch reports its appended, refused and clipped rows.
+    """
     out_dir = output_dir(spark, out_dir, "star-stream")
     warehouse = loading.open_warehouse(spark, data_dir, out_dir, calendar)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        loading.merge_transactions(warehouse, batch, f"{out_dir}/quarantine/star_stream/batch={batch_id}", calendar)
+        zscore, quarantine_path = F.col("amount_zscore"), f"{out_dir}/quarantine/star_stream/batch={batch_id}"
+        overflows = zscore.isNotNull() & typed_columns(FACT)["amount_zscore"].isNull()
+        limited = F.when(overflows, F.signum(zscore) * rules.ZSCORE_LIMIT).otherwise(zscore)
+        storable = batch.withColumn("amount_zscore", limited)
+        figures = loading.merge_transactions(warehouse, storable, quarantine_path, calendar, ["length:trans_num"])
+        figures["zscores_clipped"] = batch.where(overflows).count()
+        write_figures(spark, out_dir, f"stream_star_load/batch={batch_id}", figures)
 
     stream = read_stream(spark, data_dir, "feature_transactions", pacing)
     run_stream(stream.writeStream.foreachBatch(load), f"{out_dir}/checkpoints/star", pacing)
@@ -168,10 +180,7 @@ def stream_model_alerts(
     The model is the table ``model_trees``, or the one that a training job saved in `model_dir`.
     """
     out_dir = output_dir(spark, out_dir, "alert-stream")
-    if model_dir:
-        model = FraudModel.load(spark, model_dir)
-    else:
-        model = TreeEnsemble.from_table(read_table(spark, data_dir, "model_trees"))
+    model = deployed_model(spark, data_dir, model_dir)
     alerts = (
         model.with_probability(read_stream(spark, data_dir, "feature_transactions", pacing))
         .withColumns({"ml_fraud_prob": F.col("fraud_prob"), **model_decision(F.col("fraud_prob"), threshold)})

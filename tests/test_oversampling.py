@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import types as T
 
+from swipewatch.ml.approximate_neighbours import CurveSearch
 from swipewatch.ml.features import CONTINUOUS_FEATURES, FEATURES
-from swipewatch.ml.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from swipewatch.ml.neighbours import nearest_neighbours
 from swipewatch.ml.oversampling import synthetic_count
 from swipewatch.plans import preparation
 from swipewatch.schemas import DOUBLE, LONG, schema_of
@@ -26,9 +27,12 @@ CLOUDS = {
 }
 
 
+def as_points(spark, vectors):
+    return small_table(spark, enumerate(vectors.tolist()), schema_of(id=LONG, vector=T.ArrayType(DOUBLE)))
+
+
 def search(spark, vectors, **options):
-    points = small_table(spark, enumerate(vectors.tolist()), schema_of(id=LONG, vector=T.ArrayType(DOUBLE)))
-    return nearest_neighbours(points, vectors.shape[1], 5, **options).collect()
+    return nearest_neighbours(as_points(spark, vectors), vectors.shape[1], 5, **options).collect()
 
 
 def true_pairs(vectors):
@@ -47,13 +51,31 @@ def test_neighbours_are_exact_with_salted_joins_and_cells_too_small_to_hold_them
     assert_same_rows(search(spark, vectors, cell_points=4), true_pairs(vectors))
 
 
-@pytest.mark.parametrize("width", [2, 15])
-def test_a_shorter_reach_still_finds_nearly_all(spark, width):
-    vectors = np.random.default_rng(width).normal(size=(1_500, width))
-    found = search(spark, vectors, reach=APPROXIMATE_REACH, cell_points=32)
-    fifth = [others[-1][1] for others in brute_force.nearest(vectors, 5)]
-    assert len(found) == 5 * 1_500
-    assert np.mean([row.distance <= fifth[row.id] * (1 + 1e-9) for row in found]) > 0.95
+def fraud_like(size, continuous):
+    """Codes and hours as frauds have them, with an amount and a distance that vary or are constant."""
+    rng = np.random.default_rng(size)
+    codes = rng.integers(0, [14, 2, 8, 4, 24, 7, 12, 2, 4, 2, 7, 6], (size, 12))
+    return np.column_stack([codes, rng.normal(size=size), continuous * rng.lognormal([5, 5], [1, 0.5], (size, 2))])
+
+
+@pytest.mark.parametrize(
+    "vectors",
+    [
+        *(fraud_like(size, continuous) for size in (2_000, 16_000) for continuous in (1, 0)),
+        *(np.random.default_rng(width).normal(size=(1_500, width)) for width in (2, 15)),
+        *(CLOUDS[name] for name in ("a third identical, with outliers", "fewer than six")),
+    ],
+)
+def test_curves_find_nearly_all_neighbours_with_the_same_work_per_point(spark, vectors):
+    points, (size, width), curves = as_points(spark, vectors), vectors.shape, CurveSearch()
+    blocks = np.array(curves.blocks(points, size, width).groupBy("cell").count().collect())[:, 1]
+    assert blocks.sum() == curves.orders * size and blocks.max() <= min(curves.block_points, blocks.min() + 1)
+
+    found = curves.neighbours(points, size, width, 5).toPandas()
+    assert len(found) == len(found.drop_duplicates(["id", "neighbour_id"])) == min(5, size - 1) * size
+    probed = found[found.id % (size // 500 + 1) == 0]
+    fifth = {n: np.sort(np.linalg.norm(vectors - vectors[n], axis=1))[:6][-1] for n in set(probed.id)}
+    assert np.mean(probed.distance <= probed.id.map(fifth) * (1 + 1e-9)) > 0.95
 
 
 @pytest.mark.parametrize(("legit", "fraud", "added"), [(100, 10, 20), (100, 31, 0), (100, 1, 0), (10, 2, 1)])
@@ -107,3 +129,4 @@ def test_few_frauds(spark, tmp_path, frauds, added):
         for number in range(50)
     ]
     assert preparation.oversample_fraud(spark, write_rows(tmp_path, "feature_transactions", rows)).count() == added
+    assert preparation.approx_fraud_neighbours(spark, str(tmp_path)).count() == frauds * (frauds - 1)

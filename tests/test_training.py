@@ -3,19 +3,25 @@
 import json
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from swipewatch.ml import features, training
+from swipewatch.ml import boosting, features, training
 from swipewatch.ml.boosting import BoostingSettings
 from swipewatch.ml.features import FEATURES, Encoders
+from swipewatch.ml.histograms import is_drawn
 from swipewatch.ml.models import FraudModel
 from swipewatch.ml.split import TimeSplit
 from swipewatch.ml.training import ForestSettings, TrainingData
-from swipewatch.plans import learning, preparation
+from swipewatch.ml.trees import TreeEnsemble
+from swipewatch.operators import partitioning
+from swipewatch.plans import learning, preparation, saved_model
 from swipewatch.sources.tables import read_table
+from swipewatch.sources.warehouse import Warehouse
 from swipewatch.streaming.jobs import stream_model_alerts
 from tests import brute_force
 from tests.helpers import assert_matches_sql, average_precision, frame, read_rows, report_of, write_rows
@@ -94,23 +100,56 @@ def test_a_constant_feature_has_no_effect_and_one_class_has_no_optimum(spark, tm
 
 
 def test_every_leaf_is_a_newton_step_after_all_earlier_trees_and_patience_ends_boosting(data, rows):
-    settings = BoostingSettings(patience=3, trees_per_search=4, depth=3, learning_rate=0.3)
+    settings = BoostingSettings(patience=3, depth=3, learning_rate=0.3)
     _, boosted = training.train_boosted(data, settings)
     train, _ = brute_force.train_and_test(rows)
     encoded = [dict(zip(FEATURES, vector)) for vector in brute_force.feature_matrix(train, rows)]
     labels, is_fit = labels_of(train), np.arange(len(train)) < len(train) * 4 // 5
-    weights = np.where(labels, (1 - labels[is_fit]).sum() // labels[is_fit].sum(), 1) * is_fit
+    class_weights = np.where(labels, (1 - labels[is_fit]).sum() // labels[is_fit].sum(), 1)
+    ids = np.array([row["transaction_id"] for row in train]).view(np.uint64)
 
     trees, log_odds = brute_force.Trees([node._asdict() for node in boosted.ensemble.nodes]), np.zeros(len(train))
+    samples = set()
     for root, pr_auc in zip(trees.roots, boosted.validation_curve):
+        draw, drawn_features = settings.draws(root["tree_no"])
+        drawn = is_fit & is_drawn(ids, draw, 0.8)
+        samples.add(drawn.tobytes())
+        assert drawn.sum() == pytest.approx(0.8 * is_fit.sum(), rel=0.05) and len(set(drawn_features)) == 12
+        tested = {node["feature"] for node in trees.nodes.values() if node["tree_no"] == root["tree_no"]}
+        assert tested <= {"leaf", *(FEATURES[place] for place in drawn_features)}
+
         outputs, chance = np.array([trees.worth(root, row, FEATURES) for row in encoded]), 1 / (1 + np.exp(-log_odds))
-        for value in np.unique(outputs[is_fit]):
-            inside = weights * (outputs == value)
+        for value in np.unique(outputs[drawn]):
+            inside = class_weights * drawn * (outputs == value)
             assert value == pytest.approx(0.3 * inside @ (labels - chance) / (inside @ (chance * (1 - chance)) + 1))
         log_odds += outputs
-        assert root["cover"] == weights.sum()
+        assert root["cover"] == class_weights[drawn].sum()
         assert pr_auc == pytest.approx(average_precision(labels[~is_fit], log_odds[~is_fit]))
     assert len(trees.roots) == np.argmax(boosted.validation_curve) + 1 == len(boosted.validation_curve) - 3
+    assert len(samples) == len(trees.roots)
+
+
+def test_the_second_tree_splits_on_what_the_first_leaves_unexplained(spark):
+    # Weekends hold two thirds of the fraud. Large amounts hold the rest, and are the better split only afterwards.
+    rows = [
+        row | {"is_weekend": int(n % 10 < 2), "amount_cad": float(n % 10 == 2), "is_fraud": int(n % 10 < 3)}
+        for n, row in enumerate(tied_rows(1_000))
+    ]
+    settings = BoostingSettings(max_trees=2, depth=1, learning_rate=1.0, feature_share=1.0)
+    _, boosted = training.train_boosted(TrainingData.of(frame(spark, "feature_transactions", rows)), settings)
+    assert [root.feature for root in boosted.ensemble.roots] == ["is_weekend", "amount_cad"]
+
+
+def test_a_seed_gives_one_model_whatever_the_parallelism(data, monkeypatch):
+    monkeypatch.setattr(partitioning, "MIN_TASK_ROWS", 500)
+    monkeypatch.setattr(boosting, "CHECKPOINT_ROUNDS", 2)
+    outcomes = []
+    for cores, task_rows in ((1, 10**6), (5, 700)):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        monkeypatch.setattr(boosting, "TASK_ROWS", task_rows)
+        models = training.train_forest(data, SMALL_FOREST), training.train_boosted(data, FEW_TREES)[0]
+        outcomes.append([sorted(data.test_scores(model).collect()) for model in models])
+    assert outcomes[0] == outcomes[1]
 
 
 def test_neither_test_labels_nor_row_order_affect_a_model(spark, data, rows):
@@ -152,6 +191,70 @@ def test_the_winner_is_saved_with_its_card_and_reports(spark, selection):
     assert spark.read.csv(f"{out_dir}/threshold_curve.csv", header=True).count() == 178
 
 
+@pytest.mark.parametrize("name", ["logistic", "forest", "boosted"])
+def test_the_saved_model_jobs_agree_with_a_trained_model_on_every_row(spark, awkward_dir, selection, name):
+    model_dir = f"{selection[0]}/models/{name}"
+    scored = FraudModel.load(spark, model_dir).with_probability(read_table(spark, awkward_dir, "feature_transactions"))
+    scored = {row.trans_num: row for row in scored.collect()}
+    stored = saved_model.score_with_saved_model(spark, awkward_dir, model_dir=model_dir).collect()
+    assert {row.trans_num: row.ml_fraud_prob for row in stored} == {key: row.fraud_prob for key, row in scored.items()}
+
+    parts = saved_model.feature_contributions(spark, awkward_dir, model_dir=model_dir)
+    sums, explained = dict(parts.groupBy("trans_num").sum().collect()), "fraud_prob" if name == "forest" else "log_odds"
+    assert sums == pytest.approx({key: scored[key][explained] for key in sums}, abs=1e-8)
+    riskiest = saved_model.explain_top_transaction(spark, awkward_dir, model_dir).first()
+    assert riskiest.log_odds == max(scored[key].log_odds for key in sums)
+
+
+def test_saved_trees_score_text_as_their_model_scores_its_codes(spark, data_dir, data, selection):
+    model = FraudModel.load(spark, f"{selection[0]}/models/boosted")
+    complete = data.transactions.dropna()
+    assert model.classifier.with_probability(complete).collect() == model.with_probability(complete).collect()
+    with pytest.raises(ValueError, match="needs its encoders"):
+        TreeEnsemble([node._replace(left_values=[]) for node in model.classifier.nodes]).with_probability(complete)
+    replayed = saved_model.early_stopping_curve(spark, data_dir, model_dir=f"{selection[0]}/models/boosted")
+    assert replayed.where("is_best = 1").first().tree_no == len(model.classifier.roots)
+
+
+@pytest.mark.parametrize("name", ["logistic", "forest", "boosted"])
+def test_a_release_scores_prices_explains_and_publishes_the_winner(spark, data_dir, rows, out_dir, monkeypatch, name):
+    # The other two learners are crippled, so that each kind of model wins once.
+    forest = ForestSettings(trees=20, depth=8 * (name == "forest"))
+    boosted = replace(FEW_TREES, learning_rate=0.3 * (name == "boosted"))
+    logistic = partial(training.train_logistic, max_iterations=100 * (name == "logistic"))
+    monkeypatch.setattr(training, "train_logistic", logistic)
+    released = learning.release_best_model(spark, data_dir, out_dir, forest, boosted).toPandas()
+    first, test = released.iloc[0], released[released.is_test_set == 1]
+    assert (len(released), first.model) == (len(rows), name) and released.bias.nunique(dropna=False) == 1
+    assert (released.contributions.isna() == (released.is_test_set == 0)).all()
+    explained = test.fraud_prob if name == "forest" else np.log(test.fraud_prob / (1 - test.fraud_prob))
+    assert list(test.bias + test.contributions.map(sum)) == pytest.approx(list(explained), abs=1e-8)
+
+    frauds = set(test.trans_num[test.is_fraud == 1])
+    amount = np.nanmean(np.array([row["amount_cad"] for row in rows if row["trans_num"] in frauds], float))
+
+    def f2_and_benefit(threshold):
+        flagged = test.is_fraud[test.fraud_prob >= threshold]
+        benefit = (2 * flagged.sum() - len(frauds)) * amount - 25 * (1 - flagged).sum()
+        return 5 * flagged.sum() / (4 * len(frauds) + len(flagged)), benefit
+
+    tuned = max((step / 200 for step in range(2, 180)), key=lambda threshold: f2_and_benefit(threshold)[0])
+    benefits = [f2_and_benefit(threshold)[1] for threshold in (0.5, tuned)]
+    final = tuned if benefits[1] > benefits[0] else 0.5
+    assert [first.default_net_benefit, first.tuned_net_benefit] == pytest.approx(benefits)
+    assert (float(first.tuned_threshold), float(first.final_threshold)) == (tuned, final)
+    assert (released.ml_fraud_flag == (released.fraud_prob >= final)).all()
+
+    card = json.loads(Path(out_dir, "models", "best", "model_card.json").read_text(encoding="utf-8"))
+    assert card["final_threshold"] == final
+    assert all(f"{benefit:.2f}" in card["threshold_reason"] for benefit in benefits)
+    published = Warehouse(spark, f"{out_dir}/warehouse").predictions().where(f"model_version = '{name}_v1'")
+    flags = dict(published.select("trans_num", "ml_fraud_flag").collect())
+    assert flags == dict(zip(released.trans_num, released.ml_fraud_flag))
+    for report in ("feature_importance", "riskiest_transaction"):
+        assert spark.read.csv(f"{out_dir}/{report}.csv", header=True).count() == len(FEATURES)
+
+
 def test_a_saved_model_gives_way_to_one_of_another_kind(spark, selection, out_dir):
     for name in ("logistic", "boosted", "logistic"):
         FraudModel.load(spark, f"{selection[0]}/models/{name}").save(spark, out_dir)
@@ -207,6 +310,7 @@ def test_the_card_describes_the_data_and_the_saved_model(spark, data_dir, data,
 
     assert card.f2_score == pytest.approx(f2(0.5), abs=5e-5)
     assert card.best_threshold_f2 == max((step / 200 for step in range(2, 180)), key=f2)
+    assert card.final_threshold == 0.5 and card.threshold_reason.count(" CAD ") == 2
 
 
 def test_every_transaction_is_scored_by_the_saved_model(spark, data_dir, data, rows, out_dir):
