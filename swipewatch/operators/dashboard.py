@@ -1,10 +1,11 @@
 """The tables behind the dashboard, with every visual computed for every choice of its slicers.
 
-Transactions are summed once per visual at the finest slicer grain. All coarser choices are rolled up
-from those sums, so their cost does not grow with the warehouse.
+Transactions are summed at three fine grains, and test predictions per score. Every visual and every choice
+is rolled up from those sums, so no row of the warehouse is ever multiplied.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from swipewatch import rules
 from swipewatch.functions.literals import group_of, labelled_rows
 from swipewatch.functions.measures import ADDITIVE_TYPES, additive_measures, derived_measures, is_fraud, summed_measures
-from swipewatch.ml.evaluation import metrics
+from swipewatch.ml.evaluation import class_sums, metrics
 from swipewatch.ml.thresholds import threshold_sweep, with_costs
 from swipewatch.operators.model_reports import held_out
 from swipewatch.sources.workspace import checkpointed
@@ -29,28 +30,34 @@ PAGES = {
     "fraud_trends": ("day_hour_heatmap", "daily_trend", "rolling_30_days", "peak_hours", "category_breakdown"),
     "geo_analysis": ("province_summary", "top_cities"),
     "drill_through": ("rule_tiers",),
-    "model_performance": ("model_results", "model_tiers"),
+    "model_performance": ("model_results", "model_tiers", "feature_importance"),
 }
 TOP_CITIES = 10
 ROLLING_DAYS = 30
 
 
-def _axes() -> dict[str, Column]:
-    """For each visual, the item on its axis that a transaction counts under; null if none."""
+def _axes() -> dict[tuple[str, ...], dict[str, Column]]:
+    """By the grain that it is rolled up from, each visual and the item that a sum counts under; null if none."""
     hour = F.lpad(F.col("transaction_hour").cast("string"), 2, "0")
     day = F.col("full_date").cast("string")
     return {
-        "key_figures": F.lit(ALL),
-        "monthly_trend": F.substring(day, 1, 7),
-        "fraud_by_type": F.when(is_fraud(), F.col("fraud_label")),
-        "rate_by_age_group": F.col("age_group"),
-        "day_hour_heatmap": F.concat_ws(" ", "day_name", hour),
-        "daily_trend": day,
-        "peak_hours": hour,
-        "category_breakdown": F.col("category"),
-        "province_summary": F.col("province_code"),
-        "top_cities": F.concat_ws(" / ", "province_code", "city_ca"),
-        "rule_tiers": F.col("risk_tier"),
+        ("full_date", "day_name", "transaction_hour"): {
+            "monthly_trend": F.substring(day, 1, 7),
+            "day_hour_heatmap": F.concat_ws(" ", "day_name", hour),
+            "daily_trend": day,
+            "peak_hours": hour,
+        },
+        ("fraud_label", "age_group", "category", "risk_tier"): {
+            "key_figures": F.lit(ALL),
+            "fraud_by_type": F.col("fraud_label"),
+            "rate_by_age_group": F.col("age_group"),
+            "category_breakdown": F.col("category"),
+            "rule_tiers": F.col("risk_tier"),
+        },
+        ("province_code", "city_ca"): {
+            "province_summary": F.col("province_code"),
+            "top_cities": F.concat_ws(" / ", "province_code", "city_ca"),
+        },
     }
 
 
@@ -80,9 +87,12 @@ def fraud_measures(
     detail: DataFrame, slicers: Sequence[str] = SLICERS, calendar: rules.Calendar = rules.CALENDAR
 ) -> DataFrame:
     """The shared fraud measures for every item of every visual that needs no predictions."""
-    items = labelled_rows("visual", {visual: {"item": item} for visual, item in _axes().items()})
-    counted = detail.select(*slicers, "is_fraud", "amount_cad", "fraud_score", items).where("item is not null")
-    sums = checkpointed(counted.groupBy("visual", "item", *slicers).agg(*additive_measures()))
+    facts, parts = detail.withColumn("fraud_label", F.when(is_fraud(), F.col("fraud_label"))), []
+    for grain, visuals in _axes().items():
+        items = labelled_rows("visual", {visual: {"item": item} for visual, item in visuals.items()})
+        fine = facts.groupBy(*dict.fromkeys([*grain, *slicers])).agg(*additive_measures())
+        parts.append(fine.select(*slicers, *ADDITIVE_TYPES, items).where("item is not null"))
+    sums = checkpointed(reduce(DataFrame.union, parts).groupBy("visual", "item", *slicers).agg(*summed_measures()))
     is_city = F.col("visual") == "top_cities"
     charts = _rolled_up(sums.where(~is_city).unionByName(_rolling(sums, slicers, calendar)), slicers)
     most_fraud = Window.partitionBy(*slicers).orderBy(F.desc("fraud_count"), F.desc("fraud_loss_cad"), "item")
@@ -100,9 +110,14 @@ def sliceable_scores(detail: DataFrame, predictions: DataFrame, slicers: Sequenc
     return scores.join(facts, "trans_num").drop("trans_num")
 
 
+def _test_scores(scores: DataFrame, slicers: Sequence[str]) -> DataFrame:
+    counts = held_out(scores).groupBy("model_version", "score", *slicers).agg(*class_sums(scores))
+    return _for_every_choice(counts, slicers)
+
+
 def threshold_curves(scores: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
     """Each model version's test outcomes, quality and net benefit at every threshold."""
-    return with_costs(threshold_sweep(_for_every_choice(held_out(scores), slicers), ["model_version", *slicers]))
+    return with_costs(threshold_sweep(_test_scores(scores, slicers), ["model_version", *slicers]))
 
 
 def model_measures(scores: DataFrame, curves: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
@@ -111,11 +126,21 @@ def model_measures(scores: DataFrame, curves: DataFrame, slicers: Sequence[str]
     tiers = scores.groupBy(F.lit("model_tiers").alias("visual"), tier, *slicers).agg(*additive_measures())
     model = ["model_version", *slicers]
     benefits = curves.where(F.col("threshold") == rules.DECISION_THRESHOLD).select(*model, "net_benefit")
-    results = metrics(_for_every_choice(held_out(scores), slicers), model).join(benefits, model, "left")
+    results = metrics(_test_scores(scores, slicers), model).join(benefits, model, "left")
     results = results.withColumnRenamed("model_version", "item").withColumn("visual", F.lit("model_results"))
     return _rolled_up(tiers, slicers).unionByName(results, allowMissingColumns=True)
 
 
+def importance_measures(importance: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
+    """Each feature's share of a model's importance. No slicer changes it, so it is stored under `ALL` only."""
+    return importance.select(
+        F.lit("feature_importance").alias("visual"),
+        *(F.lit(ALL).alias(name) for name in slicers),
+        F.col("feature").alias("item"),
+        F.col("share").alias("importance_share"),
+    )
+
+
 def paged(measures: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
     """`measures` with each visual's page, and the columns that identify a row first."""
     keys = ("visual", *slicers, "item")

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch import rules
+from swipewatch.ml.explanation import IMPORTANCE
 from swipewatch.operators import dashboard, fraud_reports, model_reports, star
 from swipewatch.session import run_together
+from swipewatch.sources.csv_files import read_csv
 from swipewatch.sources.tables import read_table, read_tables, table_path, write_table
 from swipewatch.sources.warehouse import FACT, PREDICTIONS
 from swipewatch.sources.workspace import output_dir, scratch_table
@@ -39,7 +41,7 @@ def province_summary_between(
     spark: SparkSession, data_dir: str, periods: Sequence[tuple[date, date]] = SUMMARY_PERIODS
 ) -> DataFrame:
     """Summarise fraud by province for each (start, end) period, both days included."""
-    fact, customers = read_tables(spark, data_dir, FACT, "dim_customer")
+    fact, customers = read_table(spark, data_dir, FACT, with_month=True), read_table(spark, data_dir, "dim_customer")
     summaries = (fraud_reports.province_summary(fact, customers, start, end) for start, end in periods)
     return reduce(DataFrame.unionByName, summaries).orderBy("start_date", "end_date", F.desc("fraud_count"))
 
@@ -95,8 +97,9 @@ def transaction_drill_through(
     calendar: rules.Calendar = rules.CALENDAR,
 ) -> DataFrame:
     """List transactions with their customer, merchant, day and alert, filtered by `where` if given."""
-    tables = read_tables(spark, data_dir, FACT, "dim_customer", "dim_merchant")
-    detail = star.transaction_detail(star.joined(*tables, calendar))
+    fact = read_table(spark, data_dir, FACT, with_month=True)
+    dimensions = read_tables(spark, data_dir, "dim_customer", "dim_merchant")
+    detail = star.transaction_detail(star.joined(fact, *dimensions, calendar, to_filter=where is not None))
     return detail if where is None else detail.where(where)
 
 
@@ -126,12 +129,14 @@ def refresh_dashboard_model(
     out_dir: str | None = None,
     slicers: Sequence[str] = dashboard.SLICERS,
     calendar: rules.Calendar = rules.CALENDAR,
+    importance_csv: str | None = None,
 ) -> DataFrame:
     """Store what the six dashboard pages show, so that moving a slicer is a lookup and not a scan.
 
     ``dashboard_measures``, which is returned, has one row per page, visual, choice of `slicers` and
     item on the visual's axis. ``dashboard_detail`` holds the rows of the drill-through page, and
-    ``dashboard_thresholds`` the threshold curves of the model page.
+    ``dashboard_thresholds`` the threshold curves of the model page. That page also shows the feature
+    importance that an explaining job wrote to `importance_csv`, if one is named.
     """
     out_dir = output_dir(spark, out_dir, "dashboard")
     predictions, *tables = read_tables(spark, data_dir, PREDICTIONS, FACT, "dim_customer", "dim_merchant")
@@ -143,5 +148,8 @@ def refresh_dashboard_model(
         return dashboard.model_measures(scores, curves, slicers)
 
     fraud, models = run_together(spark, lambda: dashboard.fraud_measures(detail, slicers, calendar), model_page)
+    if importance_csv:
+        ranking = dashboard.importance_measures(read_csv(spark, importance_csv, IMPORTANCE), slicers)
+        models = models.unionByName(ranking, allowMissingColumns=True)
     measures = dashboard.paged(fraud.unionByName(models, allowMissingColumns=True), slicers)
     return write_table(measures, table_path(out_dir, "dashboard_measures"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipewatch.operators import dashboard, profiling, quantiles
-from swipewatch.plans import data_quality, model_evaluation, reporting
+from swipewatch.plans import data_quality, model_evaluation, reporting, saved_model
 from tests.helpers import assert_same_rows, plan_of, read_rows, run_sql, write_rows
 
 
@@ -94,8 +94,10 @@ def test_many_distinct_values_are_estimated_closely_whatever_their_order_and_rep
 
 
 @pytest.fixture(scope="module")
-def measures(spark, data_dir):
-    return reporting.refresh_dashboard_model(spark, data_dir)
+def measures(spark, data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("importance"))
+    saved_model.feature_importance(spark, data_dir, folder)
+    return reporting.refresh_dashboard_model(spark, data_dir, importance_csv=f"{folder}/feature_importance.csv")
 
 
 def visual(measures, name, **choice):
@@ -146,6 +148,13 @@ def test_the_rolling_and_model_visuals_agree_with_the_reports(spark, data_dir, m
     )
 
 
+def test_the_model_page_shows_the_importance_that_it_is_given(spark, data_dir, measures):
+    assert_same_rows(
+        visual(measures, "feature_importance").select("item", "importance_share").collect(),
+        saved_model.feature_importance(spark, data_dir).select("feature", "share").collect(),
+    )
+
+
 def test_every_slicer_choice_shows_the_facts_that_it_selects(data_dir, measures):
     statement = """
         SELECT

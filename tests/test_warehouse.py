@@ -1,5 +1,6 @@
 """Loading, merging and publishing: what is refused, and that repeating a load changes nothing."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,13 +9,25 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from swipewatch.operators import constraints
+from swipewatch import rules
+from swipewatch.operators import constraints, loading
 from swipewatch.operators.reconciliation import count_differing_rows
-from swipewatch.plans import reporting, warehousing
+from swipewatch.plans import reporting, stages, warehousing
+from swipewatch.sources import files
 from swipewatch.sources.csv_files import read_csv
 from swipewatch.sources.jdbc import append_to_database
 from swipewatch.sources.warehouse import FACT, STAR, Warehouse
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, read_rows, report_of, write_rows
+from swipewatch.streaming import jobs as streams
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    jobs_started,
+    plan_of,
+    read_rows,
+    report_of,
+    write_rows,
+)
 
 CUSTOMER = {"customer_key": 7, "cc_num_masked": "known", "province_code": "ON"}
 MERCHANT = {"merchant_key": 3, "merchant_ca": "Ada Air"}
@@ -30,6 +43,7 @@ def staged(key, **changes):
 def featured(number, **changes):
     row = {"transaction_id": number, "trans_num": f"f{number}", "trans_date_trans_time": datetime(2019, 5, 1)}
     row |= {"cc_num_masked": "known", "merchant_ca": "Ada Air", "amount_cad": 2.675, "fraud_score": 1.0}
+    row |= {"transaction_hour": 0, "is_weekend": 0, "amount_zscore": 0.0, "risk_tier": "LOW"}
     return row | {"is_fraud": 1, "fraud_type": "atm_skimming", "category": "misc_pos"} | changes
 
 
@@ -64,6 +78,60 @@ def test_each_refused_row_is_quarantined_with_its_reason(spark, small_star, out_
     assert Warehouse(spark, f"{out_dir}/warehouse").read(FACT).where("trans_num = 't1'").first().created_at
 
 
+def test_a_star_from_any_folder_is_held_to_every_constraint(spark, small_star, tmp_path, out_dir):
+    refused = [
+        (staged(2), "unique:transaction_key"),
+        (staged(2, trans_num="other"), "unique:transaction_key"),
+        (staged(3, customer_key=99), "foreign_key:customer_key"),
+        (staged(4, customer_key=8), "foreign_key:customer_key"),
+        (staged(5, merchant_key=None), "not_null:merchant_key"),
+        (staged(6, trans_num="x" * 60), "length:trans_num"),
+        (staged(7, alert_key=9), "foreign_key:alert_key"),
+        (staged(8, amount_zscore=1e5), "range:amount_zscore"),
+    ]
+    write_rows(tmp_path / "export", "fact_staging", [staged(1), staged(1), *(row for row, _ in refused)])
+    (tmp_path / f"{FACT}.parquet").write_bytes((tmp_path / "export" / "fact_staging.parquet").read_bytes())
+    rivals = [{"customer_key": 8, "cc_num_masked": card} for card in "ab"]
+    write_rows(small_star, "dim_customer", [CUSTOMER, CUSTOMER, *rivals, {"cc_num_masked": "keyless"}])
+    for _ in range(2):
+        assert [row.trans_num for row in stages.load_star_schema(spark, small_star, out_dir).collect()] == ["t1"]
+    quarantined = spark.read.parquet(f"{out_dir}/quarantine/{FACT}").select("trans_num", "reason")
+    assert dict(quarantined.collect()) == {row["trans_num"]: reason for row, reason in refused}
+    reasons = sorted(row.reason for row in spark.read.parquet(f"{out_dir}/quarantine/dim_customer").collect())
+    assert reasons == ["not_null:customer_key", "unique:customer_key", "unique:customer_key"]
+
+
+def test_a_stream_clips_a_huge_zscore_and_writes_no_empty_load(spark, small_star, out_dir):
+    batch = [featured(1, amount_zscore=-1e5), featured(2, amount_zscore=4.0, trans_num="x" * 51)]
+    for part in (0, 1):
+        streams.stream_star_load(spark, write_rows(small_star, "feature_transactions", batch, part), out_dir)
+    added = Warehouse(spark, f"{out_dir}/warehouse").read(FACT).where("transaction_key > 100")
+    assert dict(added.select("transaction_key", "amount_zscore").collect()) == {101: -3, 102: 4}
+    assert report_of(out_dir, "stream_star_load/batch=0") == {"appended": 2, "refused": 0, "zscores_clipped": 1}
+    later_loads = Path(out_dir, "warehouse").glob("*/load=[1-9]")
+    assert [path.parts[-2:] for path in later_loads] == [(f"{FACT}.parquet", "load=1")]
+
+
+def test_the_next_key_is_known_without_reading_a_row(spark, small_star, out_dir):
+    warehouse = loading.open_warehouse(spark, small_star, out_dir, rules.CALENDAR)
+    with jobs_started(spark) as started:
+        assert (warehouse.next_key(FACT), warehouse.next_key("dim_customer")) == (101, 8)
+    assert not started
+
+
+def test_dated_questions_read_only_their_months(spark, tiny_dir, out_dir, as_if_large):
+    root = loading.open_warehouse(spark, tiny_dir, out_dir, rules.CALENDAR).root
+    summary = reporting.province_summary_between(spark, root)
+    assert re.search(r"PartitionFilters: .*month#\d+ >= 201911.*month#\d+ <= 202002", plan_of(summary))
+    assert_matches_sql(summary, "province_summary_between", tiny_dir)
+
+    march = "full_date between '2019-03-01' and '2019-03-20' and customer_province <> ''"
+    with jobs_started(spark) as started:
+        detail = reporting.transaction_drill_through(spark, root, march)
+    assert not started and "dynamicpruningexpression(month" in plan_of(detail)
+    assert_same_rows(detail.collect(), reporting.transaction_drill_through(spark, tiny_dir).where(march).collect())
+
+
 def test_a_merge_extends_dimensions_from_all_rows_but_stores_each_transaction_once(spark, small_star, out_dir):
     batch = [
         featured(1, trans_num="old", cc_num_masked="resent"),
@@ -72,6 +140,9 @@ def test_a_merge_extends_dimensions_from_all_rows_but_stores_each_transaction_on
         featured(9),
         featured(4, cc_num_masked="new"),
         featured(5, trans_num="f4"),
+        featured(6, amount_zscore=1e5),
+        featured(7, risk_tier=None),
+        featured(8, trans_num="x" * 51),
     ]
     write_rows(small_star, "feature_transactions", batch)
     merged = warehousing.merge_new_transactions(spark, small_star, out_dir).where("is_new = 1")
@@ -83,7 +154,13 @@ def test_a_merge_extends_dimensions_from_all_rows_but_stores_each_transaction_on
     assert warehouse.read("dim_merchant").count() == 2
     assert warehouse.read(FACT).where("alert_key = 2 and transaction_type = 'atm'").count() == 2
     quarantined = spark.read.parquet(f"{out_dir}/quarantine/feature_transactions").select("trans_num", "reason")
-    assert dict(quarantined.collect()) == {"f2": "not_null:amount_cad", "f3": "foreign_key:date_key"}
+    assert dict(quarantined.collect()) == {
+        "f2": "not_null:amount_cad",
+        "f3": "foreign_key:date_key",
+        "f6": "range:amount_zscore",
+        "f7": "not_null:risk_tier",
+        "x" * 51: "length:trans_num",
+    }
     assert report_of(out_dir, "merge_new_transactions")["warnings"] == []
 
 
@@ -110,12 +187,39 @@ def test_a_load_that_was_stopped_while_committing_is_invisible_and_then_replaced
     assert_matches_sql(warehousing.merge_new_transactions(spark, tiny_dir, out_dir), "merge_new_transactions", tiny_dir)
 
 
+@pytest.mark.parametrize("published", [False, True])
+def test_a_stream_counts_a_stopped_and_redone_load_once(spark, tiny_dir, tmp_path, out_dir, monkeypatch, published):
+    root = loading.open_warehouse(spark, tiny_dir, out_dir, rules.CALENDAR).root
+
+    def streamed_and_stored():
+        summary = streams.stream_daily_province_fraud(spark, root, str(tmp_path / "stream"))
+        return summary.groupBy().sum("total_transactions").first()[0], Warehouse(spark, root).read(FACT).count()
+
+    if published:
+        warehousing.load_warehouse(spark, tiny_dir, out_dir)
+        Path(root, f"{FACT}.parquet", "load=1", "_SUCCESS").unlink()
+    else:
+        with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+            stopping.setattr(files, "publish", lambda *_: 1 / 0)
+            warehousing.load_warehouse(spark, tiny_dir, out_dir)
+    before = len(read_rows(tiny_dir, FACT))
+    assert streamed_and_stored() == (before, before)
+    after = warehousing.load_warehouse(spark, tiny_dir, out_dir).count()
+    assert after > before and streamed_and_stored() == (after, after)
+
+
+def test_an_unfinished_first_load_shows_no_rows(spark, small_star, out_dir):
+    root = loading.open_warehouse(spark, small_star, out_dir, rules.CALENDAR).root
+    Path(root, f"{FACT}.parquet", "load=0", "_SUCCESS").unlink()
+    assert reporting.executive_kpis(spark, root).first().total_transactions == 0
+
+
 def test_a_warehouse_that_has_grown_is_not_filled_again(spark, out_dir):
     warehouse, customers = Warehouse(spark, out_dir), frame(spark, "dim_customer", [CUSTOMER])
-    warehouse.fill({"dim_customer": customers})
+    loading.fill(warehouse, {"dim_customer": customers})
     warehouse.append("dim_customer", frame(spark, "dim_customer", [{"customer_key": 8}]))
     with pytest.raises(ValueError, match="cannot be filled again"):
-        warehouse.fill({"dim_customer": customers})
+        loading.fill(warehouse, {"dim_customer": customers})
     warehouse.register_views()
     assert spark.sql("select * from dim_customer left join fact_transaction using (customer_key)").count() == 2
 
@@ -130,12 +234,13 @@ def test_published_rows_get_unique_ids_and_invalid_ones_are_quarantined(spark, d
     assert published + refused == len({tuple(row.values()) for row in read_rows(data_dir, "score_batch")})
 
 
-def test_a_later_publication_keeps_the_versions_of_an_earlier_one(spark, small_star, out_dir):
+def test_a_later_publication_keeps_the_versions_and_the_quarantine_of_an_earlier_one(spark, small_star, out_dir):
     for version, fraud_prob in (("v1", 0.1), ("v2", 0.2), ("v1", 0.9)):
         score = {"trans_num": "old", "model_version": version, "fraud_prob": fraud_prob}
-        write_rows(small_star, "score_batch", [score])
+        write_rows(small_star, "score_batch", [score, score | {"trans_num": "unknown"}])
         published = warehousing.publish_predictions(spark, small_star, out_dir)
     assert sorted(published.select("model_version", "ml_risk_tier").collect()) == [("v1", "HIGH"), ("v2", "LOW")]
+    assert spark.read.parquet(f"{out_dir}/quarantine/score_batch").count() == 3
 
 
 def test_differing_rows_are_counted(spark):
