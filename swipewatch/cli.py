@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from swipewatch.plans import (
     data_quality,
+    deliveries,
     intake,
     learning,
     model_evaluation,
@@ -51,6 +52,7 @@ JOBS = jobs_in(
     learning,
     model_evaluation,
     saved_model,
+    deliveries,
     streaming,
 )
 
