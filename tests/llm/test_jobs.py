@@ -88,7 +88,7 @@ def test_findings_are_counted_and_digested(spark, tmp_path):
     # The keys are made up for the test.
     texts = [None, f"é token={'0123abcd' * 4} q7Zr2LmX9vKc4TbW1nHs8YdF3gJp6AeU"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:2:40,hex:8:40"
+    base = "assign:8:40,hex:8:40"
     assert sorted(jobs.secret_findings(spark, str(tmp_path)).collect()) == [
         (0, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},random:41:73"),
