@@ -11,6 +11,7 @@ BROADCAST_BYTES = 64 * 2**20
 # Parquet cannot compress distinct keys away, so a stored lookup takes less than this many times its files in memory.
 MAX_COMPRESSION = 64
 FIELD_BYTES = 16
+FILTER_WORDS = 2**21
 
 HOT_KEY_SAMPLE = 0.01
 # Frequent keys are cut until no part has more than one of this many shares of the rows.
@@ -51,9 +52,21 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` occurs in `wanted`, and a few others, without a shuffle. Follow it by an exact join.
+
+    The wanted keys set bits in a Bloom filter of `FILTER_WORDS` words at most, which can be broadcast however many
+    they are. Ten million keys let one in fourteen other rows through. Both keys must have the same type.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == bloom["_word"]) & (bit.bitwiseAND(bloom["_bits"]) != 0), "left_semi")
+
+
 def keys_among(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The `key` column of the rows of `large` that `wanted` names. If those are few, `large` is only scanned."""
-    return large.select(key).join(broadcast_if_small(wanted.select(key)), key, "left_semi")
+    """The `key` column of the rows of `large` that `wanted` names. Hardly any others are shuffled."""
+    return prefiltered(large.select(key), wanted, key).join(wanted, key, "left_semi")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:

@@ -10,10 +10,10 @@ from swipewatch import rules, schemas
 from swipewatch.functions import dates, risk
 from swipewatch.functions.numeric import flag
 from swipewatch.operators.cleaning import first_per_key
-from swipewatch.operators.lookups import broadcast_if_small, fits_broadcast, lookup_join
+from swipewatch.operators.lookups import broadcast_if_small, lookup_join, prefiltered
 from swipewatch.operators.ordering import RowOrder, number_rows
 from swipewatch.sources.tables import MONTH, small_table
-from swipewatch.sources.workspace import checkpointed, scratch_table
+from swipewatch.sources.workspace import checkpointed
 
 FACT_COLUMNS = schemas.FACT_STAGING.names
 
@@ -45,11 +45,9 @@ class Dimension:
         columns = [self.member, "transaction_id", *self.attributes]
         schemas.require_columns(transactions, columns, f"the input of {self.table}")
         rows = transactions.select(*columns)
-        # Picking whole rows sorts them. A hash aggregate over the ids first leaves only those that can win.
-        firsts = scratch_table(rows.groupBy(self.member).agg(F.min("transaction_id").alias("transaction_id")))
-        if fits_broadcast(firsts):
-            rows = rows.join(F.broadcast(firsts), "transaction_id", "left_semi")
-        return first_per_key(rows, self.member, "transaction_id")
+        # Picking whole rows sorts them. A hash aggregate over the ids first leaves few beside the winners.
+        firsts = rows.groupBy(self.member).agg(F.min("transaction_id").alias("transaction_id"))
+        return first_per_key(prefiltered(rows, firsts, "transaction_id"), self.member, "transaction_id")
 
     def _keyed(self, members: DataFrame, first_key: int) -> DataFrame:
         numbered = number_rows(checkpointed(members), ["transaction_id"], self.key, first_key)

@@ -43,3 +43,10 @@ def test_files_settle_the_size_of_a_tiny_or_huge_table_and_others_are_measured(s
         with jobs_started(spark) as started:
             assert lookups.fits_broadcast(stored) == fits
         assert bool(started) == measured
+
+
+@pytest.mark.parametrize(("words", "passing"), [(2**21, range(400, 403)), (64, range(700, 1_200)), (1, [6_000])])
+def test_a_prefilter_loses_no_wanted_row_however_full_it_is(spark, lookup, monkeypatch, words, passing):
+    monkeypatch.setattr(lookups, "FILTER_WORDS", words)
+    kept = {key for (key,) in lookups.prefiltered(spark.range(6_000).toDF("key"), lookup, "key").collect()}
+    assert kept >= set(range(400)) and len(kept) in passing
