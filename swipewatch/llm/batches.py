@@ -4,14 +4,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
-def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
-    """The texts as UTF-8, one at a time so that a batch is never copied whole. Null is empty."""
+def as_bytes(texts: pa.Array) -> Iterator[bytes]:
+    """Texts or binary values as bytes, one at a time so that a batch is never copied whole. Null is empty."""
     for text in texts.cast(pa.large_binary()):
         yield text.as_py() or b""
 
 
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive runs of the texts. Each has at most `size` bytes, not counting its first text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    _, firsts, counts = np.unique(ends // size, return_index=True, return_counts=True)
+    return map(texts.slice, firsts, counts)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """A column of arrays as one row each, cut or filled with zeros to `width`, by default the longest."""
     if isinstance(vectors, pa.ChunkedArray):

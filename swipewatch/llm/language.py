@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from swipewatch.functions.draws import uniform
 from swipewatch.functions.literals import look_up
-from swipewatch.llm.batches import to_arrays, to_matrix, utf8_texts
+from swipewatch.llm.batches import as_bytes, to_arrays, to_matrix
 from swipewatch.rules import SEED
 from swipewatch.sources.tables import small_table
 from swipewatch.sources.workspace import scratch_table
@@ -113,7 +113,7 @@ class LanguageModel:
 def ngram_features(texts: pa.Array) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed byte 1- to 3-grams, and a constant 1."""
     features = np.ones((len(texts), _FEATURES), np.float32)
-    for row, text in zip(features, utf8_texts(texts), strict=True):
+    for row, text in zip(features, as_bytes(texts), strict=True):
         singles = np.frombuffer(b" " + text.lower() + b" ", np.uint8).astype(np.uint32)
         ngrams, counts = singles, 0
         for size in range(1, _NGRAM_BYTES + 1):

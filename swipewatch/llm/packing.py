@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.batches import utf8_texts
 from swipewatch.llm.tokenization import ID_BYTES, Vocabulary
 from swipewatch.sources.workspace import scratch_table
 
@@ -40,8 +39,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capaci
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, pieces = vocabulary.encoder(), end_id.to_bytes(ID_BYTES, "little"), []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"]), strict=True):
-                ids = encode(text) + end
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
+                ids = text_ids + end
                 tokens = len(ids) // ID_BYTES
                 for start in range(0, tokens, capacity):
                     piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from swipewatch.llm.batches import utf8_texts
+from swipewatch.llm.batches import as_bytes
 from swipewatch.llm.components import smallest_reachable, spanning_links
 from swipewatch.llm.vantage_tree import VantageTree, reachable_leaves
 from swipewatch.operators.lookups import broadcast_if_small, lookup_join
@@ -59,7 +59,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.fromiter((fingerprint(text, shingle_words) for text in utf8_texts(batch["text"])), np.uint64)
+            bits = np.fromiter((fingerprint(text, shingle_words) for text in as_bytes(batch["text"])), np.uint64)
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": bits.view(np.int64)})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(fingerprints, "doc_id long, fingerprint long")

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 import numpy as np
 import pyarrow as pa
 
-from swipewatch.llm.batches import utf8_texts
+from swipewatch.llm.batches import as_bytes
 
 _BYTE_CLASSES = {
     "lower_case_share": ascii_lowercase.encode(),
@@ -38,7 +38,7 @@ STATISTICS = (
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of `STATISTICS` per text. All are 0 for a null or empty one."""
-    return np.array([_statistics(text) for text in utf8_texts(texts)], np.float64).reshape(-1, len(STATISTICS))
+    return np.array([_statistics(text) for text in as_bytes(texts)], np.float64).reshape(-1, len(STATISTICS))
 
 
 def _statistics(text: bytes) -> list[float]:

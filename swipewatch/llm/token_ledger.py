@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swipewatch.llm.batches import utf8_texts
 from swipewatch.llm.tokenization import ID_BYTES, Vocabulary
 from swipewatch.operators.lookups import broadcast_if_small
 from swipewatch.sources import files
@@ -36,7 +35,7 @@ def counted(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary.encoder()
         for batch in batches:
-            tokens = pa.array((len(encode(text)) // ID_BYTES for text in utf8_texts(batch["text"])), pa.int64())
+            tokens = pa.array((len(ids) // ID_BYTES for ids in encode(batch["text"])), pa.int64())
             yield batch.drop_columns("text").append_column("n_tokens", tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), "source", "lang", "text")

@@ -4,19 +4,23 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from swipewatch.llm.batches import as_bytes, slices
+
 # Ids travel as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-# Bounds the memory of a task to about 150 MB of remembered words.
-REMEMBERED_WORDS = 2**20
-REMEMBERED_WORD_BYTES = 64
+# Words are gathered from this much text at a time, which takes about eight times as much memory.
+SLICE_BYTES = 32 * 2**20
 
 # The steps of a tokenizer that ignores case and encodes runs of letters, digits and signs independently.
 _WORD_LEVEL_STEPS = {
@@ -42,7 +46,8 @@ _WORD_LEVEL_STEPS = {
     },
 }
 _BRACKETED_TOKEN = re.compile(r"<\|\w+\|>")
-_PUNCTUATION = b".,;:!?"
+_LETTERS_AND_REST = r"(?s)^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>(?:[!-@\[-`{-~].*)?)$"
+_ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 @dataclass(frozen=True)
@@ -63,15 +68,12 @@ class Vocabulary:
         """The name and a digest of the definition, so that an edited file is another version."""
         return f"{self.name}@{sha256(self.definition.encode()).hexdigest()[:12]}"
 
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """A function from a UTF-8 text to its ids, without added special tokens, truncation or padding."""
+    def encoder(self) -> Callable[[pa.Array], Iterator[bytes]]:
+        """A function from texts to the ids of each, without added special tokens, truncation or padding."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if not self._is_word_level():
-            return lambda text: _encode(tokenizer, text)
-        known = _WordIds(tokenizer)
-        return lambda text: b"".join(map(known.__getitem__, text.split()))
+        return partial(_encode_by_word if self._is_word_level() else _encode_whole, tokenizer)
 
     def _is_word_level(self) -> bool:
         settings = json.loads(self.definition)
@@ -79,33 +81,37 @@ class Vocabulary:
         return same_steps and all(_BRACKETED_TOKEN.fullmatch(token["content"]) for token in settings["added_tokens"])
 
 
-class _WordIds(dict):
-    """The ids of the words seen so far. Most words repeat, and looking one up is many times faster."""
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    for text in as_bytes(texts):
+        yield _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    """The same ids several times faster. Most words repeat, so each distinct one is encoded once."""
+    nothing = pa.scalar(b"", pa.large_binary())
+    spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in _ACCENTED}
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.merge_letters = tokenizer.model.tokenize
+    def once_each(strings: pa.Array, encode: Callable[[pa.Array], Iterable[bytes]]) -> pa.Array:
+        distinct = strings.dictionary_encode()
+        return pa.array(encode(distinct.dictionary), pa.large_binary()).take(distinct.indices)
 
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_PUNCTUATION)
-        if len(stem) < len(word) and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif not word.isalpha():
-            ids = _encode(self.tokenizer, word)
-        elif word.islower():
-            ids = _as_bytes([token.id for token in self.merge_letters(word.decode())])
-        else:
-            ids = self[word.lower()]
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
+    def merge_letters(runs: pa.Array) -> Iterator[bytes]:
+        merge = tokenizer.model.tokenize
+        for run in runs.to_numpy(zero_copy_only=False):
+            yield _packed([token.id for token in merge(run if run.isascii() else run.translate(spelling))])
 
+    def encode_words(words: pa.Array) -> pa.Array:
+        # A leading run of plain letters needs only lower case before the merges. The rest takes every step.
+        letters, rest = pc.extract_regex(words, _LETTERS_AND_REST).flatten()
+        starts = once_each(pc.utf8_lower(letters.fill_null("")), merge_letters)
+        ends = once_each(pc.coalesce(rest, words), partial(_encode_whole, tokenizer))
+        return pc.binary_join_element_wise(starts, ends, nothing)
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    for some in slices(texts, SLICE_BYTES):
+        words = pc.ascii_split_whitespace(some.fill_null(""))
+        ids = pa.ListArray.from_arrays(words.offsets, once_each(words.flatten(), encode_words))
+        yield from as_bytes(pc.binary_join(ids, nothing))
 
 
-def _as_bytes(ids: Sequence[int]) -> bytes:
+def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -24,16 +25,17 @@ def vocabulary():
 
 
 @pytest.mark.parametrize("file_name", [VOCABULARY_FILE, "byte_bpe_50k.json"])
-def test_remembered_words_give_the_ids_of_the_whole_text(file_name, monkeypatch):
-    monkeypatch.setattr("swipewatch.llm.tokenization.REMEMBERED_WORDS", 50)
+def test_encoding_by_word_gives_the_ids_of_the_whole_text(file_name, monkeypatch):
+    monkeypatch.setattr("swipewatch.llm.tokenization.SLICE_BYTES", 50)
     vocabulary = Vocabulary.load(file_name)
     encode, tokenizer = vocabulary.encoder(), Tokenizer.from_str(vocabulary.definition)
 
     @many_examples
-    @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text())
-    def compare(text):
-        ids = np.frombuffer(encode(text.encode()), "<u4").tolist()
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text() | st.none()))
+    @example([f"{sign} a{sign} {sign}a É{sign}b" for sign in map(chr, range(0x400))])
+    def compare(texts):
+        ids = [np.frombuffer(found, "<u4").tolist() for found in encode(pa.array(texts, pa.string()))]
+        assert ids == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
     compare()
 
