@@ -75,7 +75,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
         placed = shard.drop_columns("sequence_id").append_column("sequence_id", sequence_ids)
         return placed.append_column("offset", pa.array(offsets))
 
-    shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(1, ceil(count / shard_pieces))))
+    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(max(1, ceil(count / shard_pieces))))
     # A shard is known by the id of its first sequence.
     dealt = stored.withColumn("sequence_id", F.shiftleft(shard, 32))
     schema = dealt.withColumn("offset", F.col("sequence_id")).schema
