@@ -11,12 +11,14 @@ from swipewatch.llm.decontamination import WINDOW_WORDS, contamination
 from swipewatch.llm.inverted_index import InvertedIndex
 from swipewatch.llm.language import LanguageSettings, fit_language_model
 from swipewatch.llm.recipes import corpus_table
+from swipewatch.llm.simhash import SimHashSettings
 from swipewatch.llm.token_ledger import TokenLedger, counted
 from swipewatch.llm.tokenization import Vocabulary
 from swipewatch.llm.url_filter import ALLOW, BLOCK, Rule
 from swipewatch.llm.vector_search import top_k
 from swipewatch.sources.workspace import output_dir
 
+# The rules that apply unless others are given: verdict, host, and the start of the path.
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -52,14 +54,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 
-def simhash_groups(
-    spark: SparkSession,
-    data_dir: str,
-    shingle_words: int = simhash.SHINGLE_WORDS,
-    max_distance: int = simhash.MAX_DISTANCE,
-) -> DataFrame:
+def simhash_groups(spark: SparkSession, data_dir: str, linking: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id in its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(corpus_table(spark, data_dir, "documents"), shingle_words, max_distance)
+    groups = simhash.near_duplicate_groups(corpus_table(spark, data_dir, "documents"), linking)
     return groups.select("doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 

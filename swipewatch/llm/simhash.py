@@ -1,12 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002) and vantage-point trees.
 
 Documents with one fingerprint form a class, and only classes are compared, so copies cost nothing. The top of
-a vantage-point tree cuts the classes into shards. A class lives in one shard and visits every later shard whose
+a vantage-point tree cuts the classes into shards. A class lives in one shard and visits the shards whose
 boundaries lie within reach. Each shard grows the rest of the tree over its own classes and answers all of them
 exactly. The top is grown from a sample, which only balances the shards: no link depends on it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby, islice, repeat
 from math import ceil
 
@@ -23,7 +24,6 @@ from swipewatch.operators.lookups import broadcast_if_small, lookup_join
 from swipewatch.sources.workspace import scratch_table
 
 SHINGLE_WORDS = 4
-MAX_DISTANCE = 4
 HASH_SEED = 42
 
 SHARD_CLASSES = 2**16
@@ -38,6 +38,21 @@ _PENDING_LINKS = 2**20
 _Links = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
+@dataclass(frozen=True)
+class SimHashSettings:
+    """Fingerprints are made of shingles of `shingle_words`, and link at `max_distance` differing bits or fewer.
+
+    `bands` changes the cost and never the result. The bits are dealt to that many bands, each with a top of its
+    own. A linked pair differs in at most ``max_distance // bands`` bits of some band, so shards overlap only that
+    far. With one band, a class visits 1.7 times as many shards whenever the corpus doubles. With more bands than
+    `max_distance` it visits none, which is cheaper beyond a few million documents.
+    """
+
+    shingle_words: int = SHINGLE_WORDS
+    max_distance: int = 4
+    bands: int = 1
+
+
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The unsigned number with the bits that are set in more than half of the XXH64 hashes of a text's shingles.
 
@@ -70,40 +85,42 @@ def as_hex(bits: Column) -> Column:
     return F.lower(F.lpad(F.hex(bits), 16, "0"))
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
-    """Group the documents whose fingerprints are linked by steps of `max_distance` bits or fewer.
+def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+    """Group the documents whose fingerprints are linked by steps of at most the settings' distance.
 
     Returns one row per ``doc_id``: its ``fingerprint``, ``class_id`` (the smallest id with that fingerprint),
-    ``component_id`` (the smallest id that it reaches) and ``n_rows``. Null and empty texts share fingerprint 0.
-    Rows that repeat an id are counted in ``n_rows`` and take the least of their signed fingerprints. Rows without
-    an id are left out, and other columns are ignored.
+    ``component_id`` (the smallest id that it reaches) and ``n_rows``. Null and empty texts share fingerprint 0, and
+    a text of any length counts whole. Rows that repeat an id are counted in ``n_rows`` and take the least of their
+    signed fingerprints. Rows without an id are left out, other columns are ignored, and no rows give none.
     """
-    rows = with_fingerprints(docs.where(F.col("doc_id").isNotNull()), shingle_words)
+    rows = with_fingerprints(docs.where(F.col("doc_id").isNotNull()), settings.shingle_words)
     members = rows.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("n_rows"))
     members = scratch_table(members)
-    classes = scratch_table(members.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id")))
-    roots = smallest_reachable(_search(classes, max_distance, _contracted)).withColumnRenamed("node", "class_id")
-    grouped = lookup_join(lookup_join(members, classes, "fingerprint", "doc_id", "inner"), roots, "class_id", "doc_id")
+    classes = members.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_docs"))
+    classes = scratch_table(classes)
+    roots = smallest_reachable(_search(classes, settings, _contracted)).withColumnRenamed("node", "class_id")
+
+    # Most documents are alone in their class, and need not look it up.
+    shared = scratch_table(classes.where(F.col("n_docs") > 1).drop("n_docs"))
+    classed = lookup_join(members, shared, "fingerprint", "doc_id")
+    grouped = lookup_join(classed.withColumn("class_id", F.coalesce("class_id", "doc_id")), roots, "class_id", "doc_id")
     component_id = F.coalesce("root", "class_id").alias("component_id")
     return grouped.select("doc_id", "fingerprint", "class_id", component_id, "n_rows")
 
 
-def near_classes(classes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Every pair of classes within `max_distance` bits, once, as the ids ``left`` < ``right``.
+def near_classes(classes: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+    """Every pair of classes within the settings' distance, once, as the ids ``left`` < ``right``.
 
     `classes` is a stored table with one ``class_id`` for each distinct ``fingerprint``.
     """
-    pairs = _search(classes, max_distance, iter)
-    return pairs.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+    links = _search(classes, settings, iter)
+    pairs = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+    return pairs.distinct() if settings.bands > 1 else pairs
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """One row of `docs`, with all its columns, for each of the `near_duplicate_groups`: that with the smallest id."""
-    groups = scratch_table(near_duplicate_groups(docs, shingle_words, max_distance))
+    groups = scratch_table(near_duplicate_groups(docs, settings))
     leads, repeats = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
 
     def matched(condition: Column, how: str) -> DataFrame:
@@ -116,36 +133,49 @@ def drop_near_duplicates(
     return kept.unionAll(matched(leads & repeats, "left_semi").dropDuplicates(["doc_id"]))
 
 
-def _search(classes: DataFrame, radius: int, thin_out: Callable[[_Links], _Links]) -> DataFrame:
+def _search(classes: DataFrame, settings: SimHashSettings, thin_out: Callable[[_Links], _Links]) -> DataFrame:
     """The links between classes, ``left`` and ``right``, as `thin_out` leaves those of each shard."""
-    count = classes.count()
-    shards = min(max(1, ceil(count / SHARD_CLASSES)), MAX_SHARDS)
-    drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(max(1, count // (shards * SAMPLES_PER_SHARD)))) == 0
-    sample = _unsigned(classes.where(drawn).select("fingerprint").toArrow()["fingerprint"])
-    top = VantageTree(np.sort(sample), ceil(len(sample) / shards))
-    root = top.root
+    radius, (tops, shards) = settings.max_distance, _tops(classes, settings.bands)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits, homes = _unsigned(batch["fingerprint"]), np.zeros(len(batch), np.int32)
-            for shard, residents in reachable_leaves(root, bits, 0):
-                homes[residents] = shard
-            for shard, near in reachable_leaves(root, bits, radius):
-                sent = near[homes[near] <= shard]
-                placed = batch.take(sent).append_column("shard", pa.array(np.full(len(sent), shard, np.int32)))
-                yield placed.append_column("visits", pa.array(homes[sent] < shard))
+            for mask, root, first_shard in tops:
+                bits, homes = _unsigned(batch["fingerprint"]) & mask, np.zeros(len(batch), np.int32)
+                for leaf, residents in reachable_leaves(root, bits, 0):
+                    homes[residents] = leaf
+                for leaf, near in reachable_leaves(root, bits, radius // len(tops)):
+                    # Of two shards only one need visit the other. Which one alternates, so that all host alike.
+                    steps = homes[near] - leaf
+                    sent = near[(steps > 0) == (steps % 2 == 1)]
+                    placed = batch.take(sent).append_column("visits", pa.array(homes[sent] != leaf))
+                    yield placed.append_column("shard", pa.array(np.full(len(sent), first_shard + leaf, np.int32)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in groupby(_runs(batches), lambda run: run["shard"][0].as_py()):
             for left, right in thin_out(_shard_links(runs, radius)):
                 yield pa.record_batch({"left": left, "right": right})
 
-    schema = "fingerprint long, class_id long, shard int, visits boolean"
+    schema = "fingerprint long, class_id long, visits boolean, shard int"
     routed = classes.select("fingerprint", "class_id").mapInArrow(route, schema)
-    dealt = routed.repartitionById(len(top.leaves), "shard").sortWithinPartitions("shard", "visits")
+    dealt = routed.repartitionById(shards, "shard").sortWithinPartitions("shard", "visits")
     return dealt.mapInArrow(search, "left long, right long")
 
 
+def _tops(classes: DataFrame, bands: int) -> tuple[list[tuple], int]:
+    """For each band, the mask of its bits, the root of its top and the number of its first shard; and all shards."""
+    count, tops, shards = classes.count(), [], 0
+    wanted = min(max(1, ceil(count / SHARD_CLASSES)), MAX_SHARDS)
+    drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(max(1, count // (wanted * SAMPLES_PER_SHARD)))) == 0
+    sample = _unsigned(classes.where(drawn).select("fingerprint").toArrow()["fingerprint"])
+    for band in range(bands):
+        mask = np.uint64(sum(1 << bit for bit in range(band, 64, bands)))
+        points = np.unique(sample & mask)
+        top = VantageTree(points, ceil(len(points) / wanted))
+        tops.append((mask, top.root, shards))
+        shards += len(top.leaves)
+    return tops, shards
+
+
 def _unsigned(fingerprints: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return fingerprints.to_numpy().view(np.uint64)
 

@@ -71,10 +71,11 @@ def test_triangle_bounds_rule_out_most_pairs():
     assert compared < 0.25 * len(bits) ** 2
 
 
-def test_shards_lose_and_repeat_no_pair(spark, many_shards):
+@pytest.mark.parametrize("bands", [1, 2, 5])
+def test_shards_lose_and_repeat_no_pair(spark, many_shards, bands):
     bits = clustered_bits(1_000)
     classes = table(spark, "class_id long, fingerprint long", enumerate(bits.view(np.int64).tolist()))
-    assert sorted(simhash.near_classes(classes).collect()) == all_pairs(bits, 4)
+    assert sorted(simhash.near_classes(classes, simhash.SimHashSettings(bands=bands)).collect()) == all_pairs(bits, 4)
 
 
 def test_components_of_a_long_chain_a_star_and_loose_links(spark):
