@@ -24,7 +24,7 @@ from swipewatch.sources import csv_files, files
 from swipewatch.sources.card_secret import read_card_secret, secret_check_value
 from swipewatch.sources.feed import read_raw_transactions
 from swipewatch.sources.merchant_pool import read_merchant_pool
-from swipewatch.sources.reports import read_figures, reset_figures, write_figures
+from swipewatch.sources.reports import claim_folder, read_figures, reset_figures, write_figures
 from swipewatch.sources.tables import read_table, read_tables, table_path, write_table
 from swipewatch.sources.warehouse import DIMENSIONS, FACT, STAR, Warehouse
 from swipewatch.sources.workspace import output_dir
@@ -168,7 +168,10 @@ def raw_to_report_run(
     inputs = (read_raw_transactions(spark, data_dir), read_merchant_pool(spark, data_dir))
     secret = secret_check_value(spark, card_secret_file, files.qualified(spark, out_dir))
     options = {"rate": rate, "calendar": repr(calendar), "card_secret": secret}
-    _claim(spark, out_dir, {"input": [files.fingerprint(table) for table in inputs], **options})
+    if not read_figures(spark, out_dir, "raw_to_report_run"):
+        # Stages that were run by themselves into this folder may have had any input.
+        reset_figures(spark, out_dir, "localise_transactions")
+    claim_folder(spark, out_dir, "raw_to_report_run", {"input": list(map(files.fingerprint, inputs)), **options})
     warehouse = Warehouse(spark, f"{out_dir}/warehouse")
 
     def stored(*tables: str) -> bool:
@@ -195,17 +198,6 @@ def raw_to_report_run(
     return fraud_reports.by_customer_attribute(warehouse.read(FACT), warehouse.read("dim_customer"), "province_code")
 
 
-def _claim(spark: SparkSession, out_dir: str, run: Mapping[str, Any]) -> None:
-    """Record which run `out_dir` belongs to, or raise if it belongs to another."""
-    earlier = read_figures(spark, out_dir, "raw_to_report_run")
-    if not earlier:
-        # Stages that were run by themselves into this folder may have had any input.
-        reset_figures(spark, out_dir, "localise_transactions")
-        write_figures(spark, out_dir, "raw_to_report_run", run)
-    elif changed := [name for name, value in run.items() if earlier.get(name) != value]:
-        raise ValueError(f"{out_dir} holds a run with another {' and '.join(changed)}; choose a new folder")
-
-
 def stage_file_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature stage as CSV for tools that need it, and return what the files hold."""
     path = table_path(output_dir(spark, out_dir, "stage-csv"), "feature_transactions", "csv")

@@ -31,6 +31,15 @@ def reset_figures(spark: SparkSession, out_dir: str, job: str) -> None:
     files.write_json(spark, _figures_path(out_dir, job), {})
 
 
+def claim_folder(spark: SparkSession, out_dir: str, job: str, run: Mapping[str, Any]) -> None:
+    """Record the input and options of the `run` that `out_dir` belongs to, or raise if it belongs to another."""
+    earlier = read_figures(spark, out_dir, job)
+    if not earlier:
+        write_figures(spark, out_dir, job, run)
+    elif changed := [name for name, value in run.items() if earlier.get(name) != value]:
+        raise ValueError(f"{out_dir} holds a run that differs in {' and '.join(changed)}; choose a new folder")
+
+
 def _figures_path(out_dir: str, job: str) -> str:
     return f"{out_dir}/reports/{job}.json"
 

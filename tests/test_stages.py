@@ -187,7 +187,7 @@ def test_a_run_is_not_continued_with_other_input_or_options(spark, tiny_dir, dat
         ("card_secret", {"card_secret_file": str(tmp_path / "paprika")}),
         ("card_secret", {"card_secret_file": None}),
     ):
-        with pytest.raises(ValueError, match=f"another {changed};"):
+        with pytest.raises(ValueError, match=f"differs in {changed};"):
             stages.raw_to_report_run(spark, **run | options)
     assert_matches_sql(stages.raw_to_report_run(spark, **run), "raw_to_report_run", tiny_dir)
     assert not any(b"ground-" in path.read_bytes() for path in Path(out_dir).rglob("*") if path.is_file())
