@@ -10,6 +10,7 @@ from swipewatch.llm.archive import ContentArchive
 from swipewatch.llm.decontamination import WINDOW_WORDS, contamination
 from swipewatch.llm.inverted_index import InvertedIndex
 from swipewatch.llm.language import LanguageSettings, fit_language_model
+from swipewatch.llm.packing import pack
 from swipewatch.llm.recipes import corpus_table
 from swipewatch.llm.simhash import SimHashSettings
 from swipewatch.llm.token_ledger import TokenLedger, counted
@@ -42,8 +43,11 @@ def benchmark_contamination(
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenise all documents and place their pieces in sequences of 4,096 tokens with the least padding."""
-    return recipes.packing_plan(corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Tokenise all documents and place their pieces in sequences of 4,096 tokens with the least padding.
+
+    Only the layout is returned, so no token id is shuffled.
+    """
+    return pack(recipes.checksummed_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

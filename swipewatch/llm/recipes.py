@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.llm.packing import cut_into_pieces, pack
+from swipewatch.llm.packing import cut_into_pieces
 from swipewatch.llm.quality import QualityModel, fit_quality_model
 from swipewatch.llm.tokenization import Vocabulary
 from swipewatch.sources.tables import table_path
@@ -36,7 +36,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality_model(docs, labels.where(~held_out_for_quality()))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids so that none are shuffled."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents cut into pieces that are ready to pack, each with the CRC-32 of its ``ids``."""
     pieces = cut_into_pieces(docs, Vocabulary.load(VOCABULARY_FILE, tokenizer_dir), END_OF_DOCUMENT)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
