@@ -3,13 +3,18 @@
 Every stage is stored as Parquet and read again by the next, so a lost executor costs tasks of one stage only.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.llm import recipes
 from swipewatch.llm.decontamination import drop_contaminated
+from swipewatch.llm.packing import pack
 from swipewatch.llm.secret_scan import redact
 from swipewatch.llm.simhash import drop_near_duplicates
+from swipewatch.sources import files
+from swipewatch.sources.reports import claim_folder
 from swipewatch.sources.workspace import output_dir
 
 
@@ -35,8 +40,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
-    return recipes.packing_plan(docs)
+    """Tokenise the documents and give each piece, with its ids, its place in a training sequence."""
+    return pack(recipes.checksummed_pieces(docs))
 
 
 STAGES = [
@@ -51,11 +56,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents of the data folder `sf_dir`, and return the last one's rows.
 
-    Each stage's table is kept under its name in `out_dir`, which must not hold it yet.
+    Each stage's table is kept under its name in `out_dir`. Started again there, the run keeps the finished stages,
+    or raises `ValueError` if the input files have changed.
     """
     folder = output_dir(spark, out_dir, "corpus")
-    docs = recipes.corpus_table(spark, sf_dir, "documents")
+    inputs = {name: recipes.corpus_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")}
+    claim_folder(spark, folder, "corpus_pipeline", {name: files.fingerprint(rows) for name, rows in inputs.items()})
+    docs = inputs["documents"]
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if not files.is_finished(spark, f"{folder}/{name}"):
+            draft = f"{folder}/_drafts/{uuid.uuid4().hex}"
+            files.replace_output(stage(spark, docs, sf_dir), draft)
+            files.publish(spark, draft, f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
