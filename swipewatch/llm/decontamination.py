@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from swipewatch.llm.expressions import let
 from swipewatch.llm.inverted_index import InvertedIndex, words
 from swipewatch.operators.lookups import broadcast_if_small, lookup_join
-from swipewatch.sources.workspace import scratch_table
+from swipewatch.sources import files
+from swipewatch.sources.workspace import output_dir, scratch_table
 
 WINDOW_WORDS = 10
 
@@ -19,8 +20,9 @@ def contamination(index: InvertedIndex, benchmark: DataFrame, window: int = WIND
     Returns one row per document: ``doc_id``, ``n_words``, ``n_hit``, ``spans`` (the runs of hit words, as
     ``start`` and exclusive ``end``), the sorted ``item_ids`` that occur, and ``contaminated``.
 
-    Null and empty texts have no words on either side, repeated rows count once, and other columns are
-    ignored. An item without an id hits words but is not listed. An empty benchmark hits nothing.
+    On either side, texts of any length count whole, null and empty ones have no words, repeated rows count once,
+    and other columns are ignored. An item without an id hits words but is not listed. An empty benchmark hits
+    nothing, and an empty index gives no rows.
     """
     windows, matches = _occurrences(index, benchmark, window, slop)
     matches = scratch_table(matches)
@@ -40,8 +42,11 @@ def contamination(index: InvertedIndex, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """`docs`, with all their columns, except those that `contamination` marks. Rows without an id stay."""
-    _, matches = _occurrences(InvertedIndex.build(docs), benchmark, window, slop)
+    index_path = output_dir(docs.sparkSession, None, "postings")
+    _, matches = _occurrences(InvertedIndex.build(docs, index_path), benchmark, window, slop)
     leaked = scratch_table(matches.select("doc_id").distinct())
+    # The index is as large as the corpus, and nothing reads it again.
+    files.discard_draft(docs.sparkSession, index_path)
     return docs.join(broadcast_if_small(leaked), docs["doc_id"] == leaked["doc_id"], "left_anti")
 
 

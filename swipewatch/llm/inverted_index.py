@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.llm.expressions import lower_ascii
-from swipewatch.operators.lookups import fits_broadcast, lookup_join
+from swipewatch.operators.lookups import lookup_join, prefiltered
 from swipewatch.sources.workspace import output_dir, scratch_table
 
 # A run of ASCII letters, digits and any characters beyond ASCII.
@@ -77,7 +77,7 @@ class InvertedIndex:
         candidates = scratch_table(self._candidates(terms))
         wanted = lookup_join(candidates, terms, "phrase_id", "doc_id", "inner")
         wanted = wanted.withColumn("position", F.col("start") + F.col("shift"))
-        postings = _narrowed(_narrowed(self.postings, candidates, "doc_id"), terms, "term_key").drop("term_key")
+        postings = prefiltered(prefiltered(self.postings, candidates, "doc_id"), terms, "term_key").drop("term_key")
         present = wanted.join(postings, ["doc_id", "position", "term"])
         found = present.groupBy("phrase_id", "doc_id", "start", "n_words").agg(
             F.count_distinct("offset").alias("n_found"), (F.max("position") + 1).alias("end")
@@ -88,7 +88,7 @@ class InvertedIndex:
         """Each word of each phrase with its ``rarity`` rank from 1, once for every ``shift`` it may have."""
         terms = phrases.select("phrase_id", "words", F.posexplode("words").alias("offset", "term"))
         terms = terms.withColumns({"n_words": F.size("words"), "term_key": F.hash("term")}).drop("words")
-        frequencies = scratch_table(_narrowed(self.postings, terms, "term_key").groupBy("term_key").count())
+        frequencies = scratch_table(prefiltered(self.postings, terms, "term_key").groupBy("term_key").count())
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         leeway = F.when(F.col("offset") == 0, 0).otherwise(slop)
         return (
@@ -107,18 +107,12 @@ class InvertedIndex:
 
         keyed = self.postings.where(F.col("position").isNotNull()).drop("term")
         start = F.col("position") - F.col("shift")
-        expected = lookup_join(keyed, pairs, "term_key", "doc_id", "inner").select(
+        expected = lookup_join(prefiltered(keyed, rarest, "term_key"), pairs, "term_key", "doc_id", "inner").select(
             "phrase_id",
             "doc_id",
             start.alias("start"),
             (start + F.col("next_shift")).alias("position"),
             F.col("next_key").alias("term_key"),
         )
-        met = expected.join(_narrowed(keyed, second, "term_key"), ["doc_id", "position", "term_key"], "left_semi")
+        met = expected.join(prefiltered(keyed, second, "term_key"), ["doc_id", "position", "term_key"], "left_semi")
         return met.where(F.col("start") >= 0).select("phrase_id", "doc_id", "start").distinct()
-
-
-def _narrowed(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """At least the postings whose `column` occurs in `wanted`; only those, if that takes no shuffle."""
-    values = scratch_table(wanted.select(column).distinct())
-    return postings.join(F.broadcast(values), column, "left_semi") if fits_broadcast(values) else postings
