@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.functions.draws import uniform
 from swipewatch.functions.literals import first_match
 from swipewatch.llm.expressions import let, lower_ascii
 from swipewatch.sources.workspace import scratch_table
@@ -85,8 +86,11 @@ def fit_url_model(labelled: DataFrame, settings: UrlSettings = UrlSettings()) ->
     agree, the model always gives that one.
     """
     known = _with_parts(labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict"))
-    distinct = known.select("host", "path", (F.col("verdict") == BLOCK).cast("double").alias("label")).distinct()
-    drawn = distinct.orderBy(F.xxhash64("host", "path", "label")).limit(settings.max_examples)
+    known = known.select("host", "path", (F.col("verdict") == BLOCK).cast("double").alias("label"))
+    lot = uniform("url sample", F.struct(*known.columns))
+    # The lowest lots win. Only about twice as many as are needed reach the task that picks them.
+    in_reach = (2 * settings.max_examples + 100) / max(1, known.agg(F.approx_count_distinct(lot)).first()[0])
+    drawn = known.where(lot < in_reach).distinct().orderBy(lot).limit(settings.max_examples)
     examples = scratch_table(drawn.select("label", _ngrams(F.col("host"), F.col("path")).alias("ngrams")))
     if examples.isEmpty():
         return None
@@ -104,7 +108,8 @@ def judge(
     """Every row of `pages` with the ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` of its ``url``.
 
     Columns of those names are replaced and all others kept. Where no rule fits, ``rule`` is null and the URL is
-    blocked from `threshold` on. Without a model the probability is 0.
+    blocked from `threshold` on. Without a model the probability is 0. A URL of any length is read whole, and a null
+    one has an empty host and path. Repeated rows stay, and no rows give none.
     """
     parts = _with_parts(pages.select(F.struct("*").alias("page"), "url"))
     if model is None:
