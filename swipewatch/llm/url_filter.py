@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.draws import uniform
 from swipewatch.functions.literals import first_match
 from swipewatch.llm.expressions import let, lower_ascii
-from swipewatch.sources.workspace import scratch_table
+from swipewatch.sources.workspace import output_dir, scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 THRESHOLD = 0.5
@@ -79,18 +79,23 @@ def labels_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _with_parts(pages.select("url")).select("url", verdict.alias("verdict")).where(F.col("verdict").isNotNull())
 
 
+def training_sample(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """``host``, ``path`` and ``label`` (1 to block) of at most `max_examples` distinct URLs with a verdict."""
+    known = _with_parts(labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict"))
+    known = known.select("host", "path", (F.col("verdict") == BLOCK).cast("double").alias("label"))
+    lot = uniform("url sample", F.struct(*known.columns))
+    # The lowest lots win. Only about twice as many as are needed reach the task that picks them.
+    in_reach = (2 * max_examples + 100) / max(1, known.agg(F.approx_count_distinct(lot)).first()[0])
+    return known.where(lot < in_reach).distinct().orderBy(lot).limit(max_examples)
+
+
 def fit_url_model(labelled: DataFrame, settings: UrlSettings = UrlSettings()) -> PipelineModel | None:
     """Learn from ``url`` and ``verdict``; None if no row has the verdict allow or block.
 
     Repeated rows count once, a null URL is an empty one, and other columns are ignored. If all verdicts
     agree, the model always gives that one.
     """
-    known = _with_parts(labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict"))
-    known = known.select("host", "path", (F.col("verdict") == BLOCK).cast("double").alias("label"))
-    lot = uniform("url sample", F.struct(*known.columns))
-    # The lowest lots win. Only about twice as many as are needed reach the task that picks them.
-    in_reach = (2 * settings.max_examples + 100) / max(1, known.agg(F.approx_count_distinct(lot)).first()[0])
-    drawn = known.where(lot < in_reach).distinct().orderBy(lot).limit(settings.max_examples)
+    drawn = training_sample(labelled, settings.max_examples)
     examples = scratch_table(drawn.select("label", _ngrams(F.col("host"), F.col("path")).alias("ngrams")))
     if examples.isEmpty():
         return None
@@ -99,7 +104,11 @@ def fit_url_model(labelled: DataFrame, settings: UrlSettings = UrlSettings()) ->
         Normalizer(inputCol="present", outputCol="features"),
         LogisticRegression(regParam=settings.penalty, maxIter=settings.iterations, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    spark, regression = examples.sparkSession, Pipeline(stages=stages).fit(examples).stages[-1]
+    # Only a saved model is rid of its training summary, which holds the session and cannot always be sent to tasks.
+    path = output_dir(spark, None, "url-model")
+    regression.write().session(spark).save(path)
+    return PipelineModel([*stages[:-1], regression.read().session(spark).load(path)])
 
 
 def judge(

@@ -3,7 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
+from swipewatch.llm import url_filter
 from swipewatch.llm.url_filter import ALLOW, BLOCK, Rule, UrlSettings, fit_url_model, judge, labels_from_rules
 from tests.llm.samples import table, with_extra
 
@@ -41,9 +44,11 @@ def test_parts_and_the_longest_rule(spark):
 
 
 def test_the_model_judges_held_out_urls_but_never_overrules(spark):
+    # From here on, Spark cannot send anything that refers to the session to a task.
+    spark.range(1).observe(Observation(), F.count(F.lit(1))).collect()
     training = [*labelled_urls(0, 600), (None, BLOCK), ("http://x/", None), *[("http://same.test/", ALLOW)] * 300]
     model = fit_url_model(with_extra(table(spark, LABELLED, training), "label"), UrlSettings(max_examples=400))
-    assert model.stages[-1].summary.predictions.count() == 400
+    assert url_filter.training_sample(table(spark, LABELLED, training), 400).distinct().count() == 400
 
     held_out = dict(labelled_urls(1, 300)) | {"http://casino.example.net/en/jackpot": ALLOW}
     urls = [*held_out, *held_out, None, "http://long.test/" + "ab/" * 50_000]
