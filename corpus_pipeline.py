@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     docs = inputs["documents"]
     for name, stage in STAGES:
         if not files.is_finished(spark, f"{folder}/{name}"):
-            draft = f"{folder}/_drafts/{uuid.uuid4().hex}"
+            draft = f"{folder}/drafts/{uuid.uuid4().hex}"
             files.replace_output(stage(spark, docs, sf_dir), draft)
             files.publish(spark, draft, f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
