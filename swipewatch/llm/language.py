@@ -82,7 +82,7 @@ class LanguageModel:
     languages: Mapping[str, Contest]
 
     def predict(self, text: Column) -> Column:
-        """A struct of the ``family``, ``lang`` and a confidence ``score`` from 0 to 1 for a whole text.
+        """A struct of the ``family``, ``lang`` and a confidence ``score`` from 0 to 1 for a text of any length.
 
         A text that is null or has no letter is ``und`` with score 0, and so is any text if nothing was learned.
         A tie goes to the first name in alphabetical order.
@@ -129,7 +129,7 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of `docs`. Every machine is trained in a task of its own.
 
     Rows with a null label or without a letter are ignored, as are other columns, and copies of a text count once.
-    More than `MAX_LANGUAGES` labels raise `ValueError`.
+    No rows give a model that knows no language. More than `MAX_LANGUAGES` labels raise `ValueError`.
     """
     examples = _examples(docs, settings)
     family_of = {lang: family for family, members in families.items() for lang in members}

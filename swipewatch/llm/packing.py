@@ -33,7 +33,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capaci
 
     Returns per piece ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and ``ids``
     (little-endian unsigned 32-bit numbers). A null or empty text is the end id alone. Every row is a document,
-    also if its id is null or repeated, and other columns are ignored.
+    also if its id is null or repeated. Other columns are ignored, and no rows give no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

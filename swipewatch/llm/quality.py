@@ -72,7 +72,7 @@ class QualityModel:
     probabilities: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The probability from 0 to 1 that a whole text is good. Null is scored as the empty text."""
+        """The probability from 0 to 1 that a text, whole at any length, is good. Null scores as the empty text."""
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
@@ -83,7 +83,7 @@ class QualityModel:
         return quality_score.asNondeterministic()(text)
 
     def keep_good(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows of `docs`, unchanged, whose ``text`` scores `threshold` or more."""
+        """The rows of `docs`, unchanged, whose ``text`` scores `threshold` or more. Repeated rows fare alike."""
         return docs.where(self.score(docs["text"]) >= threshold)
 
 
@@ -94,7 +94,7 @@ def fit_quality_model(
 
     Null ids and other labels are ignored, as are other columns. A document that is labelled several times has
     the mean of its labels, and each repeat of a document is one more example. With one class, every text gets
-    that class; without labels, every text scores 0.5.
+    that class; without labels or documents, every text scores 0.5.
     """
     examples = scratch_table(_examples(docs, labels, settings.folds))
     deviations = (F.stddev_pop(F.col("statistics")[place]) for place in range(len(STATISTICS)))

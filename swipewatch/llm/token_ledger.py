@@ -29,7 +29,7 @@ _JOURNAL = f"doc_id long, {_TOTALS}"
 def counted(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Changes that insert `docs` (``doc_id``, ``text``, ``source``, ``lang``), or revise those already counted.
 
-    A null or empty text has no tokens. Other columns are ignored.
+    A text of any length is counted whole, and a null or empty one has no tokens. Other columns are ignored.
     """
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +67,7 @@ class TokenLedger:
 
         A change states what a document is now, so restating one, or deleting an unknown one, moves nothing.
         Of several changes to one document in a batch, a deletion wins, then the highest count. Changes without
-        a ``doc_id`` are ignored. A null source or language is a group of its own.
+        a ``doc_id`` are ignored. A null source or language is a group of its own. An empty batch changes no total.
         """
         commits = self._commits()
         if any(commit["batch_id"] == batch_id for commit in commits):

@@ -37,6 +37,7 @@ def top_k(
 
     A row takes no part if its id, its vector or a component is null, a component is not finite, or the vector is so
     long that a score could overflow. Shorter vectors are filled with zeros. Of the rows of one id, the least counts.
+    If either table is empty, so is the result.
     """
     if k < 1 or metric not in METRICS:
         raise ValueError(f"k must be positive, and the metric one of {', '.join(METRICS)}")

@@ -38,7 +38,7 @@ def page_records(
     Of the pages with one payload of `min_revisit_bytes` or more, that with the smallest id is the response and
     the others revisit it. Null HTML is an empty payload and a null URL an empty one; line breaks in a URL are
     percent-encoded. A page without an id is always a response, as is each repeat of a response's row. Other
-    columns are ignored.
+    columns are ignored, no payload is ever truncated, and no pages give no records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
