@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 Every stage is stored as Parquet and read again by the next, so a lost executor costs tasks of one stage only.
+Every stage reads texts whole, whatever their length, and turns an empty table into an empty one. All but the last
+pass the other columns on untouched, whatever their names and nulls.
 """
 
 import uuid
@@ -19,28 +21,44 @@ from swipewatch.sources.workspace import output_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged as an empty one, and repeated rows and null ids like any other. A score of exactly 0.5
+    passes, so without labels every document stays.
+    """
     return recipes.quality_model(docs, recipes.corpus_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of SimHash near duplicates, keep the document with the smallest id."""
+    """Of each group of SimHash near duplicates, keep the document with the smallest id.
+
+    Null and empty texts form one group. A repeated row stays once, and a row without an id goes.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or all words of a shorter one.
+
+    Null and empty texts stay, as do rows without an id. Rows that repeat an id stay or go together.
+    """
     return drop_contaminated(docs, recipes.corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and keep every document. ``n_chars`` is counted anew."""
+    """Replace secrets by a placeholder and keep every row.
+
+    Null and empty texts stay as they are, and overlapping secrets share a placeholder. ``n_chars`` is counted anew.
+    """
     clean = redact(docs)
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its ids, its place in a training sequence."""
+    """Tokenise the documents and give each piece, with its ids, its place in a training sequence.
+
+    Every row is packed, and a null or empty text is the end token alone. Equal lengths are placed in order of id.
+    """
     return pack(recipes.checksummed_pieces(docs))
 
 
