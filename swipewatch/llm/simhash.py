@@ -45,12 +45,12 @@ class SimHashSettings:
     `bands` changes the cost and never the result. The bits are dealt to that many bands, each with a top of its
     own. A linked pair differs in at most ``max_distance // bands`` bits of some band, so shards overlap only that
     far. With one band, a class visits 1.7 times as many shards whenever the corpus doubles. With more bands than
-    `max_distance` it visits none, which is cheaper beyond a few million documents.
+    `max_distance` it visits none, but has a home in each. The default, 0, takes whichever sends fewer copies.
     """
 
     shingle_words: int = SHINGLE_WORDS
     max_distance: int = 4
-    bands: int = 1
+    bands: int = 0
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -115,7 +115,7 @@ def near_classes(classes: DataFrame, settings: SimHashSettings = SimHashSettings
     """
     links = _search(classes, settings, iter)
     pairs = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return pairs.distinct() if settings.bands > 1 else pairs
+    return pairs.distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -135,7 +135,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
 
 def _search(classes: DataFrame, settings: SimHashSettings, thin_out: Callable[[_Links], _Links]) -> DataFrame:
     """The links between classes, ``left`` and ``right``, as `thin_out` leaves those of each shard."""
-    radius, (tops, shards) = settings.max_distance, _tops(classes, settings.bands)
+    radius, (tops, shards) = settings.max_distance, _tops(classes, settings)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,21 +161,33 @@ def _search(classes: DataFrame, settings: SimHashSettings, thin_out: Callable[[_
     return dealt.mapInArrow(search, "left long, right long")
 
 
-def _tops(classes: DataFrame, bands: int) -> tuple[list[tuple], int]:
+def _tops(classes: DataFrame, settings: SimHashSettings) -> tuple[list[tuple], int]:
     """For each band, the mask of its bits, the root of its top and the number of its first shard; and all shards."""
     count, tops, shards = classes.count(), [], 0
     wanted = min(max(1, ceil(count / SHARD_CLASSES)), MAX_SHARDS)
     drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(max(1, count // (wanted * SAMPLES_PER_SHARD)))) == 0
-    sample = _unsigned(classes.where(drawn).select("fingerprint").toArrow()["fingerprint"])
+    sample = np.sort(_unsigned(classes.where(drawn).select("fingerprint").toArrow()["fingerprint"]))
+    bands = settings.bands or _cheapest_bands(sample, wanted, settings.max_distance)
     for band in range(bands):
         mask = np.uint64(sum(1 << bit for bit in range(band, 64, bands)))
-        points = np.unique(sample & mask)
-        top = VantageTree(points, ceil(len(points) / wanted))
+        top = _top(np.unique(sample & mask), wanted)
         tops.append((mask, top.root, shards))
         shards += len(top.leaves)
     return tops, shards
 
 
+def _top(sample: np.ndarray, shards: int) -> VantageTree:
+    return VantageTree(sample, ceil(len(sample) / shards))
+
+
+def _cheapest_bands(sample: np.ndarray, shards: int, radius: int) -> int:
+    probes = sample[::shards]
+    reached = sum(len(near) for _, near in reachable_leaves(_top(sample, shards).root, probes, radius))
+    # A class goes to its home and to half of the other shards in reach.
+    copies = (1 + reached / max(1, len(probes))) / 2
+    return 1 if copies <= radius + 1 else radius + 1
+
+
 def _unsigned(fingerprints: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return fingerprints.to_numpy().view(np.uint64)
 

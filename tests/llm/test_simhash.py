@@ -71,13 +71,19 @@ def test_triangle_bounds_rule_out_most_pairs():
     assert compared < 0.25 * len(bits) ** 2
 
 
-@pytest.mark.parametrize("bands", [1, 2, 5])
+@pytest.mark.parametrize("bands", [0, 1, 2, 5])
 def test_shards_lose_and_repeat_no_pair(spark, many_shards, bands):
     bits = clustered_bits(1_000)
     classes = table(spark, "class_id long, fingerprint long", enumerate(bits.view(np.int64).tolist()))
     assert sorted(simhash.near_classes(classes, simhash.SimHashSettings(bands=bands)).collect()) == all_pairs(bits, 4)
 
 
+@pytest.mark.parametrize(("shards", "bands"), [(1, 1), (8, 1), (64, 5), (2_048, 5)])
+def test_no_size_sends_a_class_to_more_than_five_shards_on_average(shards, bands):
+    sample = np.unique(np.random.default_rng(0).integers(0, 2**64, 64 * shards, np.uint64))
+    assert simhash._cheapest_bands(sample, shards, 4) == bands
+
+
 def test_components_of_a_long_chain_a_star_and_loose_links(spark):
     rng = random.Random(0)
     nodes = rng.sample(range(-(2**40), 2**40), 400)
