@@ -59,7 +59,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, and a null or empty text is the end token alone. Equal lengths are placed in order of id.
     """
-    return pack(recipes.checksummed_pieces(docs))
+    packed = pack(recipes.checksummed_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
