@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.tokenization import ID_BYTES, Vocabulary
+from swipewatch.operators.lookups import broadcast_if_small
 from swipewatch.sources.workspace import scratch_table
 
 CAPACITY = 4096
-# A shard leaves about one sequence unfilled, and with its ids holds at most 128 MB at the default capacity.
+# A shard leaves about one sequence unfilled.
 SHARD_PIECES = 8192
 
 _PIECES = pa.schema(
@@ -63,23 +64,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
     of ``doc_id`` and ``start``, so the layout does not depend on partitioning. Sequence ids are unique but have gaps.
     A length that is null or not from 1 to `capacity` raises `ValueError`; no pieces give no rows.
     """
-    stored = scratch_table(pieces.drop("sequence_id", "offset"))
-    count, fitting = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    # Stored at once, because numbering again could give other numbers.
+    numbered = (F.monotonically_increasing_id().alias("number"), F.struct("*").alias("piece"))
+    stored = scratch_table(pieces.drop("sequence_id", "offset").select(*numbered))
+    sizes = stored.select("number", "piece.doc_id", "piece.start", "piece.length")
+    count, fitting = sizes.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces are not from 1 to {capacity} tokens long")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         sequences, offsets = minimum_slack_layout(shard["length"].to_pylist(), capacity)
-        sequence_ids = pa.array(shard["sequence_id"].to_numpy() + sequences)
-        placed = shard.drop_columns("sequence_id").append_column("sequence_id", sequence_ids)
-        return placed.append_column("offset", pa.array(offsets))
-
-    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(max(1, ceil(count / shard_pieces))))
-    # A shard is known by the id of its first sequence.
-    dealt = stored.withColumn("sequence_id", F.shiftleft(shard, 32))
-    schema = dealt.withColumn("offset", F.col("sequence_id")).schema
-    return dealt.groupBy("sequence_id").applyInArrow(pack_shard, schema)
+        sequence_ids = shard["shard"].to_numpy() << 32 | sequences
+        return pa.table({"number": shard["number"], "sequence_id": sequence_ids, "offset": offsets})
+
+    shards = max(1, ceil(count / shard_pieces))
+    dealt = sizes.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
+    layout = dealt.groupBy("shard").applyInArrow(pack_shard, "number long, sequence_id long, offset long")
+    return stored.join(broadcast_if_small(scratch_table(layout)), "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:

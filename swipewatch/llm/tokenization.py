@@ -19,8 +19,8 @@ from swipewatch.llm.batches import as_bytes, slices
 # Ids travel as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-# Words are gathered from this much text at a time, which takes about eight times as much memory.
-SLICE_BYTES = 32 * 2**20
+# Words are gathered from this much text at a time, which takes about ten times as much memory.
+SLICE_BYTES = 16 * 2**20
 
 # The steps of a tokenizer that ignores case and encodes runs of letters, digits and signs independently.
 _WORD_LEVEL_STEPS = {
@@ -107,10 +107,15 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
         ends = once_each(pc.coalesce(rest, words), partial(_encode_whole, tokenizer))
         return pc.binary_join_element_wise(starts, ends, nothing)
 
-    for some in slices(texts, SLICE_BYTES):
+    def encode_texts(some: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(some.fill_null(""))
         ids = pa.ListArray.from_arrays(words.offsets, once_each(words.flatten(), encode_words))
-        yield from as_bytes(pc.binary_join(ids, nothing))
+        return pc.binary_join(ids, nothing)
+
+    for some in slices(texts, SLICE_BYTES):
+        yield from as_bytes(encode_texts(some))
+        # Arrow keeps freed memory, and an idle worker would hold it while later stages need it in the JVM.
+        pa.default_memory_pool().release_unused()
 
 
 def _packed(ids: Sequence[int]) -> bytes:
