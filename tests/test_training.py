@@ -140,6 +140,16 @@ def test_the_second_tree_splits_on_what_the_first_leaves_unexplained(spark):
     assert [root.feature for root in boosted.ensemble.roots] == ["is_weekend", "amount_cad"]
 
 
+def test_a_split_can_isolate_the_few_largest_amounts(spark):
+    rows = [
+        row | {"amount_cad": float(n % 512), "is_fraud": int(n % 512 >= 510)} for n, row in enumerate(tied_rows(3_200))
+    ]
+    settings = BoostingSettings(max_trees=1, depth=1, feature_share=1.0)
+    _, boosted = training.train_boosted(TrainingData.of(frame(spark, "feature_transactions", rows)), settings)
+    assert [(root.feature, root.threshold) for root in boosted.ensemble.roots] == [("amount_cad", 510)]
+    assert boosted.validation_curve == [1]
+
+
 def test_a_seed_gives_one_model_whatever_the_parallelism(data, monkeypatch):
     monkeypatch.setattr(partitioning, "MIN_TASK_ROWS", 500)
     monkeypatch.setattr(boosting, "CHECKPOINT_ROUNDS", 2)
