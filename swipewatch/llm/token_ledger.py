@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from swipewatch.llm.tokenization import ID_BYTES, Vocabulary
-from swipewatch.operators.lookups import broadcast_if_small
+from swipewatch.operators.lookups import prefiltered
 from swipewatch.sources import files
 from swipewatch.sources.tables import small_table
 from swipewatch.sources.workspace import scratch_table
@@ -55,7 +55,9 @@ class TokenLedger:
     """The journal and the totals under one folder, for one writer at a time.
 
     A batch writes to a new folder and counts only once a small numbered commit file names that folder.
-    A stopped batch is therefore invisible, and can simply be sent again.
+    A stopped batch is therefore invisible, and can simply be sent again. The commit file also gives the batch's
+    range of ids, and a later batch opens only the journals that its own range overlaps. A crawl with fresh ids
+    thus reads none, however long the history is.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -72,14 +74,17 @@ class TokenLedger:
         commits = self._commits()
         if any(commit["batch_id"] == batch_id for commit in commits):
             return False
-        folder = f"batches/{uuid.uuid4().hex}"
-        self._deltas(changes, commits).write.parquet(f"{self.root}/{folder}/journal")
-        deltas = self._read("journal", _JOURNAL, [{"folder": folder}])
+        folder, states = f"batches/{uuid.uuid4().hex}", scratch_table(_final_states(changes))
+        ids = list(states.agg(F.min("doc_id"), F.max("doc_id")).first())
+        entry = {"batch_id": batch_id, "folder": folder, "ids": ids}
+        history = self._read("journal", _JOURNAL, [commit for commit in commits if _overlap(commit["ids"], ids)])
+        _deltas(states, history).write.parquet(f"{self.root}/{folder}/journal")
+        deltas = self._read("journal", _JOURNAL, [entry])
         totals = _net(self._read("totals", _TOTALS, commits[-1:]).unionByName(deltas.drop("doc_id")), *GROUP)
         totals.write.parquet(f"{self.root}/{folder}/totals")
         if files.read_json(self.spark, self._commit_path(len(commits))):
             raise RuntimeError(f"another writer has committed to {self.root}; send batch {batch_id} again")
-        files.write_json(self.spark, self._commit_path(len(commits)), {"batch_id": batch_id, "folder": folder})
+        files.write_json(self.spark, self._commit_path(len(commits)), entry)
         return True
 
     def totals(self) -> DataFrame:
@@ -101,18 +106,6 @@ class TokenLedger:
         """Every committed signed row. Those of a document add up to what it counts now."""
         return self._read("journal", _JOURNAL, self._commits())
 
-    def _deltas(self, changes: DataFrame, commits: list[dict[str, Any]]) -> DataFrame:
-        state = F.struct(F.col("deleted").eqNullSafe(True).alias("deleted"), "n_tokens", "source", "lang")
-        final = changes.where(F.col("doc_id").isNotNull()).groupBy(*_DOCUMENT).agg(F.max(state).alias("state"))
-        final = scratch_table(final.select(*_DOCUMENT, "state.*"))
-        added = final.where(~F.col("deleted")).select(
-            "doc_id", *GROUP, F.lit(1).cast("long").alias("n_docs"), F.zeroifnull("n_tokens").alias("n_tokens")
-        )
-        journal = self._read("journal", _JOURNAL, commits)
-        before = journal.join(broadcast_if_small(final.select(*_DOCUMENT)), list(_DOCUMENT), "left_semi")
-        retracted = before.withColumns({"n_docs": -F.col("n_docs"), "n_tokens": -F.col("n_tokens")})
-        return _net(added.unionByName(retracted), "doc_id", *GROUP)
-
     def _read(self, table: str, schema: str, commits: list[dict[str, Any]]) -> DataFrame:
         if not commits:
             return small_table(self.spark, [], T.StructType.fromDDL(schema))
@@ -131,6 +124,28 @@ class TokenLedger:
         return f"{self.root}/commits/{number:08}.json"
 
 
+def _final_states(changes: DataFrame) -> DataFrame:
+    """The one change that counts for each document."""
+    state = F.struct(F.col("deleted").eqNullSafe(True).alias("deleted"), "n_tokens", "source", "lang")
+    known = changes.withColumn("doc_id", F.col("doc_id").cast("long")).where(F.col("doc_id").isNotNull())
+    return known.groupBy(*_DOCUMENT).agg(F.max(state).alias("state")).select(*_DOCUMENT, "state.*")
+
+
+def _overlap(one: list[int | None], other: list[int | None]) -> bool:
+    """Whether two ranges, each a lowest and a highest id, share one. An empty batch has None for both."""
+    return None not in (*one, *other) and one[0] <= other[1] and other[0] <= one[1]
+
+
+def _deltas(states: DataFrame, history: DataFrame) -> DataFrame:
+    """Signed rows that take documents from their `history` to `states`. Hardly any other history is shuffled."""
+    added = states.where(~F.col("deleted")).select(
+        "doc_id", *GROUP, F.lit(1).cast("long").alias("n_docs"), F.zeroifnull("n_tokens").alias("n_tokens")
+    )
+    before = prefiltered(history, states, "doc_id").join(states, list(_DOCUMENT), "left_semi")
+    retracted = before.withColumns({"n_docs": -F.col("n_docs"), "n_tokens": -F.col("n_tokens")})
+    return _net(added.unionByName(retracted), "doc_id", *GROUP)
+
+
 def _net(signed: DataFrame, *keys: str) -> DataFrame:
     """Sum signed rows by `keys`, and drop those that cancel out."""
     sums = signed.groupBy(*keys).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
 
+from swipewatch.llm import token_ledger
 from swipewatch.llm.recipes import VOCABULARY_FILE
 from swipewatch.llm.token_ledger import TokenLedger, counted, deletions
 from swipewatch.llm.tokenization import Vocabulary
@@ -60,6 +62,20 @@ def test_a_batch_counts_once_and_a_stopped_one_not_at_all(spark, ledger, vocabul
     assert sorted(ledger.journal().select("n_docs", "n_tokens").collect()) == [(0, 2), (1, 1)]
 
 
+def test_a_batch_opens_only_the_journals_that_its_ids_overlap(spark, ledger, vocabulary, monkeypatch):
+    opened, deltas = [], token_ledger._deltas
+
+    def watched(states, history):
+        opened.append(len({Path(file).parent for file in history.inputFiles()}))
+        return deltas(states, history)
+
+    monkeypatch.setattr(token_ledger, "_deltas", watched)
+    for batch, (ids, text) in enumerate([((1, 5), "a"), ((6, 9), "a"), ((9, 12), "a a"), ((5, 6), "a a a")]):
+        ledger.commit(str(batch), counted(table(spark, DOCUMENTS, [(n, text, "s", "en") for n in ids]), vocabulary))
+    assert opened == [0, 0, 1, 2]
+    assert totals_of(ledger) == {("s", "en"): (5, 11)}
+
+
 def test_conflicting_repeated_and_empty_changes(spark, ledger, vocabulary):
     assert ledger.rollups().isEmpty()
     assert ledger.commit("empty", counted(table(spark, DOCUMENTS, []), vocabulary)) and ledger.totals().isEmpty()
