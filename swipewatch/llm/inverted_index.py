@@ -4,6 +4,7 @@ The index is partitioned by document: each file holds the postings of some docum
 building it needs no shuffle, and the list of a very common word is spread as evenly as the documents are.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.expressions import lower_ascii
 from swipewatch.operators.lookups import lookup_join, prefiltered
+from swipewatch.sources import files
+from swipewatch.sources.reports import claim_folder
 from swipewatch.sources.workspace import output_dir, scratch_table
 
 # A run of ASCII letters, digits and any characters beyond ASCII.
@@ -59,6 +62,20 @@ class InvertedIndex:
         """An index that was built earlier."""
         return cls(spark.read.schema(POSTINGS).parquet(path))
 
+    @classmethod
+    def kept_in(cls, folder: str, docs: DataFrame) -> "InvertedIndex":
+        """The index of the stored table `docs` that `folder` holds, built first if it holds no finished one.
+
+        Raises `ValueError` if the folder was used for other files, so that a stale index never answers.
+        """
+        spark, path = docs.sparkSession, f"{folder}/postings"
+        claim_folder(spark, folder, "inverted_index", {"documents": files.fingerprint(docs)})
+        if not files.exists(spark, path):
+            draft = f"{folder}/drafts/{uuid.uuid4().hex}"
+            cls.build(docs, draft)
+            files.publish(spark, draft, path)
+        return cls.open(spark, path)
+
     def document_lengths(self) -> DataFrame:
         """``doc_id`` and ``n_words`` of every indexed document."""
         return self.postings.groupBy("doc_id").agg(F.zeroifnull(F.max("position") + 1).cast("long").alias("n_words"))

@@ -10,13 +10,14 @@ from swipewatch.llm.archive import ContentArchive
 from swipewatch.llm.decontamination import WINDOW_WORDS, contamination
 from swipewatch.llm.inverted_index import InvertedIndex
 from swipewatch.llm.language import LanguageSettings, fit_language_model
-from swipewatch.llm.packing import pack
+from swipewatch.llm.packing import assemble, pack
 from swipewatch.llm.recipes import corpus_table
 from swipewatch.llm.simhash import SimHashSettings
 from swipewatch.llm.token_ledger import TokenLedger, counted
 from swipewatch.llm.tokenization import Vocabulary
 from swipewatch.llm.url_filter import ALLOW, BLOCK, Rule
 from swipewatch.llm.vector_search import top_k
+from swipewatch.sources import files
 from swipewatch.sources.workspace import output_dir
 
 # The rules that apply unless others are given: verdict, host, and the start of the path.
@@ -33,21 +34,35 @@ def benchmark_contamination(
 ) -> DataFrame:
     """Count the words of every document that lie in a run of words from a benchmark item.
 
-    ``items_sha256`` identifies the set of items found. `index_dir` keeps the index.
+    ``items_sha256`` identifies the set of items found. `index_dir` keeps the index, so that a later benchmark is
+    held against the same documents without reading their texts again.
     """
-    index = InvertedIndex.build(corpus_table(spark, data_dir, "documents"), index_dir)
+    docs = corpus_table(spark, data_dir, "documents")
+    index = InvertedIndex.kept_in(index_dir, docs) if index_dir else InvertedIndex.build(docs)
     found = contamination(index, corpus_table(spark, data_dir, "benchmark"), window, slop)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     items = F.size("item_ids").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
-def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    sequences_dir: str | None = None,
+    pad_id: int = 0,
+) -> DataFrame:
     """Tokenise all documents and place their pieces in sequences of 4,096 tokens with the least padding.
 
-    Only the layout is returned, so no token id is shuffled.
+    Returns the layout. Token ids are shuffled only to write the sequences themselves, filled up with `pad_id`,
+    into the new folder `sequences_dir`.
     """
-    return pack(recipes.checksummed_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
+    pieces = recipes.checksummed_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    if not sequences_dir:
+        return pack(pieces.drop("ids"))
+    packed = pack(pieces)
+    assemble(packed, pad_id).write.parquet(sequences_dir)
+    return packed.drop("ids")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +112,26 @@ def url_verdicts(
     return url_filter.judge(pages.select("page_id", "url"), rules, url_filter.fit_url_model(labelled)).drop("url")
 
 
-def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every page as a WARC record in a content-addressed archive, and list the records as read back."""
-    records = warc.page_records(corpus_table(spark, data_dir, "pages"))
-    archive, header = ContentArchive.create(records, output_dir(spark, out_dir, "archive")), F.col("header")
-    return archive.records().select(
+def archive_pages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    warc_files: str | None = None,
+    export_dir: str | None = None,
+) -> DataFrame:
+    """Store every page as a WARC record in a content-addressed archive, and list the records as read back.
+
+    Records come from the table ``pages``, or from the files in `data_dir` that match the pattern `warc_files`; those
+    of other writers have no ``page_id``. The new folder `export_dir` gets WARC files rebuilt from the archive.
+    """
+    if warc_files:
+        records = warc.read_warc(spark, f"{data_dir}/{warc_files}")
+    else:
+        records = warc.page_records(corpus_table(spark, data_dir, "pages"))
+    restored, header = ContentArchive.create(records, output_dir(spark, out_dir, "archive")).records(), F.col("header")
+    if export_dir:
+        warc.write_warc(restored, export_dir)
+    return restored.select(
         warc.page_id_of(warc.warc_field(header, "WARC-Record-ID")).alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         "payload_digest",
@@ -129,12 +159,13 @@ def count_tokens(
 ) -> DataFrame:
     """Enter the documents in the token ledger in `out_dir`, and return its totals by source and language.
 
-    Documents that are in the ledger already are revised. A batch is named `batch_id`, by default after the data
-    folder, and is entered only once.
+    Documents that are in the ledger already are revised. A batch is entered only once. It is named `batch_id`, by
+    default after the table's files, so that a table that was written again is a new batch.
     """
     ledger = TokenLedger(spark, output_dir(spark, out_dir, "token-ledger"))
     vocabulary = Vocabulary.load(recipes.VOCABULARY_FILE, tokenizer_dir)
-    ledger.commit(batch_id or data_dir, counted(corpus_table(spark, data_dir, "documents"), vocabulary))
+    docs = corpus_table(spark, data_dir, "documents")
+    ledger.commit(batch_id or f"files {files.fingerprint(docs)}", counted(docs, vocabulary))
     return ledger.rollups()
 
 
