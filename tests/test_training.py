@@ -1,6 +1,7 @@
 """Training: the optimum of the baseline, the steps of boosting, held-out quality and saved models."""
 
 import json
+import pickle
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -8,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 
 from swipewatch.ml import boosting, features, training
 from swipewatch.ml.boosting import BoostingSettings
@@ -162,6 +163,30 @@ def test_a_seed_gives_one_model_whatever_the_parallelism(data, monkeypatch):
     assert outcomes[0] == outcomes[1]
 
 
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """The size of everything that is collected from an RDD, call by call."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        result = collect(rdd)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
+def test_more_boosting_tasks_send_the_driver_no_more(spark, data_dir, collected_bytes, monkeypatch):
+    received = []
+    for task_rows in (10**6, 600):
+        monkeypatch.setattr(boosting, "TASK_ROWS", task_rows)
+        learning.model_card(spark, data_dir, boosting=BoostingSettings(max_trees=1))
+        received.append(sum(collected_bytes))
+        collected_bytes.clear()
+    assert 0 < received[1] < 1.05 * received[0]
+
+
 def test_neither_test_labels_nor_row_order_affect_a_model(spark, data, rows):
     train, test = brute_force.train_and_test(rows)
     flipped = [*(row | {"is_fraud": 1 - row["is_fraud"]} for row in test), *reversed(train)]
