@@ -187,6 +187,19 @@ def test_more_boosting_tasks_send_the_driver_no_more(spark, data_dir, collected_
     assert 0 < received[1] < 1.05 * received[0]
 
 
+@pytest.mark.parametrize(("most_rows", "tasks"), [(10**6, 2), (15_000, 3)])
+def test_a_boosting_pass_gives_each_core_one_task_of_long_blocks(spark, monkeypatch, most_rows, tasks):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 1_000)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", most_rows)
+    columns = (f"double(id % 3) as {name}" for name in FEATURES)
+    fit = spark.range(44_000).selectExpr("id as transaction_id", "0 as is_fraud", *columns)
+    blocks = boosting._binned(fit, 44_000, [np.array([1.0, 2.0])] * len(FEATURES)).glom().collect()
+    assert [len(own) for own in blocks] == [1] * tasks
+    assert sorted(np.concatenate([block.ids for (block,) in blocks])) == list(range(44_000))
+    assert all((block.bins == block.ids % 3).all() for (block,) in blocks)
+
+
 def test_neither_test_labels_nor_row_order_affect_a_model(spark, data, rows):
     train, test = brute_force.train_and_test(rows)
     flipped = [*(row | {"is_fraud": 1 - row["is_fraud"]} for row in test), *reversed(train)]
