@@ -13,6 +13,7 @@ from pyspark import RDD, SparkContext
 
 from swipewatch.ml import boosting, features, training
 from swipewatch.ml.boosting import BoostingSettings
+from swipewatch.ml.early_stopping import counts_at_frauds, precision_by_tree
 from swipewatch.ml.features import FEATURES, Encoders
 from swipewatch.ml.histograms import is_drawn
 from swipewatch.ml.models import FraudModel
@@ -200,6 +201,25 @@ def test_a_boosting_pass_gives_each_core_one_task_of_long_blocks(spark, monkeypa
     assert all((block.bins == block.ids % 3).all() for (block,) in blocks)
 
 
+def test_counts_at_the_frauds_give_the_precision_of_all_rows(spark):
+    rng = np.random.default_rng(0)
+    labels, scores = (rng.random(2_000) < 0.01).astype(int), rng.normal(size=(2, 2_000)).round(2)
+    rows = [(tree_no, *row) for tree_no in (1, 2) for row in zip(scores[tree_no - 1].tolist(), labels.tolist())]
+    staged = spark.createDataFrame([*rows, (1, 9.0, None)], "tree_no int, log_odds double, is_fraud int").repartition(3)
+    counts = counts_at_frauds(staged, staged.where("is_fraud = 1"))
+    assert counts.count() <= 3 * 2 * labels.sum()
+    expected = {tree_no: average_precision(labels, scores[tree_no - 1]) for tree_no in (1, 2)}
+    assert dict(precision_by_tree(counts).collect()) == pytest.approx(expected, abs=1e-14)
+
+
+def test_too_many_frauds_to_send_to_tasks_give_the_same_validation_curve(data, monkeypatch):
+    _, counted = training.train_boosted(data, FEW_TREES)
+    monkeypatch.setattr(boosting, "MAX_FRAUD_SCORES", 0)
+    _, ranked = training.train_boosted(data, FEW_TREES)
+    assert counted.ensemble == ranked.ensemble
+    assert counted.validation_curve == pytest.approx(ranked.validation_curve, abs=1e-14)
+
+
 def test_neither_test_labels_nor_row_order_affect_a_model(spark, data, rows):
     train, test = brute_force.train_and_test(rows)
     flipped = [*(row | {"is_fraud": 1 - row["is_fraud"]} for row in test), *reversed(train)]
