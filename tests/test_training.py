@@ -31,6 +31,7 @@ from tests.helpers import assert_matches_sql, average_precision, frame, read_row
 # For tests of what surrounds a learner. Its quality is tested with the default settings.
 FEW_TREES = BoostingSettings(max_trees=4)
 SMALL_FOREST = ForestSettings(trees=4, depth=4)
+BOOSTING_JOBS = ["model_card", "train_boosted_trees"]
 
 
 @pytest.fixture(scope="module")
@@ -178,11 +179,13 @@ def collected_bytes(monkeypatch):
     return sizes
 
 
-def test_more_boosting_tasks_send_the_driver_no_more(spark, data_dir, collected_bytes, monkeypatch):
+@pytest.mark.parametrize("job", BOOSTING_JOBS)
+def test_more_boosting_tasks_send_the_driver_no_more(spark, data_dir, collected_bytes, monkeypatch, job):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
     received = []
     for task_rows in (10**6, 600):
         monkeypatch.setattr(boosting, "TASK_ROWS", task_rows)
-        learning.model_card(spark, data_dir, boosting=BoostingSettings(max_trees=1))
+        getattr(learning, job)(spark, data_dir, boosting=BoostingSettings(max_trees=1))
         received.append(sum(collected_bytes))
         collected_bytes.clear()
     assert 0 < received[1] < 1.05 * received[0]
