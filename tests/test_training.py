@@ -31,7 +31,7 @@ from tests.helpers import assert_matches_sql, average_precision, frame, read_row
 # For tests of what surrounds a learner. Its quality is tested with the default settings.
 FEW_TREES = BoostingSettings(max_trees=4)
 SMALL_FOREST = ForestSettings(trees=4, depth=4)
-BOOSTING_JOBS = ["model_card", "train_boosted_trees", "explain_trained_model"]
+BOOSTING_JOBS = ["model_card", "train_boosted_trees", "explain_trained_model", "score_all_transactions"]
 
 
 @pytest.fixture(scope="module")
