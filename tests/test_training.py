@@ -4,14 +4,14 @@ import json
 import pickle
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from functools import partial, partialmethod
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark import RDD, SparkContext
 
-from swipewatch.ml import boosting, features, training
+from swipewatch.ml import boosting, early_stopping, features, training
 from swipewatch.ml.boosting import BoostingSettings
 from swipewatch.ml.early_stopping import counts_at_frauds, precision_by_tree
 from swipewatch.ml.features import FEATURES, Encoders
@@ -215,6 +215,48 @@ def test_counts_at_the_frauds_give_the_precision_of_all_rows(spark):
     assert dict(precision_by_tree(counts).collect()) == pytest.approx(expected, abs=1e-14)
 
 
+def test_a_task_adds_up_its_blocks_of_scores_without_a_shuffle_or_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(early_stopping, "BLOCK_SCORES", 1)
+    columns = ("int(id % 2) as tree_no", "double(id % 101) as log_odds", "int(id % 997 = 0) as is_fraud")
+    staged = spark.range(30_000, numPartitions=1).selectExpr(*columns)
+    counts = counts_at_frauds(staged, staged.where("is_fraud = 1"))
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert counts.count() == staged.where("is_fraud = 1").distinct().count()
+    trees = staged.toPandas().groupby("tree_no")
+    expected = {tree_no: average_precision(own.is_fraud, own.log_odds) for tree_no, own in trees}
+    assert dict(precision_by_tree(counts).collect()) == pytest.approx(expected, abs=1e-14)
+
+
+@pytest.fixture
+def fetched_rows(spark, monkeypatch):
+    """The rows of every DataFrame that is brought to the driver, call by call."""
+    sizes, frames = [], type(spark.range(0))
+
+    def measured(df, fetch):
+        result = fetch(df)
+        sizes.append(len(result))
+        return result
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(frames, name, partialmethod(measured, getattr(frames, name)))
+    return sizes
+
+
+@pytest.mark.parametrize("job", ["train_boosted_trees"])
+def test_more_validation_frauds_send_the_driver_no_more(spark, tmp_path, fetched_rows, job):
+    received = []
+    for frauds in (1, 150):
+        # Rows 640 to 799 validate.
+        rows = tied_rows(1_000, {*range(20), *range(640, 640 + frauds)})
+        rows = [row | {"amount_cad": 9.0 * row["is_fraud"]} for row in rows]
+        folder = write_rows(tmp_path / str(frauds), "feature_transactions", rows)
+        getattr(learning, job)(spark, folder, boosting=BoostingSettings(max_trees=2, feature_share=1.0))
+        received.append(sum(fetched_rows))
+        fetched_rows.clear()
+    assert 0 < received[0] == received[1]
+
+
 def test_too_many_frauds_to_send_to_tasks_give_the_same_validation_curve(data, monkeypatch):
     _, counted = training.train_boosted(data, FEW_TREES)
     monkeypatch.setattr(boosting, "MAX_FRAUD_SCORES", 0)
