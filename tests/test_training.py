@@ -243,7 +243,7 @@ def fetched_rows(spark, monkeypatch):
     return sizes
 
 
-@pytest.mark.parametrize("job", ["model_card", "train_boosted_trees"])
+@pytest.mark.parametrize("job", ["model_card", "train_boosted_trees", "explain_trained_model"])
 def test_more_validation_frauds_send_the_driver_no_more(spark, tmp_path, fetched_rows, job):
     received = []
     for frauds in (1, 150):
